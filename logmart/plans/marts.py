@@ -112,8 +112,25 @@ def indicator_rows(
     return rows.select(*schemas.MART_SCHEMAS[layout].fieldNames())
 
 
-def _mart_sql(layout: str, day: str, count_mode: str = "pairs", segment_join: str = "web_fanout") -> str:
-    """Reference SQL of one date's mart rows, written the naive way, ``loaded_at`` left NULL."""
+def mart_sql(
+    layout: str,
+    first: str | None = None,
+    last: str | None = None,
+    count_mode: str = "pairs",
+    segment_join: str = "web_fanout",
+    week_scope: str = "day",
+) -> str:
+    """Reference SQL of the mart rows of local dates ``[first, last]`` (default all).
+
+    Written the naive way (a real cross join with the catalogue, distinct
+    counts per group), with ``loaded_at`` left NULL.
+    """
+    where = "TRUE" if first is None else f"event_date BETWEEN DATE '{first}' AND DATE '{last or first}'"
+    if week_scope == "day":
+        weekly = "CAST(sum(n) AS BIGINT)"
+    else:
+        keys = "year, week" if layout == "A" else "week"
+        weekly = f"CAST(sum(sum(n)) OVER (PARTITION BY any_value({keys.replace(', ', '), any_value(')})) AS BIGINT)"
     if count_mode == "pairs":
         quality_cte = f"""
         SELECT event_date, platform, version, count(*) AS log_count,
@@ -139,14 +156,14 @@ def _mart_sql(layout: str, day: str, count_mode: str = "pairs", segment_join: st
         )
     head = "w.year, w.week, d.month," if layout == "A" else "w.month, w.week,"
     return f"""
-WITH l AS (SELECT * FROM ({events.ENRICHED_SQL}) WHERE event_date = DATE '{day}'),
+WITH l AS (SELECT * FROM ({events.ENRICHED_SQL}) WHERE {where}),
 e AS ({quality.EXPECTED_SQL}),
 p AS (SELECT event_date, year, month, week, user_pseudo_id, unnest(event_params) AS p FROM l),
 us AS (SELECT event_date, year, month, week, user_pseudo_id, count(DISTINCT p.value.int_value) AS n
        FROM p WHERE p.key = 'ga_session_id' GROUP BY ALL),
 w AS (SELECT event_date, CAST(any_value(year) AS BIGINT) AS year, CAST(any_value(month) AS BIGINT) AS month,
              CAST(any_value(week) AS BIGINT) AS week, CAST(sum(n) AS BIGINT) AS daily_session_count,
-             CAST(sum(n) AS BIGINT) AS weekly_session_count FROM us GROUP BY 1),
+             {weekly} AS weekly_session_count FROM us GROUP BY 1),
 dd AS (SELECT event_date, count(DISTINCT user_pseudo_id) AS dau FROM l GROUP BY 1),
 d AS (SELECT CAST(month(l.event_date) AS BIGINT) AS month, l.event_date, l.platform, l.version,
              CAST(any_value(dd.dau) AS BIGINT) AS daily_active_user,
@@ -167,10 +184,19 @@ FROM d LEFT JOIN q ON {on} LEFT JOIN w ON d.event_date = w.event_date
 # Flagship run date of the examples and checks: a dense Monday of the log.
 EXAMPLE_RUN_DATE = "2024-01-15"
 
-DAILY_INDICATOR_MART_SQL = _mart_sql("A", EXAMPLE_RUN_DATE)
-DAILY_USER_INDICATOR_MART_SQL = _mart_sql("B", EXAMPLE_RUN_DATE)
-INDICATOR_MART_COUNTED_BY_EVENT_SQL = _mart_sql("A", EXAMPLE_RUN_DATE, count_mode="events")
-INDICATOR_MART_EXACT_SEGMENTS_SQL = _mart_sql("A", EXAMPLE_RUN_DATE, segment_join="exact")
+DAILY_INDICATOR_MART_SQL = mart_sql("A", EXAMPLE_RUN_DATE)
+DAILY_USER_INDICATOR_MART_SQL = mart_sql("B", EXAMPLE_RUN_DATE)
+INDICATOR_MART_COUNTED_BY_EVENT_SQL = mart_sql("A", EXAMPLE_RUN_DATE, count_mode="events")
+INDICATOR_MART_EXACT_SEGMENTS_SQL = mart_sql("A", EXAMPLE_RUN_DATE, segment_join="exact")
+# The flagship date's Sunday-start week, as the whole-week variants rebuild it.
+EXAMPLE_WEEK = ("2024-01-14", "2024-01-20")
+INDICATOR_MART_WEEK_SCOPE_SQL = mart_sql("A", *EXAMPLE_WEEK, week_scope="week")
+INDICATOR_MART_CORRECTED_SQL = mart_sql(
+    "A", *EXAMPLE_WEEK, count_mode="events", segment_join="exact", week_scope="week"
+)
+# Every date of the log, each from its own events, as a range rebuild over the whole log gives.
+INDICATOR_MART_ALL_DATES_SQL = mart_sql("A")
+USER_INDICATOR_MART_ALL_DATES_SQL = mart_sql("B")
 
 
 def week_dates(day: dt.date) -> tuple[dt.date, dt.date]:

@@ -88,7 +88,7 @@ def refresh_range(
     start, end = C.to_date(start), C.to_date(end)
     stamp = loaded_at or C.seoul_wall_clock()
     rows = _rows_for(log, catalog, start, end, stamp, layout, count_mode, "day", segment_join)
-    tables.replace_dates(rows, target, _between(start, end), stamp, layout)
+    tables.replace_dates(rows, target, _between(start, end), layout)
     return tables.read_mart(log.sparkSession, target, layout).where(_between(start, end))
 
 
@@ -109,7 +109,7 @@ def refresh_week(
     first, last = marts.week_dates(C.to_date(run_date))
     stamp = loaded_at or C.seoul_wall_clock()
     rows = _rows_for(log, catalog, first, last, stamp, layout, count_mode, "week", segment_join)
-    tables.replace_dates(rows, target, _between(first, last), stamp, layout)
+    tables.replace_dates(rows, target, _between(first, last), layout)
     return tables.read_mart(log.sparkSession, target, layout).where(_between(first, last))
 
 
@@ -128,37 +128,32 @@ def refresh_dates(
     enriched = events.enrich(log.where(C.local_day_set_predicate("event_timestamp", days)))
     enriched = enriched.where(F.col("event_date").isin(days))
     rows = marts.indicator_rows(enriched, catalog, stamp, layout=layout)
-    tables.replace_dates(rows, target, F.col("event_date").isin(days), stamp, layout)
+    tables.replace_dates(rows, target, F.col("event_date").isin(days), layout)
 
 
 def seed_mart(rows: DataFrame, target: str, layout: str = "A") -> None:
-    """Write existing mart rows as a date-partitioned mart folder."""
+    """Write existing mart rows as a month-partitioned mart folder."""
     tables.write_mart(rows, target, layout)
 
 
 def keep_latest_load(spark: SparkSession, target: str, layout: str = "A") -> DataFrame:
     """Keep only each date's latest load in a mart that was loaded twice for some dates.
 
-    Only dates with more than one load time are rewritten; the kept rows are
-    checkpointed first because they are read from the folders being replaced.
+    Only the month folders holding a date with more than one load time are
+    rewritten, with every other date of those months carried over as it is.
     """
     mart = tables.read_mart(spark, target, layout)
     loads = mart.groupBy("event_date").agg(
         F.max("loaded_at").alias("latest"), F.count_distinct("loaded_at").alias("loads")
     )
-    repeated = loads.where(F.col("loads") > 1).select("event_date", "latest")
+    months = loads.where(F.col("loads") > 1).select(F.trunc("event_date", "month").alias("m")).distinct()
+    affected = mart.join(months, F.trunc(mart["event_date"], "month") == months["m"], "left_semi")
     kept = (
-        mart.join(repeated, "event_date")
+        affected.join(loads, "event_date")
         .where(F.col("loaded_at") == F.col("latest"))
         .select(*schemas.MART_SCHEMAS[layout].fieldNames())
     )
-    kept = tables.checkpointed(kept)
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(target)
-    )
+    tables.rewrite_months(kept, target, layout)
     return tables.read_mart(spark, target, layout)
 
 

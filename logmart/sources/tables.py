@@ -1,7 +1,8 @@
 """Reading the inputs and writing marts.
 
-Marts are Parquet folders partitioned by ``event_date``, so that replacing a
-day touches only that day's folder and reads of a date range prune folders.
+Marts are Parquet folders partitioned by month. A mart holds a few rows per
+date, so daily folders would make hundreds of tiny files per year; a month
+folder stays small enough to rewrite whole when one of its dates changes.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +38,24 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_CATALOG).parquet(path)
 
 
+# Partition column of mart folders: the first day of the row's month.
+MONTH = "event_month"
+
+
+def _month_of(c: str | Column) -> Column:
+    return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
+
+
 def read_mart(spark: SparkSession, path: str, layout: str = "A") -> DataFrame:
-    """Read a mart folder (or single file) and restore the load column order."""
+    """Read a mart folder (or a single file) and restore the load column order."""
     schema = schemas.MART_SCHEMAS[layout]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return _read_mart_with_month(spark, path, layout).select(*schema.fieldNames())
+
+
+def _read_mart_with_month(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    schema = schemas.MART_SCHEMAS[layout]
+    full = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
+    return spark.read.schema(full).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -81,57 +97,80 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-def _partition_path(target: str, day: dt.date) -> str:
-    return f"{target.rstrip('/')}/event_date={day.isoformat()}"
+def _month_path(target: str, month: dt.date) -> str:
+    return f"{target.rstrip('/')}/{MONTH}={month.isoformat()}"
+
+
+def _existing_mart(spark: SparkSession, target: str, layout: str) -> DataFrame | None:
+    try:
+        return _read_mart_with_month(spark, target, layout)
+    except AnalysisException:
+        # The mart has not been written yet.
+        return None
 
 
-def replace_dates(
-    rows: DataFrame,
-    target: str,
-    dates: Column,
-    load_stamp: dt.datetime,
-    layout: str = "A",
-) -> None:
+def replace_dates(rows: DataFrame, target: str, dates: Column, layout: str = "A") -> None:
     """Replace the mart dates selected by the predicate ``dates`` with ``rows``.
 
-    ``rows`` must hold only rows of selected dates, stamped ``load_stamp``.
-    Dates present in ``rows`` are replaced with a dynamic partition
-    overwrite: one job that swaps each date's folder at commit, so a failed
-    job keeps the old rows. Selected dates that produced no rows are then
-    emptied, as a delete would. Columns are bound by name.
+    ``rows`` must hold only rows of selected dates. Marts are partitioned by
+    month, so the months touched (by new rows or by selected dates already
+    stored) are rebuilt as the stored rows of unselected dates plus the new
+    rows, and swapped in with one dynamic partition overwrite: a failed job
+    keeps the old rows, a rerun leaves one copy, and selected dates without
+    new rows end with no rows. Columns are bound by name.
     """
     spark = rows.sparkSession
     columns = schemas.MART_SCHEMAS[layout].fieldNames()
+    fresh = checkpointed(rows.select(*columns).withColumn(MONTH, _month_of("event_date")))
+    old = _existing_mart(spark, target, layout)
+    months = fresh.select(MONTH)
+    if old is not None:
+        months = months.unionByName(old.where(dates).select(MONTH))
+    touched = sorted({r[MONTH] for r in months.distinct().collect()})
+    if not touched:
+        return
+    merged = fresh
+    if old is not None:
+        kept = old.where(F.col(MONTH).isin(touched) & ~dates).select(*columns, MONTH)
+        merged = checkpointed(kept.unionByName(fresh))
     (
-        rows.select(*columns)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .partitionBy(MONTH)
         .parquet(target)
     )
-    # Selected dates holding rows of an earlier load were not rewritten: clear them.
-    stale = (
-        read_mart(spark, target, layout)
-        .where(dates)
-        .groupBy("event_date")
-        .agg(F.max(F.col("loaded_at") == F.lit(load_stamp).cast("timestamp_ntz")).alias("fresh"))
-        .where(~F.col("fresh"))
-    )
-    for r in stale.select("event_date").collect():
-        clear_date(spark, target, r.event_date, layout)
+    written = {r[MONTH] for r in merged.select(MONTH).distinct().collect()}
+    for month in touched:
+        if month not in written:
+            clear_month(spark, target, month, layout)
 
 
-def clear_date(spark: SparkSession, target: str, day: dt.date, layout: str = "A") -> None:
-    """Leave no rows for ``day``: overwrite its partition with an empty frame."""
-    schema = schemas.MART_SCHEMAS[layout]
-    body = T.StructType([f for f in schema.fields if f.name != "event_date"])
-    spark.createDataFrame([], body).write.mode("overwrite").parquet(_partition_path(target, day))
+def clear_month(spark: SparkSession, target: str, month: dt.date, layout: str = "A") -> None:
+    """Leave no rows in one month folder: overwrite it with an empty frame."""
+    spark.createDataFrame([], schemas.MART_SCHEMAS[layout]).write.mode("overwrite").parquet(_month_path(target, month))
 
 
 def write_mart(rows: DataFrame, target: str, layout: str = "A", mode: str = "overwrite") -> None:
-    """Write a whole mart folder, partitioned by date, columns bound by name."""
+    """Write a whole mart folder, partitioned by month, columns bound by name."""
     columns = schemas.MART_SCHEMAS[layout].fieldNames()
-    rows.select(*columns).write.mode(mode).partitionBy("event_date").parquet(target)
+    rows.select(*columns).withColumn(MONTH, _month_of("event_date")).write.mode(mode).partitionBy(MONTH).parquet(
+        target
+    )
+
+
+def rewrite_months(rows: DataFrame, target: str, layout: str = "A") -> None:
+    """Replace the month folders that ``rows`` covers with exactly ``rows``.
+
+    ``rows`` is materialised first, since it is usually read from those folders.
+    """
+    columns = schemas.MART_SCHEMAS[layout].fieldNames()
+    fresh = checkpointed(rows.select(*columns).withColumn(MONTH, _month_of("event_date")))
+    (
+        fresh.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(target)
+    )
 
 
 def append_rows(rows: DataFrame, target: str, layout: str = "A") -> None:

@@ -24,7 +24,7 @@ from ..sources import schemas, tables
 USER = "user_pseudo_id"
 # Layout of the deduplicated output: the log columns plus its two partition columns.
 DEDUP_TABLE = T.StructType(
-    schemas.EVENT_LOG.fields + [T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+    schemas.EVENT_LOG.fields + [T.StructField("event_month", T.DateType()), T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -187,8 +187,8 @@ def streaming_event_dedup(
             batch.groupBy(*identity)
             .agg(F.min("ingested_at").alias("ingested_at"))
             .withColumn("event_date", C.local_date("event_timestamp"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
+        candidates = tables.checkpointed(candidates)
         days = [r.event_date for r in candidates.select("event_date").distinct().collect()]
         if not days:
             return
@@ -200,10 +200,11 @@ def streaming_event_dedup(
                 cond = cond & candidates[c].eqNullSafe(seen[c])
             fresh = candidates.join(seen, cond, "left_anti")
         (
-            fresh.select(*schemas.EVENT_LOG_COLUMNS, "event_date", "batch_id")
+            fresh.select(*schemas.EVENT_LOG_COLUMNS)
+            .withColumns({"event_month": F.trunc("event_date", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id")
+            .partitionBy("event_month", "batch_id")
             .parquet(output)
         )
 
@@ -211,16 +212,18 @@ def streaming_event_dedup(
 
 
 def _existing_events(spark: SparkSession, output: str, days: list, batch_id: int) -> DataFrame | None:
+    """Events passed by earlier batches on the given local dates (month folders pruned)."""
     try:
         existing = spark.read.schema(DEDUP_TABLE).parquet(output)
     except AnalysisException:
         # Nothing has been written yet.
         return None
-    return existing.where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id)).select(
-        *schemas.EVENT_IDENTITY
-    )
-
-
+    months = sorted({d.replace(day=1) for d in days})
+    return existing.where(
+        F.col("event_month").isin(months)
+        & (F.col("batch_id") < batch_id)
+        & C.local_day_set_predicate("event_timestamp", days)
+    ).select(*schemas.EVENT_IDENTITY)
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
