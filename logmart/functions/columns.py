@@ -179,3 +179,11 @@ def seoul_wall_clock(now: dt.datetime | None = None, tz: str = LOCAL_TZ) -> dt.d
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
     return now.astimezone(ZoneInfo(tz)).replace(tzinfo=None)
+
+
+def wall_clock_literal(stamp: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly the wall-clock time ``stamp``.
+
+    Built from its ISO text, so the session time zone cannot shift it.
+    """
+    return F.lit(stamp.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

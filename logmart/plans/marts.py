@@ -106,7 +106,7 @@ def indicator_rows(
             "year": F.col("s_year"),
             "week": F.col("s_week"),
             "month": F.col("month") if layout == "A" else F.col("s_month"),
-            "loaded_at": F.lit(loaded_at).cast("timestamp_ntz"),
+            "loaded_at": C.wall_clock_literal(loaded_at),
         }
     )
     return rows.select(*schemas.MART_SCHEMAS[layout].fieldNames())
