@@ -200,8 +200,8 @@ def streaming_event_dedup(
                 cond = cond & candidates[c].eqNullSafe(seen[c])
             fresh = candidates.join(seen, cond, "left_anti")
         (
-            fresh.select(*schemas.EVENT_LOG_COLUMNS)
-            .withColumns({"event_month": F.trunc("event_date", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
+            fresh.withColumns({"event_month": F.trunc("event_date", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
+            .select(*schemas.EVENT_LOG_COLUMNS, "event_month", "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_month", "batch_id")
