@@ -27,39 +27,57 @@ def daily_platform_users(dated: DataFrame) -> DataFrame:
     )
 
 
+def last_complete_date(series: DataFrame, window_days: int = 28, floor: float = 0.5) -> DataFrame:
+    """The latest date whose users reach ``floor`` times the median of the dates before it.
+
+    The newest dates of a log are still filling up with late rows; cutting
+    the series there keeps half-landed days out of the fit. The per-date
+    totals are one row per date, so the window over them is small.
+    """
+    totals = series.groupBy("event_date").agg(F.sum("dau").alias("total"))
+    totals = totals.withColumn("day", F.datediff("event_date", F.lit("1970-01-01")))
+    before = Window.orderBy("day").rangeBetween(-window_days, -1)
+    flagged = totals.withColumn("usual", F.percentile_approx("total", 0.5).over(before))
+    complete = flagged.where(F.col("usual").isNull() | (F.col("total") >= F.lit(floor) * F.col("usual")))
+    return complete.agg(F.max("event_date").alias("last_date"))
+
+
 def dau_forecast(
     dated: DataFrame,
     horizon_days: int = 28,
     history_days: int = 56,
+    min_history: int = 14,
     train_until=None,
 ) -> DataFrame:
-    """Forecast daily active users per platform for the next ``horizon_days``.
+    """Forecast daily active users per platform for the ``horizon_days`` after the history.
 
-    Model per platform, fitted on the last ``history_days`` dates up to the
-    platform's latest date (or ``train_until``): a linear trend by least
+    The history ends at the last complete date (or ``train_until``). Model
+    per platform, on its last ``history_days`` dates: a linear trend by least
     squares (``regr_slope`` / ``regr_intercept``) plus a day-of-week effect,
-    the mean residual of each weekday. The band is ±1.96 residual standard
-    deviations. Forecasts are clipped at zero.
+    the mean residual of each weekday; the band is ±1.96 residual standard
+    deviations, and forecasts are clipped at zero. Platforms with fewer than
+    ``min_history`` dates in the window are not forecast.
     """
     series = daily_platform_users(dated)
     if train_until is not None:
         series = series.where(F.col("event_date") <= F.lit(train_until))
-    last = series.groupBy("platform").agg(F.max("event_date").alias("last_date"))
     hist = (
-        series.join(last, "platform")
-        .where(F.col("event_date") > F.date_sub("last_date", history_days))
-        .withColumns(
-            {"t": F.datediff("event_date", "last_date").cast("double"), "dow": F.dayofweek("event_date")}
-        )
+        series.withColumn("last_date", last_complete_date(series).scalar())
+        .where((F.col("event_date") <= F.col("last_date")) & (F.col("event_date") > F.date_sub("last_date", history_days)))
+        .withColumns({"t": F.datediff("event_date", "last_date").cast("double"), "dow": F.dayofweek("event_date")})
     )
-    trend = hist.groupBy("platform").agg(
-        F.coalesce(F.regr_slope("dau", "t"), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("dau", "t"), F.avg("dau")).alias("intercept"),
-        F.count("*").alias("history_points"),
-        F.min("event_date").alias("trained_from"),
-        F.max("event_date").alias("trained_to"),
+    trend = (
+        hist.groupBy("platform", "last_date")
+        .agg(
+            F.coalesce(F.regr_slope("dau", "t"), F.lit(0.0)).alias("slope"),
+            F.coalesce(F.regr_intercept("dau", "t"), F.avg("dau")).alias("intercept"),
+            F.count("*").alias("history_points"),
+            F.min("event_date").alias("trained_from"),
+            F.max("event_date").alias("trained_to"),
+        )
+        .where(F.col("history_points") >= min_history)
     )
-    resid = hist.join(trend, "platform").withColumn(
+    resid = hist.join(trend.drop("last_date"), "platform").withColumn(
         "resid", F.col("dau") - (F.col("intercept") + F.col("slope") * F.col("t"))
     )
     season = resid.groupBy("platform", "dow").agg(F.avg("resid").alias("dow_effect"))
@@ -68,7 +86,7 @@ def dau_forecast(
         .groupBy("platform")
         .agg(F.coalesce(F.stddev_samp(F.col("resid") - F.col("dow_effect")), F.lit(0.0)).alias("sigma"))
     )
-    ahead = trend.join(last, "platform").join(spread, "platform").withColumn(
+    ahead = trend.join(spread, "platform").withColumn(
         "forecast_date", F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days)))
     )
     ahead = ahead.withColumns(
