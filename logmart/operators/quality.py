@@ -59,17 +59,21 @@ def _mismatch_rows(expected_list: F.Column, params_count: F.Column) -> F.Column:
     return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
-def log_quality(enriched: DataFrame, catalog: DataFrame, count_mode: str = "pairs") -> DataFrame:
+def log_quality(
+    enriched: DataFrame, catalog: DataFrame, count_mode: str = "pairs", weight: str | None = None
+) -> DataFrame:
     """Logged and wrong counts per date, platform and version.
 
     ``count_mode="pairs"`` counts (event, catalogue row) pairs, as the mart
     does: an event without id is wrong M times, and a known id is wrong once
     per catalogue row with a different expected count. ``"events"`` counts
     each event once, wrong if it has no id or any such differing row. An
-    empty catalogue gives no rows.
+    empty catalogue gives no rows. ``weight`` names a column of event counts
+    when the input is already grouped; by default each row is one event.
     """
-    groups = enriched.groupBy(*SEGMENT, "event_id", "params_count").agg(F.count("*").alias("n"))
-    lookup = broadcast_if_small(expected_by_id(catalog))
+    n = F.sum(weight) if weight else F.count("*")
+    groups = enriched.groupBy(*SEGMENT, "event_id", "params_count").agg(n.alias("n"))
+    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
     joined = groups.join(lookup, "event_id", "left")
     m = catalog.select(F.count("*")).scalar()
     mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
@@ -135,7 +139,7 @@ WRONG_EVENT_COLUMNS = [
 
 def wrong_event_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every event that breaks the catalogue, with the reason and the counts it should have had."""
-    lookup = broadcast_if_small(expected_by_id(catalog))
+    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
     joined = enriched.join(lookup, "event_id", "left")
     mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
     reason = F.when(F.col("event_id").isNull(), F.lit("missing_event_id")).when(mismatch > 0, F.lit("count_mismatch"))
@@ -207,7 +211,7 @@ def param_schema_drift(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.where(F.col("params").isNotNull()).groupBy("event_id").agg(
         F.array_sort(F.collect_set("params")).alias("catalog_params")
     )
-    joined = lists.join(broadcast_if_small(listed), "event_id", "left")
+    joined = lists.join(broadcast_if_small(listed, bounded_by=catalog), "event_id", "left")
     return joined.select(
         "event_id",
         "key_list",

@@ -61,6 +61,42 @@ def _quality_join(segments: DataFrame, qual: DataFrame, segment_join: str) -> Da
     return segments.join(q, cond, "left")
 
 
+def mart_grain(enriched: DataFrame) -> DataFrame:
+    """The day's events reduced to what every mart measure needs, in one shuffle.
+
+    One row per (date, platform, version, user, event_id, params_count,
+    session ids) with its event count ``n``; ``has_sid`` tells whether the
+    events carry a parameter keyed ``ga_session_id`` at all. Segments,
+    quality and sessions all aggregate this relation further, so the log is
+    scanned once and its exchange is reused by the three branches.
+    """
+    keyed = F.filter("event_params", lambda p: p.getField("key") == F.lit(C.SESSION_KEY))
+    sids = F.array_sort(
+        F.array_distinct(
+            F.filter(F.transform(keyed, lambda p: p.getField("value").getField("int_value")), lambda v: v.isNotNull())
+        )
+    )
+    return enriched.groupBy(
+        "event_date",
+        "platform",
+        "version",
+        "user_pseudo_id",
+        "event_id",
+        "params_count",
+        F.coalesce(sids, F.array().cast("array<bigint>")).alias("sids"),
+        F.coalesce(F.size(keyed) > 0, F.lit(False)).alias("has_sid"),
+    ).agg(F.count("*").alias("n"))
+
+
+def grain_session_counts(grain: DataFrame) -> DataFrame:
+    """Distinct session ids per user and date from the grain (see ``user_session_counts``)."""
+    ids = grain.where("has_sid").select("event_date", "user_pseudo_id", F.explode_outer("sids").alias("sid"))
+    counts = ids.groupBy("event_date", "user_pseudo_id").agg(
+        F.count_distinct("sid").cast("bigint").alias("user_session_count")
+    )
+    return counts.withColumns({"year": F.year("event_date").cast("bigint"), "week": C.sunday_week("event_date")})
+
+
 def indicator_rows(
     enriched: DataFrame,
     catalog: DataFrame,
@@ -69,6 +105,7 @@ def indicator_rows(
     count_mode: str = "pairs",
     week_scope: str = "day",
     segment_join: str = "web_fanout",
+    grain: DataFrame | None = None,
 ) -> DataFrame:
     """Mart rows for every date of ``enriched``.
 
@@ -80,9 +117,11 @@ def indicator_rows(
     and week from the session side and uses the week number alone as its
     week key.
     """
-    segments = activity.daily_active_segments(enriched)
-    qual = quality.log_quality(enriched, catalog, count_mode)
-    user_sessions = sessions.user_session_counts(enriched)
+    if grain is None:
+        grain = mart_grain(enriched)
+    segments = activity.daily_active_segments(grain)
+    qual = quality.log_quality(grain, catalog, count_mode, weight="n")
+    user_sessions = grain_session_counts(grain)
     week_keys = ("year", "week") if layout == "A" else ("week",)
     if week_scope == "day":
         rollup = sessions.session_rollup(user_sessions, week_keys=("event_date",))

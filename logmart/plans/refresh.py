@@ -38,6 +38,7 @@ def _rows_for(
         count_mode=count_mode,
         week_scope=week_scope,
         segment_join=segment_join,
+        grain=tables.checkpointed(marts.mart_grain(enriched)),
     )
 
 
@@ -127,7 +128,8 @@ def refresh_dates(
     stamp = loaded_at or C.seoul_wall_clock()
     enriched = events.enrich(log.where(C.local_day_set_predicate("event_timestamp", days)))
     enriched = enriched.where(F.col("event_date").isin(days))
-    rows = marts.indicator_rows(enriched, catalog, stamp, layout=layout)
+    grain = tables.checkpointed(marts.mart_grain(enriched))
+    rows = marts.indicator_rows(enriched, catalog, stamp, layout=layout, grain=grain)
     tables.replace_dates(rows, target, F.col("event_date").isin(days), layout)
 
 
@@ -187,7 +189,9 @@ def reconcile(
     together as equals.
     """
     stamp = C.seoul_wall_clock()
-    expected = marts.indicator_rows(events.enrich(log), catalog, stamp, layout=layout)
+    enriched = events.enrich(log)
+    grain = tables.checkpointed(marts.mart_grain(enriched))
+    expected = marts.indicator_rows(enriched, catalog, stamp, layout=layout, grain=grain)
     compared = [c for c in schemas.MART_SCHEMAS[layout].fieldNames() if c != "loaded_at"]
 
     def keyed(df: DataFrame, side: int) -> DataFrame:

@@ -87,13 +87,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup side only when its row count is within ``limit``.
 
-    Larger sides are left to a shuffle join, so memory use stays bounded
-    whatever the lookup grows to.
+    ``bounded_by`` may name a cheaper relation with at least as many rows
+    (such as the table a per-key summary is built from); it is counted
+    instead. Larger sides are left to a shuffle join, so memory use stays
+    bounded whatever the lookup grows to.
     """
-    n = df.count()
+    n = (bounded_by if bounded_by is not None else df).count()
     return F.broadcast(df) if n <= limit else df
 
 
@@ -123,14 +125,19 @@ def replace_dates(rows: DataFrame, target: str, dates: Column, layout: str = "A"
     columns = schemas.MART_SCHEMAS[layout].fieldNames()
     fresh = checkpointed(rows.select(*columns).withColumn(MONTH, _month_of("event_date")))
     old = _existing_mart(spark, target, layout)
-    months = fresh.select(MONTH)
+    # Per month: new rows, stored rows of selected dates, stored rows kept.
+    summary = fresh.groupBy(MONTH).agg(F.count("*").alias("new"), F.lit(0).alias("selected"), F.lit(0).alias("kept"))
     if old is not None:
-        months = months.unionByName(old.where(dates).select(MONTH))
-    touched = sorted({r[MONTH] for r in months.distinct().collect()})
+        stored = old.groupBy(MONTH).agg(
+            F.lit(0).alias("new"), F.count_if(dates).alias("selected"), F.count_if(~dates).alias("kept")
+        )
+        summary = summary.unionByName(stored)
+    months = summary.groupBy(MONTH).agg(*[F.sum(c).alias(c) for c in ("new", "selected", "kept")]).collect()
+    touched = [m[MONTH] for m in months if m["new"] > 0 or m["selected"] > 0]
     if not touched:
         return
     merged = fresh
-    if old is not None:
+    if any(m["kept"] > 0 for m in months if m[MONTH] in touched):
         kept = old.where(F.col(MONTH).isin(touched) & ~dates).select(*columns, MONTH)
         merged = checkpointed(kept.unionByName(fresh))
     (
@@ -139,10 +146,9 @@ def replace_dates(rows: DataFrame, target: str, dates: Column, layout: str = "A"
         .partitionBy(MONTH)
         .parquet(target)
     )
-    written = {r[MONTH] for r in merged.select(MONTH).distinct().collect()}
-    for month in touched:
-        if month not in written:
-            clear_month(spark, target, month, layout)
+    for m in months:
+        if m[MONTH] in touched and m["new"] == 0 and m["kept"] == 0:
+            clear_month(spark, target, m[MONTH], layout)
 
 
 def clear_month(spark: SparkSession, target: str, month: dt.date, layout: str = "A") -> None:

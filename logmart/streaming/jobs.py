@@ -88,7 +88,7 @@ def streaming_event_counts(spark: SparkSession, source: str, output: str, checkp
 def log_quality_stream(stream: DataFrame, catalog: DataFrame) -> DataFrame:
     """Running logged and wrong event counts per date, platform and version (events counted once)."""
     enriched = events.enrich(stream)
-    lookup = tables.broadcast_if_small(quality.expected_by_id(catalog))
+    lookup = tables.broadcast_if_small(quality.expected_by_id(catalog), bounded_by=catalog)
     flagged = enriched.join(lookup, "event_id", "left").withColumn(
         "wrong",
         F.when(
