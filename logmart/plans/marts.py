@@ -123,13 +123,9 @@ def indicator_rows(
     qual = quality.log_quality(grain, catalog, count_mode, weight="n")
     user_sessions = grain_session_counts(grain)
     week_keys = ("year", "week") if layout == "A" else ("week",)
-    if week_scope == "day":
-        rollup = sessions.session_rollup(user_sessions, week_keys=("event_date",))
-    elif week_scope == "week":
-        rollup = sessions.session_rollup(user_sessions, week_keys=week_keys)
-    else:
+    if week_scope not in ("day", "week"):
         raise ValueError(f"unknown week_scope {week_scope!r}")
-    rollup = rollup.select(
+    rollup = sessions.session_rollup(user_sessions, week_keys=("event_date",)).select(
         F.col("event_date").alias("s_date"),
         F.col("year").alias("s_year"),
         F.col("month").alias("s_month"),
@@ -140,6 +136,15 @@ def indicator_rows(
     joined = _quality_join(segments, qual, segment_join).join(
         rollup, F.col("event_date") == F.col("s_date"), "left"
     )
+    if week_scope == "week":
+        # The week total belongs to every date of the week, with or without sessions of its own.
+        weeks = (
+            rollup.groupBy(*[F.col(f"s_{k}").alias(f"w_{k}") for k in week_keys])
+            .agg(F.sum("daily_session_count").cast("bigint").alias("week_total"))
+        )
+        calendar = C.calendar_fields("event_date")
+        cond = [calendar[k] == F.col(f"w_{k}") for k in week_keys]
+        joined = joined.join(weeks, cond, "left").withColumn("weekly_session_count", F.col("week_total"))
     rows = joined.withColumns(
         {
             "year": F.col("s_year"),
@@ -165,11 +170,17 @@ def mart_sql(
     counts per group), with ``loaded_at`` left NULL.
     """
     where = "TRUE" if first is None else f"event_date BETWEEN DATE '{first}' AND DATE '{last or first}'"
+    keys = ["year", "week"] if layout == "A" else ["week"]
     if week_scope == "day":
-        weekly = "CAST(sum(n) AS BIGINT)"
+        weekly = "w.weekly_session_count"
+        week_join = ""
     else:
-        keys = "year, week" if layout == "A" else "week"
-        weekly = f"CAST(sum(sum(n)) OVER (PARTITION BY any_value({keys.replace(', ', '), any_value(')})) AS BIGINT)"
+        weekly = "wk.total"
+        cal = {"year": "CAST(year(d.event_date) AS BIGINT)", "week": events.SUNDAY_WEEK_SQL.format("d.event_date")}
+        week_join = (
+            f"LEFT JOIN (SELECT {', '.join(keys)}, CAST(sum(n) AS BIGINT) AS total FROM us GROUP BY ALL) wk ON "
+            + " AND ".join(f"wk.{k} = {cal[k]}" for k in keys)
+        )
     if count_mode == "pairs":
         quality_cte = f"""
         SELECT event_date, platform, version, count(*) AS log_count,
@@ -202,7 +213,7 @@ us AS (SELECT event_date, year, month, week, user_pseudo_id, count(DISTINCT p.va
        FROM p WHERE p.key = 'ga_session_id' GROUP BY ALL),
 w AS (SELECT event_date, CAST(any_value(year) AS BIGINT) AS year, CAST(any_value(month) AS BIGINT) AS month,
              CAST(any_value(week) AS BIGINT) AS week, CAST(sum(n) AS BIGINT) AS daily_session_count,
-             {weekly} AS weekly_session_count FROM us GROUP BY 1),
+             CAST(sum(n) AS BIGINT) AS weekly_session_count FROM us GROUP BY 1),
 dd AS (SELECT event_date, count(DISTINCT user_pseudo_id) AS dau FROM l GROUP BY 1),
 d AS (SELECT CAST(month(l.event_date) AS BIGINT) AS month, l.event_date, l.platform, l.version,
              CAST(any_value(dd.dau) AS BIGINT) AS daily_active_user,
@@ -215,8 +226,8 @@ q AS (SELECT event_date, platform, version, CAST(log_count AS BIGINT) AS log_cou
              {quality.RATIO_SQL.format(n='wrong_log_count', d='log_count')} * 100 AS wrong_log_percent FROM q0)
 SELECT {head} d.event_date, d.platform, d.version, d.daily_active_user, d.daily_active_device,
        q.log_count, q.wrong_log_count, q.wrong_log_ratio, q.wrong_log_percent,
-       w.daily_session_count, w.weekly_session_count, CAST(NULL AS TIMESTAMP) AS loaded_at
-FROM d LEFT JOIN q ON {on} LEFT JOIN w ON d.event_date = w.event_date
+       w.daily_session_count, {weekly} AS weekly_session_count, CAST(NULL AS TIMESTAMP) AS loaded_at
+FROM d LEFT JOIN q ON {on} LEFT JOIN w ON d.event_date = w.event_date {week_join}
 """
 
 

@@ -218,3 +218,12 @@ def test_snapshot_keeps_at_most_limit_rows(spark, catalog, scratch):
     out = refresh.snapshot_table(catalog, target, limit=1)
     assert out.count() == 1 and out.columns == catalog.columns
     assert refresh.snapshot_table(catalog, target).count() == 2
+
+
+def test_week_total_reaches_dates_without_sessions(spark, catalog, scratch):
+    quiet = (utc(2023, 5, 23, 3, 0, 0), "u7", "iOS", "1.0", [])
+    log = make_log(spark, EXAMPLE + [quiet])
+    out = refresh.refresh_week(log, catalog, scratch + "/mart", DAY, loaded_at=STAMP).collect()
+    tuesday = [r for r in out if r.event_date == dt.date(2023, 5, 23)]
+    assert [(r.year, r.week, r.daily_session_count, r.weekly_session_count) for r in tuesday] == [(None, None, None, 5)]
+    assert {r.weekly_session_count for r in out} == {5}
