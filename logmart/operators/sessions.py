@@ -156,22 +156,24 @@ FROM ({SESSION_SUMMARY_SQL}) GROUP BY 1 HAVING count(DISTINCT user_pseudo_id) >=
 """
 
 GAP_MINUTES = 30
-# Width of the time slices a user's events are cut into for sessionising.
-SLICE_MICROS = C.DAY_MICROS
+# Width of the time slices a user's events are cut into for sessionising: one hour.
+SLICE_MICROS = 3_600_000_000
 
 
-def gap_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES, key: str = C.SESSION_KEY) -> DataFrame:
+def gap_sessions(
+    log: DataFrame, gap_minutes: int = GAP_MINUTES, key: str = C.SESSION_KEY, slice_micros: int = SLICE_MICROS
+) -> DataFrame:
     """Sessions rebuilt per user: a gap over ``gap_minutes`` starts a new one.
 
     A single window over each user's whole history would send a heavy
     device's rows to one task. Instead the events are first reduced to
-    distinct (user, instant) points, then cut into daily slices: the gap test
-    runs in a window per (user, slice), and the slice boundaries are settled
-    with a second window over the per-slice summaries (at most one row per
-    user and day). Session numbers are the running count of session starts.
+    distinct (user, instant) points, then cut into time slices (an hour by
+    default): the gap test runs in a window per (user, slice), and the slice
+    boundaries are settled with a second window over the per-slice summaries
+    (at most one row per user and hour). Session numbers are the running
+    count of session starts.
     """
     gap = gap_minutes * 60_000_000
-    sid = C.keyed_int("event_params", key)
     events = log.where(F.col(USER).isNotNull()).select(
         USER,
         F.unix_micros("event_timestamp").alias("t"),
@@ -187,7 +189,7 @@ def gap_sessions(log: DataFrame, gap_minutes: int = GAP_MINUTES, key: str = C.SE
     points = events.groupBy(USER, "t").agg(
         F.count("*").alias("rows"), F.array_distinct(F.flatten(F.collect_set("sids"))).alias("sids")
     )
-    points = points.withColumn("slice", F.floor(F.col("t") / F.lit(SLICE_MICROS)))
+    points = points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros)))
     in_slice = Window.partitionBy(USER, "slice").orderBy("t")
     points = points.withColumn("prev_t", F.lag("t").over(in_slice))
     slices = points.groupBy(USER, "slice").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
