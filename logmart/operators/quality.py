@@ -271,30 +271,31 @@ SELECT event_id, issue, CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY 1, 2
 
 
 def param_key_profile(log: DataFrame) -> DataFrame:
-    """Per parameter key: rows carrying it, occurrences, value fields used, longest text."""
-    keyed = log.select(
-        F.transform(
-            "event_params",
-            lambda p, i: F.struct(
-                p.getField("key").alias("key"),
-                p.getField("value").alias("value"),
-                # The first occurrence of a key within the row counts the row once.
-                (~F.exists(F.slice("event_params", 1, i), lambda q: q.getField("key").eqNullSafe(p.getField("key")))).alias(
-                    "first"
-                ),
-            ),
-        ).alias("params")
+    """Per parameter key: rows carrying it, occurrences, value fields used, longest text.
+
+    Each row contributes its elements (to count occurrences and values) and
+    its distinct keys (to count rows carrying a key), through one explode.
+    """
+    value_type = "struct<string_value:string,int_value:bigint,double_value:double>"
+    elements = F.transform(
+        "event_params",
+        lambda p: F.struct(p.getField("key").alias("key"), p.getField("value").alias("value"), F.lit(False).alias("row")),
+    )
+    keys = F.transform(
+        F.array_distinct(F.transform("event_params", lambda p: p.getField("key"))),
+        lambda k: F.struct(k.alias("key"), F.lit(None).cast(value_type).alias("value"), F.lit(True).alias("row")),
     )
-    elements = keyed.select(F.explode("params").alias("p")).select("p.key", "p.value", "p.first")
+    items = log.select(F.explode(F.concat(elements, keys)).alias("p")).select("p.key", "p.value", "p.row")
     v = F.col("value")
     s, n, d = v.getField("string_value"), v.getField("int_value"), v.getField("double_value")
-    return elements.groupBy("key").agg(
-        F.count_if("first").cast("bigint").alias("events_with_key"),
-        F.count("*").cast("bigint").alias("occurrences"),
+    element = ~F.col("row")
+    return items.groupBy("key").agg(
+        F.count_if("row").cast("bigint").alias("events_with_key"),
+        F.count_if(element).cast("bigint").alias("occurrences"),
         F.count(n).cast("bigint").alias("int_values"),
         F.count(s).cast("bigint").alias("string_values"),
         F.count(d).cast("bigint").alias("double_values"),
-        F.count_if(s.isNull() & n.isNull() & d.isNull()).cast("bigint").alias("empty_values"),
+        F.count_if(element & s.isNull() & n.isNull() & d.isNull()).cast("bigint").alias("empty_values"),
         F.max(F.char_length(s)).cast("bigint").alias("max_string_length"),
     )
 
