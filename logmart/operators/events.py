@@ -144,18 +144,13 @@ def flatten_params(enriched: DataFrame) -> DataFrame:
 def session_params(enriched: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
     """Parameters keyed exactly ``key``, one row each, with the event's columns.
 
-    Filtering the array before exploding keeps the exploded rows to the
-    session parameters alone instead of every parameter.
+    The array is exploded by a generator and the rows filtered afterwards,
+    which keeps the step in generated code.
     """
-    hits = F.filter("event_params", lambda p: p.getField("key") == F.lit(key))
-    return enriched.select(
-        "year",
-        "month",
-        "week",
-        "event_date",
-        "user_pseudo_id",
-        F.explode(hits).alias("param"),
-    ).select(
+    exploded = enriched.select(
+        "year", "month", "week", "event_date", "user_pseudo_id", F.explode("event_params").alias("param")
+    )
+    return exploded.where(F.col("param").getField("key") == F.lit(key)).select(
         "year",
         "month",
         "week",

@@ -61,38 +61,62 @@ def _quality_join(segments: DataFrame, qual: DataFrame, segment_join: str) -> Da
     return segments.join(q, cond, "left")
 
 
+GRAIN_KEYS = ["tag", "event_date", "platform", "version", "user_pseudo_id", "event_id", "params_count", "sid"]
+
+
 def mart_grain(enriched: DataFrame) -> DataFrame:
-    """The day's events reduced to what every mart measure needs, in one shuffle.
+    """The events reduced to what every mart measure needs, in one scan and one shuffle.
 
-    One row per (date, platform, version, user, event_id, params_count,
-    session ids) with its event count ``n``; ``has_sid`` tells whether the
-    events carry a parameter keyed ``ga_session_id`` at all. Segments,
-    quality and sessions all aggregate this relation further, so the log is
-    scanned once and its exchange is reused by the three branches.
+    Each event emits tagged records: ``u`` (date, platform, version, user)
+    for active users, ``q`` (date, platform, version, event_id, params_count)
+    for quality, and one ``s`` (date, user, session id) per parameter keyed
+    ``ga_session_id``. One grouping with map-side combine counts them, so a
+    heavy device or a hot event type collapses before the shuffle, and the
+    result is far smaller than the events. Only generators and plain
+    expressions are used, so the whole step runs in generated code.
     """
-    keyed = F.filter("event_params", lambda p: p.getField("key") == F.lit(C.SESSION_KEY))
-    sids = F.array_sort(
-        F.array_distinct(
-            F.filter(F.transform(keyed, lambda p: p.getField("value").getField("int_value")), lambda v: v.isNotNull())
+
+    def record(tag, platform, version, user, event_id, params_count, sid):
+        return F.struct(
+            F.lit(tag).alias("tag"),
+            platform.alias("platform"),
+            version.alias("version"),
+            user.alias("user_pseudo_id"),
+            event_id.alias("event_id"),
+            params_count.alias("params_count"),
+            sid.alias("sid"),
         )
-    )
-    return enriched.groupBy(
+
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    params = enriched.select(
         "event_date",
         "platform",
         "version",
         "user_pseudo_id",
         "event_id",
         "params_count",
-        F.coalesce(sids, F.array().cast("array<bigint>")).alias("sids"),
-        F.coalesce(F.size(keyed) > 0, F.lit(False)).alias("has_sid"),
-    ).agg(F.count("*").alias("n"))
+        F.posexplode_outer("event_params").alias("pos", "param"),
+    )
+    platform, version, user = F.col("platform"), F.col("version"), F.col("user_pseudo_id")
+    # The first parameter (or the lone row of an event without parameters) speaks for the event.
+    once = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    is_session = F.col("param").getField("key") == F.lit(C.SESSION_KEY)
+    sid = F.col("param").getField("value").getField("int_value")
+    records = F.array(
+        F.when(once, record("u", platform, version, user, null_l, null_l, null_l)),
+        F.when(once, record("q", platform, version, null_s, F.col("event_id"), F.col("params_count"), null_l)),
+        F.when(is_session, record("s", null_s, null_s, user, null_l, null_l, sid)),
+    )
+    tagged = params.select("event_date", F.explode(records).alias("r")).where(F.col("r").isNotNull())
+    return tagged.select("event_date", "r.*").groupBy(*GRAIN_KEYS).agg(F.count("*").alias("n"))
 
 
 def grain_session_counts(grain: DataFrame) -> DataFrame:
     """Distinct session ids per user and date from the grain (see ``user_session_counts``)."""
-    ids = grain.where("has_sid").select("event_date", "user_pseudo_id", F.explode_outer("sids").alias("sid"))
-    counts = ids.groupBy("event_date", "user_pseudo_id").agg(
-        F.count_distinct("sid").cast("bigint").alias("user_session_count")
+    counts = (
+        grain.where(F.col("tag") == "s")
+        .groupBy("event_date", "user_pseudo_id")
+        .agg(F.count("sid").cast("bigint").alias("user_session_count"))
     )
     return counts.withColumns({"year": F.year("event_date").cast("bigint"), "week": C.sunday_week("event_date")})
 
@@ -119,8 +143,8 @@ def indicator_rows(
     """
     if grain is None:
         grain = mart_grain(enriched)
-    segments = activity.daily_active_segments(grain)
-    qual = quality.log_quality(grain, catalog, count_mode, weight="n")
+    segments = activity.daily_active_segments(grain.where(F.col("tag") == "u"))
+    qual = quality.log_quality(grain.where(F.col("tag") == "q"), catalog, count_mode, weight="n")
     user_sessions = grain_session_counts(grain)
     week_keys = ("year", "week") if layout == "A" else ("week",)
     if week_scope not in ("day", "week"):
