@@ -58,6 +58,10 @@ def daily_active_segments(spark: SparkSession, data_dir: str, start=None, end=No
     return activity.daily_active_segments(_enriched(spark, data_dir, start, end))
 
 
+def platform_folded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.platform_folded_segments(_enriched(spark, data_dir))
+
+
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_active_users(_dated(spark, data_dir))
 

@@ -393,3 +393,61 @@ SELECT event_date, platform, event_name, CAST(count(*) AS BIGINT) AS events,
        CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users
 FROM ({DATED_LOG_SQL}) GROUP BY 1, 2, 3
 """
+
+
+def folded_platform(platform: F.Column) -> F.Column:
+    """Platform with spelling variants folded: any case of web, android or ios; others kept."""
+    low = F.lower(F.trim(platform))
+    return (
+        F.when(low == "web", F.lit("Web"))
+        .when(low == "android", F.lit("Android"))
+        .when(low == "ios", F.lit("iOS"))
+        .otherwise(platform)
+    )
+
+
+def platform_folded_segments(enriched: DataFrame) -> DataFrame:
+    """Active users per date, folded platform and trimmed version.
+
+    The exact-string segments split one app release across spellings such as
+    'Web'/'WEB'/'web' or '5.4.0'/'5.4.0 '. This view folds them, and counts
+    how many exact segments each folded one merges, to size the effect.
+    """
+    keyed = enriched.select(
+        "event_date",
+        "platform",
+        "version",
+        folded_platform(F.col("platform")).alias("folded_platform"),
+        F.trim("version").alias("folded_version"),
+        USER,
+    )
+    segments = keyed.groupBy("event_date", "folded_platform", "folded_version").agg(
+        F.count_distinct(USER).cast("bigint").alias("daily_active_device"),
+        F.count_distinct(F.struct("platform", "version")).cast("bigint").alias("raw_segments"),
+    )
+    days = keyed.select("event_date", USER).distinct().groupBy("event_date").agg(
+        F.count(USER).cast("bigint").alias("daily_active_user")
+    )
+    return segments.join(days, "event_date").select(
+        "event_date",
+        F.col("folded_platform").alias("platform"),
+        F.col("folded_version").alias("version"),
+        "daily_active_user",
+        "daily_active_device",
+        "raw_segments",
+    )
+
+
+PLATFORM_FOLDED_SEGMENTS_SQL = f"""
+WITH l AS (
+  SELECT event_date, user_pseudo_id, platform, app_info.version AS version,
+         CASE lower(trim(platform)) WHEN 'web' THEN 'Web' WHEN 'android' THEN 'Android' WHEN 'ios' THEN 'iOS'
+              ELSE platform END AS fp,
+         trim(app_info.version) AS fv
+  FROM ({DATED_LOG_SQL})),
+d AS (SELECT event_date, count(DISTINCT user_pseudo_id) AS dau FROM l GROUP BY 1)
+SELECT l.event_date, fp AS platform, fv AS version, CAST(any_value(d.dau) AS BIGINT) AS daily_active_user,
+       CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS daily_active_device,
+       CAST(count(DISTINCT (platform, version)) AS BIGINT) AS raw_segments
+FROM l JOIN d USING (event_date) GROUP BY l.event_date, fp, fv
+"""

@@ -26,6 +26,7 @@ CASES = {
     "daily_active_users": (jobs.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     "daily_active_segments": (jobs.daily_active_segments, activity.DAILY_ACTIVE_SEGMENTS_SQL),
     "weekly_active_users": (jobs.weekly_active_users, activity.WEEKLY_ACTIVE_USERS_SQL),
+    "platform_folded_segments": (jobs.platform_folded_segments, activity.PLATFORM_FOLDED_SEGMENTS_SQL),
     "monthly_active_users": (jobs.monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
     "rolling_7day_active_users": (jobs.rolling_7day_active_users, activity.ROLLING_7DAY_ACTIVE_USERS_SQL),
     "stickiness_ratio": (jobs.stickiness_ratio, activity.STICKINESS_RATIO_SQL),
