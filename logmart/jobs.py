@@ -50,8 +50,9 @@ def flatten_params(spark: SparkSession, data_dir: str, start=None, end=None) ->
 # --- active users ---------------------------------------------------------------------------
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.daily_active_users(_dated(spark, data_dir))
+def daily_active_users(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Distinct users per local date, over the whole log or the local dates ``[start, end]``."""
+    return activity.daily_active_users(_enriched(spark, data_dir, start, end))
 
 
 def daily_active_segments(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -227,3 +227,20 @@ def test_week_total_reaches_dates_without_sessions(spark, catalog, scratch):
     tuesday = [r for r in out if r.event_date == dt.date(2023, 5, 23)]
     assert [(r.year, r.week, r.daily_session_count, r.weekly_session_count) for r in tuesday] == [(None, None, None, 5)]
     assert {r.weekly_session_count for r in out} == {5}
+
+
+def test_reconcile_flags_each_kind_of_date(spark, log, catalog):
+    fresh = rows_of(log, catalog).unionByName(
+        marts.indicator_rows(events.enrich(log, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=1)), catalog, STAMP)
+    )
+    # Stored: 05-21 as built; 05-22 with one value changed; 05-02 a date without events.
+    changed = fresh.where(f"event_date = DATE'{DAY + dt.timedelta(days=1)}'").withColumn("daily_active_user", refresh.F.lit(99))
+    ghost = fresh.where(f"event_date = DATE'{DAY}'").limit(1).withColumn("event_date", refresh.F.lit(dt.date(2023, 5, 2)))
+    stored = fresh.where(f"event_date = DATE'{DAY}'").unionByName(changed).unionByName(ghost)
+    status = {r.event_date: r.status for r in refresh.reconcile(stored, log, catalog).collect()}
+    assert status == {
+        DAY - dt.timedelta(days=1): "missing",
+        DAY: "match",
+        DAY + dt.timedelta(days=1): "stale",
+        dt.date(2023, 5, 2): "orphan",
+    }
