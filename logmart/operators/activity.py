@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..sources.tables import checkpointed
 from .events import DATED_LOG_SQL, SUNDAY_WEEK_SQL
 
 USER = "user_pseudo_id"
@@ -116,9 +117,18 @@ FROM l GROUP BY 1, 2
 """
 
 
-def _user_days(dated: DataFrame) -> DataFrame:
-    """Distinct (user, date) pairs of non-null users."""
-    return dated.where(F.col(USER).isNotNull()).select(USER, "event_date").distinct()
+def user_days(dated: DataFrame) -> DataFrame:
+    """Distinct (date, user) pairs, NULL users included, materialised once.
+
+    Several measures read these pairs in more than one branch; checkpointing
+    them in the shared checkpoint folder means the log is scanned once.
+    """
+    return checkpointed(dated.select("event_date", USER).distinct())
+
+
+def _user_days(days: DataFrame) -> DataFrame:
+    """Pairs of non-null users only."""
+    return days.where(F.col(USER).isNotNull())
 
 
 def trailing_active_users(dated: DataFrame, days: int, name: str) -> DataFrame:
@@ -151,8 +161,9 @@ def trailing_active_users(dated: DataFrame, days: int, name: str) -> DataFrame:
 
 def rolling_7day_active_users(dated: DataFrame) -> DataFrame:
     """Per local date with events: users active that date and in the 7 days ending on it."""
-    daily = daily_active_users(dated).withColumnRenamed("daily_active_user", "active_users_1d")
-    week = trailing_active_users(dated, 7, "active_users_7d")
+    days = user_days(dated)
+    daily = daily_active_users(days).withColumnRenamed("daily_active_user", "active_users_1d")
+    week = trailing_active_users(days, 7, "active_users_7d")
     return daily.join(week, "event_date").select(
         "event_date", F.col("active_users_1d").cast("bigint").alias("active_users_1d"), "active_users_7d"
     )
@@ -178,8 +189,9 @@ SELECT event_date, n1 AS active_users_1d, nw AS active_users_7d FROM ({_trailing
 
 def stickiness_ratio(dated: DataFrame) -> DataFrame:
     """Users of the date over users of the 30 days ending on it."""
-    daily = daily_active_users(dated).withColumnRenamed("daily_active_user", "dau")
-    month = trailing_active_users(dated, 30, "mau_30d")
+    days = user_days(dated)
+    daily = daily_active_users(days).withColumnRenamed("daily_active_user", "dau")
+    month = trailing_active_users(days, 30, "mau_30d")
     return daily.join(month, "event_date").select(
         "event_date",
         F.col("dau").cast("bigint").alias("dau"),
@@ -196,7 +208,7 @@ FROM ({_trailing_sql(30)})
 
 def new_returning_users(dated: DataFrame) -> DataFrame:
     """Active users per date split by whether the date is the user's first."""
-    pairs = _user_days(dated)
+    pairs = _user_days(user_days(dated))
     first = pairs.groupBy(USER).agg(F.min("event_date").alias("event_date"))
     new = first.groupBy("event_date").agg(F.count("*").alias("new_users"))
     active = pairs.groupBy("event_date").agg(F.count("*").alias("active_users"))
@@ -228,7 +240,7 @@ def retention_cohorts(dated: DataFrame, offsets: Sequence[int] = DEFAULT_RETENTI
     most one row per date per user), and returning is a plain count since
     each (user, date) pair is already unique.
     """
-    pairs = _user_days(dated)
+    pairs = _user_days(user_days(dated))
     with_cohort = pairs.withColumn("cohort_date", F.min("event_date").over(Window.partitionBy(USER)))
     with_offset = with_cohort.withColumn("day_offset", F.datediff("event_date", "cohort_date").cast("bigint"))
     retained = (

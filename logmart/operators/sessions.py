@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..sources.tables import checkpointed
 from . import events as E
 from .events import DATED_LOG_SQL, SEOUL_DATE_SQL, SUNDAY_WEEK_SQL
 
@@ -189,7 +190,7 @@ def gap_sessions(
     points = events.groupBy(USER, "t").agg(
         F.count("*").alias("rows"), F.array_distinct(F.flatten(F.collect_set("sids"))).alias("sids")
     )
-    points = points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros)))
+    points = checkpointed(points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros))))
     in_slice = Window.partitionBy(USER, "slice").orderBy("t")
     points = points.withColumn("prev_t", F.lag("t").over(in_slice))
     slices = points.groupBy(USER, "slice").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
