@@ -51,11 +51,18 @@ def test_unused_columns_are_pruned(spark, inputs):
     assert read and all("event_params" not in line and "app_info" not in line for line in read)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [jobs.daily_active_segments, jobs.log_quality, jobs.rolling_7day_active_users, jobs.gap_sessions, jobs.wrong_event_report],
-)
-def test_jobs_have_no_slow_operators(spark, inputs, job):
+READ_ONLY_JOBS = [
+    name
+    for name in dir(jobs)
+    if not name.startswith("_")
+    and callable(getattr(jobs, name))
+    and getattr(jobs, name).__module__ == jobs.__name__
+    and name not in ("first_and_last_local_dates", "event_log_dedup", "event_log_quarantine")
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_jobs_have_no_slow_operators(spark, inputs, name):
     path, _, _ = inputs
-    text = plan(job(spark, path))
+    text = plan(getattr(jobs, name)(spark, path))
     assert not [op for op in SLOW if op in text]
