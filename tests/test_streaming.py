@@ -94,3 +94,13 @@ def test_streaming_dedup_and_late_split(spark, path, scratch):
     log = tables.read_event_log(spark, tables.table_path(path, "event_log"))
     assert late.where("lateness_hours <= 48").count() == 0
     assert_same_rows(late.drop("lateness_hours").unionByName(on_time).collect(), log.collect())
+
+
+def test_running_counts_resume_after_a_stop(spark, path, scratch):
+    landing, out, ck = scratch + "/landing", scratch + "/counts", scratch + "/ck"
+    land(spark, path, landing, [0])
+    streams.streaming_event_counts(spark, landing, out, ck)
+    land(spark, path, landing, [1, 2])
+    streams.streaming_event_counts(spark, landing, out, ck, max_files_per_trigger=1)
+    want = jobs.event_name_daily_counts(spark, path).drop("users")
+    assert_same_rows(spark.read.parquet(out).collect(), want.collect())
