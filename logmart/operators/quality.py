@@ -240,8 +240,9 @@ def catalog_validation(catalog: DataFrame) -> DataFrame:
         "null_params": F.col("params").isNull(),
         "empty_params": F.col("params") == "",
         "blank_piece": non_empty & F.exists(pieces, lambda p: p == ""),
-        "padded_name": F.exists(pieces, lambda p: p != F.trim(p)),
-        "first_not_event_id": non_empty & (F.trim(F.get(pieces, 0)) != F.lit(C.EVENT_ID_KEY)),
+        "padded_name": F.exists(pieces, lambda p: p.rlike(r"^\s|\s$")),
+        "first_not_event_id": non_empty
+        & (F.regexp_replace(F.get(pieces, 0), r"^\s+|\s+$", "") != F.lit(C.EVENT_ID_KEY)),
         "null_name": F.col("event_name").isNull(),
     }
     issues = F.filter(
@@ -263,8 +264,10 @@ i AS (
   UNION ALL SELECT event_id, 'null_params' FROM c WHERE params IS NULL
   UNION ALL SELECT event_id, 'empty_params' FROM c WHERE params = ''
   UNION ALL SELECT event_id, 'blank_piece' FROM c WHERE params <> '' AND list_contains(pieces, '')
-  UNION ALL SELECT event_id, 'padded_name' FROM c WHERE len(list_filter(pieces, lambda p: p <> trim(p))) > 0
-  UNION ALL SELECT event_id, 'first_not_event_id' FROM c WHERE params <> '' AND trim(pieces[1]) <> 'event_id'
+  UNION ALL SELECT event_id, 'padded_name' FROM c
+    WHERE len(list_filter(pieces, lambda p: regexp_matches(p, '^\s|\s$'))) > 0
+  UNION ALL SELECT event_id, 'first_not_event_id' FROM c
+    WHERE params <> '' AND regexp_replace(pieces[1], '^\s+|\s+$', '', 'g') <> 'event_id'
   UNION ALL SELECT event_id, 'null_name' FROM c WHERE event_name IS NULL)
 SELECT event_id, issue, CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY 1, 2
 """

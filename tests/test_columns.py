@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from logmart.functions import columns as C
+from logmart.operators import quality
+from logmart.sources import schemas
 
 # Sunday-start week and day of week of dates around year ends (ISO weeks differ).
 CALENDAR = [
@@ -105,3 +107,27 @@ def test_date_intervals():
     d = dt.date(2024, 1, 1)
     days = [d, d + dt.timedelta(1), d + dt.timedelta(3), d]
     assert C.date_intervals(days) == [(d, d + dt.timedelta(1)), (d + dt.timedelta(3), d + dt.timedelta(3))]
+
+
+def test_catalogue_validation_sees_tabs_and_newlines(spark):
+    # Made-up catalogue rows with padding of different kinds.
+    rows = [
+        (1, "a", "event_id,\tpage", dt.datetime(2024, 1, 1)),
+        (2, "b", " event_id\n,x", dt.datetime(2024, 1, 1)),
+        (3, None, "event_id,,y", dt.datetime(2024, 1, 1)),
+        (3, "c", "", dt.datetime(2024, 1, 1)),
+        (4, "d", None, dt.datetime(2024, 1, 1)),
+        (5, "e", "page,event_id", dt.datetime(2024, 1, 1)),
+    ]
+    cat = spark.createDataFrame(rows, schemas.EVENT_CATALOG)
+    got = {(r.event_id, r.issue): r.rows for r in quality.catalog_validation(cat).collect()}
+    assert got == {
+        (1, "padded_name"): 1,
+        (2, "padded_name"): 1,
+        (3, "duplicate_id"): 2,
+        (3, "blank_piece"): 1,
+        (3, "null_name"): 1,
+        (3, "empty_params"): 1,
+        (4, "null_params"): 1,
+        (5, "first_not_event_id"): 1,
+    }
