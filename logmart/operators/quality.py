@@ -265,9 +265,9 @@ i AS (
   UNION ALL SELECT event_id, 'empty_params' FROM c WHERE params = ''
   UNION ALL SELECT event_id, 'blank_piece' FROM c WHERE params <> '' AND list_contains(pieces, '')
   UNION ALL SELECT event_id, 'padded_name' FROM c
-    WHERE len(list_filter(pieces, lambda p: regexp_matches(p, '^\s|\s$'))) > 0
+    WHERE len(list_filter(pieces, lambda p: regexp_matches(p, '^\\s|\\s$'))) > 0
   UNION ALL SELECT event_id, 'first_not_event_id' FROM c
-    WHERE params <> '' AND regexp_replace(pieces[1], '^\s+|\s+$', '', 'g') <> 'event_id'
+    WHERE params <> '' AND regexp_replace(pieces[1], '^\\s+|\\s+$', '', 'g') <> 'event_id'
   UNION ALL SELECT event_id, 'null_name' FROM c WHERE event_name IS NULL)
 SELECT event_id, issue, CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY 1, 2
 """
