@@ -273,22 +273,25 @@ SELECT event_id, issue, CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY 1, 2
 """
 
 
+_VALUE_TYPE = "struct<string_value:string,int_value:bigint,double_value:double>"
+_ITEMS_TYPE = f"array<struct<key:string,value:{_VALUE_TYPE},row:boolean>>"
+
+
 def param_key_profile(log: DataFrame) -> DataFrame:
     """Per parameter key: rows carrying it, occurrences, value fields used, longest text.
 
     Each row contributes its elements (to count occurrences and values) and
-    its distinct keys (to count rows carrying a key), through one explode.
+    its distinct keys (to count rows carrying a key), zipped from the nested
+    key and value arrays and unpacked by one explode, all in generated code.
     """
-    value_type = "struct<string_value:string,int_value:bigint,double_value:double>"
-    elements = F.transform(
-        "event_params",
-        lambda p: F.struct(p.getField("key").alias("key"), p.getField("value").alias("value"), F.lit(False).alias("row")),
-    )
-    keys = F.transform(
-        F.array_distinct(F.transform("event_params", lambda p: p.getField("key"))),
-        lambda k: F.struct(k.alias("key"), F.lit(None).cast(value_type).alias("value"), F.lit(True).alias("row")),
-    )
-    items = log.select(F.explode(F.concat(elements, keys)).alias("p")).select("p.key", "p.value", "p.row")
+    keys, values, size = F.col("event_params.key"), F.col("event_params.value"), F.size("event_params")
+    elements = F.arrays_zip(keys, values, F.array_repeat(F.lit(False), size)).cast(_ITEMS_TYPE)
+    distinct = F.array_distinct(keys)
+    no_value = F.lit(None).cast(_VALUE_TYPE)
+    row_keys = F.arrays_zip(
+        distinct, F.array_repeat(no_value, F.size(distinct)), F.array_repeat(F.lit(True), F.size(distinct))
+    ).cast(_ITEMS_TYPE)
+    items = log.select(F.explode(F.concat(elements, row_keys)).alias("p")).select("p.key", "p.value", "p.row")
     v = F.col("value")
     s, n, d = v.getField("string_value"), v.getField("int_value"), v.getField("double_value")
     element = ~F.col("row")

@@ -175,20 +175,16 @@ def gap_sessions(
     count of session starts.
     """
     gap = gap_minutes * 60_000_000
-    events = log.where(F.col(USER).isNotNull()).select(
-        USER,
-        F.unix_micros("event_timestamp").alias("t"),
-        F.filter(
-            F.transform(
-                F.filter("event_params", lambda p: p.getField("key") == F.lit(key)),
-                lambda p: p.getField("value").getField("int_value"),
-            ),
-            lambda v: v.isNotNull(),
-        ).alias("sids"),
+    params = log.where(F.col(USER).isNotNull()).select(
+        USER, F.unix_micros("event_timestamp").alias("t"), F.posexplode_outer("event_params").alias("pos", "param")
     )
-    # Distinct instants per user with their row counts: repeats never split.
-    points = events.groupBy(USER, "t").agg(
-        F.count("*").alias("rows"), F.array_distinct(F.flatten(F.collect_set("sids"))).alias("sids")
+    # One row per parameter; the first (or the lone row of an event without parameters) counts the event.
+    keyed = (F.col("param").getField("key") == F.lit(key)) & F.col("param").getField("value").getField(
+        "int_value"
+    ).isNotNull()
+    points = params.groupBy(USER, "t").agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("rows"),
+        F.collect_set(F.when(keyed, F.col("param").getField("value").getField("int_value"))).alias("sids"),
     )
     points = checkpointed(points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros))))
     in_slice = Window.partitionBy(USER, "slice").orderBy("t")
