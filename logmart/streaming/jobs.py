@@ -85,37 +85,33 @@ def streaming_event_counts(spark: SparkSession, source: str, output: str, checkp
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
-def log_quality_stream(stream: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Running logged and wrong event counts per date, platform and version (events counted once)."""
-    enriched = events.enrich(stream)
-    lookup = tables.broadcast_if_small(quality.expected_by_id(catalog), bounded_by=catalog)
-    flagged = enriched.join(lookup, "event_id", "left").withColumn(
-        "wrong",
-        F.when(
-            F.col("event_id").isNull()
-            | (quality._mismatch_rows(F.col("expected_list"), F.col("params_count")) > 0),
-            1,
-        ).otherwise(0),
-    )
-    return flagged.groupBy("event_date", "platform", "version").agg(
-        F.count("*").cast("bigint").alias("log_count"), F.sum("wrong").cast("bigint").alias("wrong_log_count")
+def quality_groups_stream(stream: DataFrame) -> DataFrame:
+    """Running event counts per (date, platform, version, event_id, params_count).
+
+    This is all the streaming state the quality measure needs: its size is
+    bounded by the distinct groups, not by the events or users.
+    """
+    return (
+        events.enrich(stream)
+        .groupBy("event_date", "platform", "version", "event_id", "params_count")
+        .agg(F.count("*").alias("n"))
     )
 
 
 def streaming_log_quality(
     spark: SparkSession, source: str, catalog: DataFrame, output: str, checkpoint: str, max_files_per_trigger=None
 ):
-    """Maintain ``output`` with log quality per segment as rows land; empty catalogue, no rows."""
-    counts = log_quality_stream(read_log_stream(spark, source, max_files_per_trigger), catalog)
-    has_catalogue = catalog.limit(1).count() > 0
+    """Maintain ``output`` with log quality per segment (each event counted once) as rows land.
+
+    Each batch receives the complete group counts and applies the same
+    catalogue test as the batch measure; an empty catalogue gives no rows.
+    """
+    groups = quality_groups_stream(read_log_stream(spark, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns(C.ratio_columns("wrong_log_count", "log_count"))
-        if not has_catalogue:
-            rows = rows.limit(0)
-        rows.write.mode("overwrite").parquet(output)
+        quality.log_quality(batch, catalog, count_mode="events", weight="n").write.mode("overwrite").parquet(output)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(groups.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def streaming_approx_daily_users(
