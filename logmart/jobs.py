@@ -206,7 +206,7 @@ def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the log without client retries and return the written table."""
     output = output or tables.work_dir(spark) + "/event_log_dedup"
-    hygiene.event_log_dedup(_log(spark, data_dir)).write.mode("overwrite").parquet(output)
+    tables.write_log(hygiene.event_log_dedup(_log(spark, data_dir)), output)
     return tables.read_event_log(spark, output)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..sources import schemas
+from ..sources import schemas, tables
 from .events import DATED_LOG_SQL, SEOUL_DATE_SQL
 
 IDENTITY = schemas.EVENT_IDENTITY
@@ -52,7 +52,7 @@ def write_quarantine(log: DataFrame, quarantine_path: str, clean_path: str) -> N
     """Write both outputs of :func:`quarantine`, each a separate table."""
     held, clean = quarantine(log)
     held.write.mode("overwrite").parquet(quarantine_path)
-    clean.write.mode("overwrite").parquet(clean_path)
+    tables.write_log(clean, clean_path)
 
 
 EVENT_LOG_QUARANTINE_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import columns as C
 from . import schemas
 
 # Upper bound on rows of a lookup side that may be broadcast to every task.
@@ -29,9 +30,26 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the event log with its declared schema.
 
     A file whose columns cannot be read as the declared types fails the read
-    instead of being silently reinterpreted.
+    instead of being silently reinterpreted. Works on a single file and on a
+    folder written by :func:`write_log` alike.
     """
-    return spark.read.schema(schemas.EVENT_LOG).parquet(path)
+    return spark.read.schema(schemas.EVENT_LOG).parquet(path).select(*schemas.EVENT_LOG_COLUMNS)
+
+
+def write_log(rows: DataFrame, path: str) -> None:
+    """Write log rows as month folders of their local event date, sorted by event time.
+
+    Sorting within files keeps each row group to a narrow time range, so the
+    local-day filters of later reads skip most of the data on statistics.
+    """
+    (
+        rows.select(*schemas.EVENT_LOG_COLUMNS)
+        .withColumn(MONTH, F.trunc(C.local_date("event_timestamp"), "month"))
+        .sortWithinPartitions(MONTH, "event_timestamp")
+        .write.mode("overwrite")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
