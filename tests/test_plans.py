@@ -66,3 +66,18 @@ def test_jobs_have_no_slow_operators(spark, inputs, name):
     path, _, _ = inputs
     text = plan(getattr(jobs, name)(spark, path))
     assert not [op for op in SLOW if op in text]
+
+
+def test_mart_grain_combines_before_its_shuffle(inputs):
+    _, log, _ = inputs
+    text = plan(marts.mart_grain(events.enrich(log, "2024-01-15", "2024-01-15")))
+    lines = text.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(tag" in line)
+    below = "\n".join(lines[exchange:])
+    assert "partial_count" in below
+
+
+def test_top_users_limit_each_task_before_the_shuffle(spark, inputs):
+    path, _, _ = inputs
+    text = plan(jobs.heaviest_users_daily(spark, path))
+    assert "WindowGroupLimit" in text
