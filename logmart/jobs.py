@@ -184,6 +184,12 @@ def wrong_event_report(spark: SparkSession, data_dir: str, start=None, end=None)
     return quality.wrong_event_report(_enriched(spark, data_dir, start, end), _catalog(spark, data_dir))
 
 
+def catalogue_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong events per id under the current catalogue and under the event_schema snapshot."""
+    snapshot = tables.read_catalog(spark, tables.table_path(data_dir, "event_schema"))
+    return quality.catalogue_change_impact(_enriched(spark, data_dir), _catalog(spark, data_dir), snapshot)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_coverage(_enriched(spark, data_dir), _catalog(spark, data_dir))
 

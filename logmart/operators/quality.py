@@ -317,3 +317,62 @@ SELECT p.key AS key, CAST(count(DISTINCT rid) AS BIGINT) AS events_with_key, CAS
        CAST(max(length(p.value.string_value)) AS BIGINT) AS max_string_length
 FROM e GROUP BY p.key
 """
+
+
+def _wrong_events_by_id(groups: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
+    """Per event id, events of ``groups`` (counts per id and params_count) wrong under ``catalog``."""
+    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
+    mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
+    wrong = F.when(F.col("event_id").isNull() | (mismatch > 0), F.col("n")).otherwise(0)
+    has_rows = catalog.select(F.count("*")).scalar() > 0
+    return (
+        groups.join(lookup, "event_id", "left")
+        .groupBy("event_id")
+        .agg(F.sum(F.when(has_rows, wrong)).cast("bigint").alias(name))
+    )
+
+
+def catalogue_change_impact(enriched: DataFrame, current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Wrong events per event id under the current catalogue and under an earlier snapshot.
+
+    Events are counted once per (event_id, params_count) group first, so both
+    catalogues are tested against a small relation. A change shows which ids
+    a catalogue edit fixed or broke; an empty catalogue gives NULL counts.
+    """
+    groups = enriched.groupBy("event_id", "params_count").agg(F.count("*").alias("n"))
+    logged = groups.groupBy("event_id").agg(F.sum("n").cast("bigint").alias("logged_events"))
+    now = _wrong_events_by_id(groups, current, "wrong_current").withColumnRenamed("event_id", "now_id")
+    before = _wrong_events_by_id(groups, snapshot, "wrong_snapshot").withColumnRenamed("event_id", "before_id")
+    out = logged.join(now, F.col("event_id").eqNullSafe(F.col("now_id"))).join(
+        before, F.col("event_id").eqNullSafe(F.col("before_id"))
+    )
+    return out.select(
+        "event_id",
+        "logged_events",
+        "wrong_current",
+        "wrong_snapshot",
+        (F.col("wrong_current") - F.col("wrong_snapshot")).alias("change"),
+    )
+
+
+def _wrong_under_sql(table: str) -> str:
+    return f"""
+SELECT l.event_id, count(*) AS n,
+       count(*) FILTER (WHERE l.event_id IS NULL OR EXISTS (
+         SELECT 1 FROM (SELECT event_id, CASE WHEN params IS NOT NULL THEN len(string_split(params, ',')) + 1 END AS pc
+                        FROM {table}) c
+         WHERE c.event_id = l.event_id AND c.pc <> l.params_count)) AS w
+FROM l GROUP BY l.event_id"""
+
+
+CATALOGUE_CHANGE_IMPACT_SQL = f"""
+WITH l AS ({ENRICHED_SQL}),
+a AS ({_wrong_under_sql('event_catalog')}),
+b AS ({_wrong_under_sql('event_schema')})
+SELECT a.event_id, CAST(a.n AS BIGINT) AS logged_events,
+       CAST(CASE WHEN (SELECT count(*) FROM event_catalog) > 0 THEN a.w END AS BIGINT) AS wrong_current,
+       CAST(CASE WHEN (SELECT count(*) FROM event_schema) > 0 THEN b.w END AS BIGINT) AS wrong_snapshot,
+       CAST(CASE WHEN (SELECT count(*) FROM event_catalog) > 0 THEN a.w END
+          - CASE WHEN (SELECT count(*) FROM event_schema) > 0 THEN b.w END AS BIGINT) AS change
+FROM a JOIN b ON a.event_id IS NOT DISTINCT FROM b.event_id
+"""

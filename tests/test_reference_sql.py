@@ -49,6 +49,7 @@ CASES = {
     "log_quality_by_event": (jobs.log_quality_by_event, quality.LOG_QUALITY_BY_EVENT_SQL),
     "wrong_event_report": (jobs.wrong_event_report, quality.WRONG_EVENT_REPORT_SQL),
     "catalog_coverage": (jobs.catalog_coverage, quality.CATALOG_COVERAGE_SQL),
+    "catalogue_change_impact": (jobs.catalogue_change_impact, quality.CATALOGUE_CHANGE_IMPACT_SQL),
     "param_schema_drift": (jobs.param_schema_drift, quality.PARAM_SCHEMA_DRIFT_SQL),
     "catalog_validation": (jobs.catalog_validation, quality.CATALOG_VALIDATION_SQL),
     "param_key_profile": (jobs.param_key_profile, quality.PARAM_KEY_PROFILE_SQL),
