@@ -132,12 +132,22 @@ def catalogue_event_id(params: str | Column) -> Column:
 
 
 def keyed_int(params: str | Column, key: str = SESSION_KEY) -> Column:
-    """``int_value`` of the first parameter keyed exactly ``key`` with an integer."""
+    """``int_value`` of the first parameter keyed exactly ``key`` with an integer.
+
+    The first exact key is found with ``array_position`` on the nested key
+    array (compiled code); only when that parameter holds no integer does the
+    element-wise search run.
+    """
+    params = col(params)
+    first = F.array_position(params.getField("key"), F.lit(key))
+    ints = params.getField("value").getField("int_value")
+    at_first = F.when(first > 0, F.element_at(ints, first.cast("int")))
     hits = F.filter(
-        col(params),
+        params,
         lambda p: (p.getField("key") == F.lit(key)) & p.getField("value").getField("int_value").isNotNull(),
     )
-    return F.get(hits, 0).getField("value").getField("int_value")
+    search = F.get(hits, 0).getField("value").getField("int_value")
+    return F.when(first == 0, F.lit(None).cast("bigint")).when(at_first.isNotNull(), at_first).otherwise(search)
 
 
 def text_value(value: str | Column) -> Column:

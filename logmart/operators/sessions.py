@@ -273,25 +273,26 @@ FROM u LEFT JOIN d USING (year, week) GROUP BY u.year, u.week
 
 
 def session_param_audit(dated: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
-    """How each event carries its session id, counted per date and status."""
-    params = F.col("event_params")
-
-    def keyed(p):
-        return p.getField("key") == F.lit(key)
-
-    def has_int(p):
-        return keyed(p) & p.getField("value").getField("int_value").isNotNull()
+    """How each event carries its session id, counted per date and status.
 
+    The tests read the nested key and integer arrays with array functions,
+    which run in generated code.
+    """
+    params = F.col("event_params")
+    keys = params.getField("key")
     last = C.last_param(params)
+    # Keys joined with a control character, so a case-folded match is a whole-key match.
+    sep = "\u0001"
+    folded = F.split(F.lower(F.array_join(keys, sep)), sep)
     status = (
         F.when(params.isNull() | (F.size(params) == 0), "no_params")
         .when(
             (last.getField("key") == F.lit(key)) & last.getField("value").getField("int_value").isNotNull(),
             "keyed_last",
         )
-        .when(F.exists(params, has_int), "keyed_not_last")
-        .when(F.exists(params, keyed), "string_valued")
-        .when(F.exists(params, lambda p: F.lower(p.getField("key")) == F.lit(key.lower())), "other_case")
+        .when(C.keyed_int(params, key).isNotNull(), "keyed_not_last")
+        .when(F.array_contains(keys, F.lit(key)), "string_valued")
+        .when(F.array_contains(folded, F.lit(key.lower())), "other_case")
         .otherwise("missing")
     )
     return dated.groupBy("event_date", status.alias("status")).agg(F.count("*").cast("bigint").alias("events"))
