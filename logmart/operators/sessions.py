@@ -182,8 +182,9 @@ def gap_sessions(
     keyed = (F.col("param").getField("key") == F.lit(key)) & F.col("param").getField("value").getField(
         "int_value"
     ).isNotNull()
-    points = params.groupBy(USER, "t").agg(
-        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("rows"),
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    points = params.where(first | keyed).groupBy(USER, "t").agg(
+        F.count_if(first).alias("rows"),
         F.collect_set(F.when(keyed, F.col("param").getField("value").getField("int_value"))).alias("sids"),
     )
     points = checkpointed(points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros))))
