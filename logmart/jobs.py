@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import activity, approx, events, forecast, hygiene, quality, sessions
-from .plans import refresh
+from .plans import marts, refresh
 from .sources import tables
 
 
@@ -248,6 +248,13 @@ def dates_touched_since(
 # --- mart checks ---------------------------------------------------------------------------------
 
 
+def mart_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment users and wrong share against the same weekday a week before, from the log."""
+    enriched = _enriched(spark, data_dir)
+    grain = tables.checkpointed(marts.mart_grain(enriched))
+    return marts.week_over_week(enriched, _catalog(spark, data_dir), grain=grain)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = tables.read_mart(spark, tables.table_path(data_dir, "indicator_mart"), "A")
     return refresh.reconcile(stored, _log(spark, data_dir), _catalog(spark, data_dir))

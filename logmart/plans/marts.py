@@ -284,3 +284,59 @@ def week_dates(day: dt.date) -> tuple[dt.date, dt.date]:
 
 def local_day(d: dt.date | str) -> dt.date:
     return C.to_date(d)
+
+
+def week_over_week(enriched: DataFrame, catalog: DataFrame, grain: DataFrame | None = None) -> DataFrame:
+    """Per date, platform and version: users and wrong share against the same weekday a week before.
+
+    Built from mart rows with exact null-safe segments and events counted
+    once, so each segment appears once per date; the comparison is a
+    null-safe join of those small rows with themselves shifted by seven days.
+    """
+    rows = indicator_rows(
+        enriched,
+        catalog,
+        dt.datetime(1970, 1, 1),
+        count_mode="events",
+        segment_join="exact",
+        grain=grain,
+    ).select(
+        "event_date",
+        "platform",
+        "version",
+        "daily_active_device",
+        (F.col("wrong_log_count") / F.col("log_count")).alias("wrong_share"),
+    )
+    before = rows.select(
+        F.date_add("event_date", 7).alias("b_date"),
+        F.col("platform").alias("b_platform"),
+        F.col("version").alias("b_version"),
+        F.col("daily_active_device").alias("prev_week_active_device"),
+        F.col("wrong_share").alias("prev_week_wrong_share"),
+    )
+    cond = (
+        (F.col("event_date") == F.col("b_date"))
+        & F.col("platform").eqNullSafe(F.col("b_platform"))
+        & F.col("version").eqNullSafe(F.col("b_version"))
+    )
+    return rows.join(before, cond, "left").select(
+        "event_date",
+        "platform",
+        "version",
+        "daily_active_device",
+        "prev_week_active_device",
+        (F.col("daily_active_device") - F.col("prev_week_active_device")).alias("active_device_change"),
+        "wrong_share",
+        "prev_week_wrong_share",
+    )
+
+
+WEEK_OVER_WEEK_SQL = f"""
+WITH m AS ({mart_sql("A", count_mode="events", segment_join="exact")}),
+r AS (SELECT event_date, platform, version, daily_active_device, wrong_log_count / log_count AS wrong_share FROM m)
+SELECT r.event_date, r.platform, r.version, r.daily_active_device, p.daily_active_device AS prev_week_active_device,
+       r.daily_active_device - p.daily_active_device AS active_device_change, r.wrong_share,
+       p.wrong_share AS prev_week_wrong_share
+FROM r LEFT JOIN r p ON p.event_date = r.event_date - 7 AND p.platform IS NOT DISTINCT FROM r.platform
+  AND p.version IS NOT DISTINCT FROM r.version
+"""

@@ -14,7 +14,7 @@ import pytest
 
 from logmart import jobs
 from logmart.operators import activity, events, hygiene, quality, sessions
-from logmart.plans import refresh
+from logmart.plans import marts, refresh
 
 from .compare import assert_same_rows
 from .conftest import data_root, duck
@@ -58,6 +58,7 @@ CASES = {
     "dates_touched_since": (jobs.dates_touched_since, hygiene.DATES_TOUCHED_SINCE_SQL),
     "event_log_dedup": (jobs.event_log_dedup, hygiene.EVENT_LOG_DEDUP_SQL),
     "event_log_quarantine": (jobs.event_log_quarantine, hygiene.EVENT_LOG_QUARANTINE_SQL),
+    "mart_week_over_week": (jobs.mart_week_over_week, marts.WEEK_OVER_WEEK_SQL),
 }
 
 DATASETS = ["odd", "sf0.001"]
