@@ -8,6 +8,7 @@ repeated keys, and on sf0.001.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -86,3 +87,22 @@ def test_latest_load_sql_selects_latest_rows(spark):
     rows = duck(path).execute(refresh.LATEST_LOAD_SQL).fetchall()
     dates = [r[3] for r in rows]
     assert len(rows) > 0 and len(dates) >= len(set(dates))
+
+
+def test_date_range_and_landing_window_parameters(spark):
+    path = os.path.join(data_root(), "odd")
+    con = duck(path)
+    got = jobs.enrich_events(spark, path, "2024-01-14", "2024-01-16").collect()
+    want = con.execute(
+        f"SELECT * FROM ({events.ENRICH_EVENTS_SQL}) WHERE event_date BETWEEN DATE '2024-01-14' AND DATE '2024-01-16'"
+    ).fetchall()
+    assert_same_rows(got, want)
+    since = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    until = dt.datetime(2024, 1, 20, 12, tzinfo=dt.timezone.utc)
+    got = jobs.dates_touched_since(spark, path, since, until).collect()
+    want = con.execute(
+        "SELECT event_date, CAST(count(*) AS BIGINT), min(ingested_at), max(ingested_at) "
+        f"FROM ({events.DATED_LOG_SQL}) WHERE ingested_at > TIMESTAMPTZ '2024-01-01 00:00:00+00' "
+        "AND ingested_at <= TIMESTAMPTZ '2024-01-20 12:00:00+00' GROUP BY 1"
+    ).fetchall()
+    assert_same_rows(got, want)
