@@ -56,54 +56,67 @@ def daily_active_users(spark: SparkSession, data_dir: str, start=None, end=None)
 
 
 def daily_active_segments(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Distinct users per local date, platform and version, beside the date's total."""
     return activity.daily_active_segments(_enriched(spark, data_dir, start, end))
 
 
 def platform_folded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments with platform spellings folded and versions trimmed."""
     return activity.platform_folded_segments(_enriched(spark, data_dir))
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per Sunday-start week of the local calendar."""
     return activity.weekly_active_users(_dated(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per local month, per platform and over all platforms."""
     return activity.monthly_active_users(_dated(spark, data_dir))
 
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on each date and in the seven days ending on it."""
     return activity.rolling_7day_active_users(_dated(spark, data_dir))
 
 
 def stickiness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the date over users of the thirty days ending on it."""
     return activity.stickiness_ratio(_dated(spark, data_dir))
 
 
 def new_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users per date split into first-time and returning."""
     return activity.new_returning_users(_dated(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-N retention of the users first seen on each local date."""
     return activity.retention_cohorts(_dated(spark, data_dir))
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each date's platform users seen on each app version."""
     return activity.version_adoption(_enriched(spark, data_dir))
 
 
 def multi_platform_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users seen on two or more platforms on the same date."""
     return activity.multi_platform_users(_dated(spark, data_dir))
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting of each user on each platform and version."""
     return activity.user_version_history(_log(spark, data_dir))
 
 
 def heaviest_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with most rows on each date, and their share."""
     return activity.heaviest_users_daily(_dated(spark, data_dir))
 
 
 def event_name_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct users per date, platform and event name."""
     return activity.event_name_daily_counts(_dated(spark, data_dir))
 
 
@@ -111,22 +124,27 @@ def event_name_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimate of distinct users per local date."""
     return approx.approx_daily_active_users(_dated(spark, data_dir))
 
 
 def approx_segment_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimates per segment and per date."""
     return approx.approx_segment_active_users(_enriched(spark, data_dir))
 
 
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimate per week, merged from daily sketches."""
     return approx.approx_weekly_active_users(_dated(spark, data_dir))
 
 
 def approx_params_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of the parameter count per event id."""
     return approx.approx_params_count_quantiles(_enriched(spark, data_dir))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and p90 of session length per start date."""
     return approx.approx_session_duration_quantiles(sessions.session_summary(_log(spark, data_dir)))
 
 
@@ -134,34 +152,42 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 
 def user_session_counts(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Distinct client session ids per user and local date."""
     return sessions.user_session_counts(_enriched(spark, data_dir, start, end))
 
 
 def session_rollup(spark: SparkSession, data_dir: str, start=None, end=None, week_keys=("year", "week")) -> DataFrame:
+    """Daily session totals and their sums over the week key, for the dates read."""
     return sessions.session_rollup(sessions.user_session_counts(_enriched(spark, data_dir, start, end)), week_keys)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per client session: user, first and last event, length, events."""
     return sessions.session_summary(_log(spark, data_dir))
 
 
 def daily_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions begun, crossing midnight, mean events and length per start date."""
     return sessions.daily_session_stats(sessions.session_summary(_log(spark, data_dir)))
 
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client session ids used by two or more users."""
     return sessions.shared_session_ids(sessions.session_summary(_log(spark, data_dir)))
 
 
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt from event times with a 30-minute gap."""
     return sessions.gap_sessions(_log(spark, data_dir))
 
 
 def weekly_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, session counts as the marts sum them and as distinct sessions."""
     return sessions.weekly_session_totals(_enriched(spark, data_dir))
 
 
 def session_param_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How events carry their session id, per date and status."""
     return sessions.session_param_audit(_dated(spark, data_dir))
 
 
@@ -169,18 +195,22 @@ def session_param_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_param_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue row with its expected parameter count."""
     return quality.expected_param_counts(_catalog(spark, data_dir))
 
 
 def log_quality(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Logged and wrong event-catalogue pairs per date, platform and version."""
     return quality.log_quality(_enriched(spark, data_dir, start, end), _catalog(spark, data_dir))
 
 
 def log_quality_by_event(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Logged and wrong events per date, platform and version, each event once."""
     return quality.log_quality_by_event(_enriched(spark, data_dir, start, end), _catalog(spark, data_dir))
 
 
 def wrong_event_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Every event that breaks the catalogue, with the reason."""
     return quality.wrong_event_report(_enriched(spark, data_dir, start, end), _catalog(spark, data_dir))
 
 
@@ -191,18 +221,22 @@ def catalogue_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids logged, catalogued, or both, with their volumes."""
     return quality.catalog_coverage(_enriched(spark, data_dir), _catalog(spark, data_dir))
 
 
 def param_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered key lists sent per event id beside the catalogue's lists."""
     return quality.param_schema_drift(_enriched(spark, data_dir), _catalog(spark, data_dir))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows that would make the wrong-log measure misleading."""
     return quality.catalog_validation(_catalog(spark, data_dir))
 
 
 def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences, value fields and longest text of every parameter key."""
     return quality.param_key_profile(_log(spark, data_dir))
 
 
@@ -228,10 +262,12 @@ def event_log_quarantine(
 
 
 def duplicate_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact copies and re-sent copies per local date."""
     return hygiene.duplicate_event_counts(_dated(spark, data_dir))
 
 
 def late_arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late landings and landing lag per local event date."""
     return hygiene.late_arrival_dates(_dated(spark, data_dir))
 
 
@@ -242,6 +278,7 @@ DEFAULT_TOUCHED_SINCE = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 def dates_touched_since(
     spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_TOUCHED_SINCE, until: dt.datetime | None = None
 ) -> DataFrame:
+    """Local event dates that received rows landing in (since, until]."""
     return hygiene.dates_touched_since(_log(spark, data_dir), since, until)
 
 
@@ -256,6 +293,7 @@ def mart_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored indicator mart against a fresh build: match, stale, missing or orphan per date."""
     stored = tables.read_mart(spark, tables.table_path(data_dir, "indicator_mart"), "A")
     return refresh.reconcile(stored, _log(spark, data_dir), _catalog(spark, data_dir))
 
@@ -264,10 +302,12 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users per platform forecast for the coming four weeks."""
     return forecast.dau_forecast(_dated(spark, data_dir))
 
 
 def wrong_log_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments and dates whose wrong-event share leaves its usual level."""
     return forecast.wrong_log_anomaly(_enriched(spark, data_dir), _catalog(spark, data_dir))
 
 
