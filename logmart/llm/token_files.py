@@ -31,6 +31,8 @@ MAGIC = b"PFORIDS1"
 BLOCK = 1024
 # Share of a block's values that fit the packed width; the others are exceptions.
 PACKED_SHARE = 0.95
+# Ids that a sequential reader decodes at once.
+RUN = 512 * BLOCK
 HEAD = struct.Struct("<IBH")
 COUNTS = struct.Struct("<QQQQ")
 NO_ID = np.iinfo(np.int64).min
@@ -93,16 +95,20 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     return blocks
 
 
-def decode_block(data: bytes, start: int) -> np.ndarray:
-    """The ids of the block that begins at byte ``start``."""
-    smallest, width, exceptions = HEAD.unpack_from(data, start)
-    start += HEAD.size
-    words = np.frombuffer(data, "<u8", width * BLOCK // 64, start).reshape(-1, width) if width else np.zeros((BLOCK // 64, 0), np.uint64)
-    values = unpack_words(words, width).reshape(-1).astype(np.uint32)
-    start += width * BLOCK // 8
-    at = np.frombuffer(data, "<u2", exceptions, start)
-    values[at] = np.frombuffer(data, "<u4", exceptions, start + 2 * exceptions)
-    return values + np.uint32(smallest)
+def decode_blocks(data: bytes, starts: list[int]) -> np.ndarray:
+    """The ids of the blocks that begin at the bytes ``starts``; blocks of one width are unpacked at once."""
+    heads = [HEAD.unpack_from(data, start) for start in starts]
+    table = np.zeros((len(starts), BLOCK), np.uint32)
+    widths = np.array([width for _, width, _ in heads])
+    for width in np.unique(widths).tolist():
+        chosen = np.flatnonzero(widths == width)
+        packed = b"".join([data[starts[i] + HEAD.size : starts[i] + HEAD.size + width * BLOCK // 8] for i in chosen] if width else [])
+        words = np.frombuffer(packed, "<u8").reshape(-1, width) if width else np.zeros((len(chosen) * BLOCK // 64, 0), np.uint64)
+        table[chosen] = unpack_words(words, width).reshape(-1, BLOCK)
+    for row, (start, (_, width, exceptions)) in enumerate(zip(starts, heads, strict=True)):
+        at = start + HEAD.size + width * BLOCK // 8
+        table[row, np.frombuffer(data, "<u2", exceptions, at)] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
+    return (table + np.array([head[0] for head in heads], np.uint32)[:, None]).reshape(-1)
 
 
 class Writer:
@@ -162,20 +168,19 @@ class Reader:
         """``length`` ids from number ``first`` on, from the blocks that hold them."""
         if not length:
             return np.zeros(0, np.uint32)
-        blocks = range(first // BLOCK, (first + length - 1) // BLOCK + 1)
-        ids = np.concatenate([decode_block(self.data, int(self.starts[b])) for b in blocks])
-        return ids[first % BLOCK :][:length]
+        blocks = self.starts[first // BLOCK : (first + length - 1) // BLOCK + 1]
+        return decode_blocks(self.data, blocks.tolist())[first % BLOCK :][:length]
 
     def __iter__(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """(id, number of its first token in the file, ids) of each document; each block is decoded once."""
-        block, held = -1, np.zeros(0, np.uint32)
+        """(id, number of its first token in the file, ids) of each document; a run of blocks is decoded at once."""
+        run, held = -1, np.zeros(0, np.uint32)
         for doc_id, first, length in zip(self.doc_ids.tolist(), self.firsts.tolist(), self.lengths.tolist(), strict=True):
             parts, at, left = [], first, length
             while left:
-                if at // BLOCK != block:
-                    block = at // BLOCK
-                    held = decode_block(self.data, int(self.starts[block]))
-                part = held[at % BLOCK :][:left]
+                if at // RUN != run:
+                    run = at // RUN
+                    held = decode_blocks(self.data, self.starts[run * RUN // BLOCK :][: RUN // BLOCK].tolist())
+                part = held[at % RUN :][:left]
                 parts.append(part)
                 at, left = at + len(part), left - len(part)
             yield (None if doc_id == NO_ID else doc_id), first, np.concatenate(parts) if parts else held[:0]

@@ -19,7 +19,7 @@ CLOSING_MARKS = ".,;:!?"
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LATIN_LETTERS = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Words that one worker remembers at a time, and the longest word it remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_200_000
 REMEMBERED_LENGTH = 64
 
 END_OF_DOCUMENT = 0
@@ -71,6 +71,7 @@ class Encoder:
         self.added = re.compile("|".join(added) or "(?!)")
         # How the tokenizer spells the bytes of a space and of the letters beyond ASCII.
         self.spelling = str.maketrans({c: self.cut(c)[0][0] for c in " " + LATIN_LETTERS})
+        self.spelled_space = self.cut(" ")[0][0]
         self.first, self.spaced = _Words(self, ""), _Words(self, " ")
 
     def whole(self, text: str) -> bytes:
@@ -78,6 +79,8 @@ class Encoder:
 
     def pieces(self, prefix: str, word: str) -> bytes:
         """As :meth:`whole` for a word without added tokens, but building ids alone."""
+        if word.isascii() and word.isalpha():
+            return array("I", [t.id for t in self.merge(self.spelled_space + word if prefix else word)]).tobytes()
         if LATIN_WORD.fullmatch(word):
             return array("I", [t.id for t in self.merge((prefix + word).translate(self.spelling))]).tobytes()
         return array("I", [t.id for piece, _ in self.cut(prefix + word) for t in self.merge(piece)]).tobytes()
