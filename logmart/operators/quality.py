@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..sources.tables import broadcast_if_small
 from .events import ENRICHED_SQL
 
 SEGMENT = ["event_date", "platform", "version"]
@@ -73,7 +72,7 @@ def log_quality(
     """
     n = F.sum(weight) if weight else F.count("*")
     groups = enriched.groupBy(*SEGMENT, "event_id", "params_count").agg(n.alias("n"))
-    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
+    lookup = expected_by_id(catalog)
     joined = groups.join(lookup, "event_id", "left")
     m = catalog.select(F.count("*")).scalar()
     mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
@@ -139,7 +138,7 @@ WRONG_EVENT_COLUMNS = [
 
 def wrong_event_report(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every event that breaks the catalogue, with the reason and the counts it should have had."""
-    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
+    lookup = expected_by_id(catalog)
     joined = enriched.join(lookup, "event_id", "left")
     mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
     reason = F.when(F.col("event_id").isNull(), F.lit("missing_event_id")).when(mismatch > 0, F.lit("count_mismatch"))
@@ -211,7 +210,7 @@ def param_schema_drift(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.where(F.col("params").isNotNull()).groupBy("event_id").agg(
         F.array_sort(F.collect_set("params")).alias("catalog_params")
     )
-    joined = lists.join(broadcast_if_small(listed, bounded_by=catalog), "event_id", "left")
+    joined = lists.join(listed, "event_id", "left")
     return joined.select(
         "event_id",
         "key_list",
@@ -321,7 +320,7 @@ FROM e GROUP BY p.key
 
 def _wrong_events_by_id(groups: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     """Per event id, events of ``groups`` (counts per id and params_count) wrong under ``catalog``."""
-    lookup = broadcast_if_small(expected_by_id(catalog), bounded_by=catalog)
+    lookup = expected_by_id(catalog)
     mismatch = _mismatch_rows(F.col("expected_list"), F.col("params_count"))
     wrong = F.when(F.col("event_id").isNull() | (mismatch > 0), F.col("n")).otherwise(0)
     has_rows = catalog.select(F.count("*")).scalar() > 0

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -32,33 +32,27 @@ from ..sources import schemas
 WEB = "Web"
 
 
-def _quality_join(segments: DataFrame, qual: DataFrame, segment_join: str) -> DataFrame:
-    q = qual.select(
-        F.col("event_date").alias("q_date"),
-        F.col("platform").alias("q_platform"),
-        F.col("version").alias("q_version"),
-        "log_count",
-        "wrong_log_count",
-        "wrong_log_ratio",
-        "wrong_log_percent",
-    )
+def _segment(segment_join: str) -> Column:
+    """What a mart segment and a quality row must have in common, besides the date.
+
+    ``exact``: platform and version, nulls included. ``web_fanout``: platform
+    and version, neither null; but all Web rows are one segment. Null matches
+    nothing. An array compares its null elements as equal.
+    """
+    both = F.array("platform", "version")
+    if segment_join == "exact":
+        return both
     if segment_join == "web_fanout":
-        cond = (
-            (F.col("event_date") == F.col("q_date"))
-            & (F.col("platform") == F.col("q_platform"))
-            & F.when(F.col("platform") != F.lit(WEB), F.col("version") == F.col("q_version")).otherwise(
-                F.col("platform") == F.col("q_platform")
-            )
-        )
-    elif segment_join == "exact":
-        cond = (
-            (F.col("event_date") == F.col("q_date"))
-            & F.col("platform").eqNullSafe(F.col("q_platform"))
-            & F.col("version").eqNullSafe(F.col("q_version"))
-        )
-    else:
-        raise ValueError(f"unknown segment_join {segment_join!r}")
-    return segments.join(q, cond, "left")
+        known = F.col("platform").isNotNull() & F.col("version").isNotNull()
+        return F.when(F.col("platform") == WEB, F.array(F.lit(WEB))).when(known, both)
+    raise ValueError(f"unknown segment_join {segment_join!r}")
+
+
+def _with_quality(segments: DataFrame, qual: DataFrame, segment_join: str) -> DataFrame:
+    """Each segment with the quality columns of the rows it has its date and segment key in common with."""
+    key = _segment(segment_join).alias("segment")
+    measures = ["log_count", "wrong_log_count", "wrong_log_ratio", "wrong_log_percent"]
+    return segments.select("*", key).join(qual.select("event_date", key, *measures), ["event_date", "segment"], "left")
 
 
 GRAIN_KEYS = ["tag", "event_date", "platform", "version", "user_pseudo_id", "event_id", "params_count", "sid"]
@@ -157,7 +151,7 @@ def indicator_rows(
         "daily_session_count",
         "weekly_session_count",
     )
-    joined = _quality_join(segments, qual, segment_join).join(
+    joined = _with_quality(segments, qual, segment_join).join(
         rollup, F.col("event_date") == F.col("s_date"), "left"
     )
     if week_scope == "week":
@@ -193,65 +187,54 @@ def mart_sql(
     Written the naive way (a real cross join with the catalogue, distinct
     counts per group), with ``loaded_at`` left NULL.
     """
-    where = "TRUE" if first is None else f"event_date BETWEEN DATE '{first}' AND DATE '{last or first}'"
-    keys = ["year", "week"] if layout == "A" else ["week"]
-    if week_scope == "day":
-        weekly = "w.weekly_session_count"
-        week_join = ""
-    else:
-        weekly = "wk.total"
-        cal = {"year": "CAST(year(d.event_date) AS BIGINT)", "week": events.SUNDAY_WEEK_SQL.format("d.event_date")}
-        week_join = (
-            f"LEFT JOIN (SELECT {', '.join(keys)}, CAST(sum(n) AS BIGINT) AS total FROM us GROUP BY ALL) wk ON "
-            + " AND ".join(f"wk.{k} = {cal[k]}" for k in keys)
-        )
-    if count_mode == "pairs":
-        quality_cte = f"""
-        SELECT event_date, platform, version, count(*) AS log_count,
-               count(*) FILTER (WHERE (l.event_id = e.event_id AND l.params_count <> e.params_count)
-                                 OR l.event_id IS NULL) AS wrong_log_count
-        FROM l, e GROUP BY 1, 2, 3"""
-    else:
-        quality_cte = """
-        SELECT event_date, platform, version, count(*) AS log_count,
-               count(*) FILTER (WHERE l.event_id IS NULL OR EXISTS (
-                   SELECT 1 FROM e WHERE e.event_id = l.event_id AND e.params_count <> l.params_count))
-                 AS wrong_log_count
-        FROM l WHERE (SELECT count(*) FROM e) > 0 GROUP BY 1, 2, 3"""
+    days = "" if first is None else f"WHERE event_date BETWEEN DATE '{first}' AND DATE '{last or first}'"
+    segment = "[platform, version]"
     if segment_join == "web_fanout":
-        on = (
-            "d.event_date = q.event_date AND d.platform = q.platform AND "
-            "CASE WHEN d.platform <> 'Web' THEN d.version = q.version ELSE d.platform = q.platform END"
-        )
+        segment = f"CASE WHEN platform = '{WEB}' THEN ['{WEB}'] WHEN platform || version IS NOT NULL THEN {segment} END"
+    differs = "catalogue.event_id = events.event_id AND catalogue.params_count <> events.params_count"
+    if count_mode == "pairs":
+        judged = f"SELECT events.*, events.event_id IS NULL OR coalesce({differs}, FALSE) AS wrong FROM events CROSS JOIN catalogue"
     else:
-        on = (
-            "d.event_date = q.event_date AND d.platform IS NOT DISTINCT FROM q.platform "
-            "AND d.version IS NOT DISTINCT FROM q.version"
+        judged = (
+            f"SELECT *, event_id IS NULL OR EXISTS (FROM catalogue WHERE {differs}) AS wrong "
+            "FROM events WHERE EXISTS (FROM catalogue)"
         )
-    head = "w.year, w.week, d.month," if layout == "A" else "w.month, w.week,"
+    ratio = quality.RATIO_SQL.format(n="wrong_log_count", d="log_count")
+    # Calendar columns that come from the dates with sessions; the others come from the date itself.
+    of_sessions = ["year", "week"] if layout == "A" else ["month", "week"]
+    of_date = [c for c in ("year", "month", "week") if c not in of_sessions]
+    week = ["year", "week"] if layout == "A" else ["week"]
+    weekly = "daily_session_count" if week_scope == "day" else "week_total"
+    weeks = "" if week_scope == "day" else f"LEFT JOIN week_sessions USING ({', '.join(f'of_{c}' for c in week)})"
+    calendar = ", ".join(f"any_value({c}) AS of_{c}" for c in ("year", "month", "week"))
+    columns = {
+        **{c: f"CASE WHEN daily_session_count IS NOT NULL THEN of_{c} END" for c in of_sessions},
+        **{c: f"of_{c}" for c in of_date},
+        "weekly_session_count": weekly,
+        "loaded_at": "CAST(NULL AS TIMESTAMP)",
+    }
+    chosen = ", ".join(f"{columns.get(c, c)} AS {c}" for c in schemas.MART_SCHEMAS[layout].fieldNames())
     return f"""
-WITH l AS (SELECT * FROM ({events.ENRICHED_SQL}) WHERE {where}),
-e AS ({quality.EXPECTED_SQL}),
-p AS (SELECT event_date, year, month, week, user_pseudo_id, unnest(event_params) AS p FROM l),
-us AS (SELECT event_date, year, month, week, user_pseudo_id, count(DISTINCT p.value.int_value) AS n
-       FROM p WHERE p.key = 'ga_session_id' GROUP BY ALL),
-w AS (SELECT event_date, CAST(any_value(year) AS BIGINT) AS year, CAST(any_value(month) AS BIGINT) AS month,
-             CAST(any_value(week) AS BIGINT) AS week, CAST(sum(n) AS BIGINT) AS daily_session_count,
-             CAST(sum(n) AS BIGINT) AS weekly_session_count FROM us GROUP BY 1),
-dd AS (SELECT event_date, count(DISTINCT user_pseudo_id) AS dau FROM l GROUP BY 1),
-d AS (SELECT CAST(month(l.event_date) AS BIGINT) AS month, l.event_date, l.platform, l.version,
-             CAST(any_value(dd.dau) AS BIGINT) AS daily_active_user,
-             CAST(count(DISTINCT l.user_pseudo_id) AS BIGINT) AS daily_active_device
-      FROM l JOIN dd USING (event_date) GROUP BY l.event_date, l.platform, l.version),
-q0 AS ({quality_cte}),
-q AS (SELECT event_date, platform, version, CAST(log_count AS BIGINT) AS log_count,
-             CAST(wrong_log_count AS BIGINT) AS wrong_log_count,
-             {quality.RATIO_SQL.format(n='wrong_log_count', d='log_count')} AS wrong_log_ratio,
-             {quality.RATIO_SQL.format(n='wrong_log_count', d='log_count')} * 100 AS wrong_log_percent FROM q0)
-SELECT {head} d.event_date, d.platform, d.version, d.daily_active_user, d.daily_active_device,
-       q.log_count, q.wrong_log_count, q.wrong_log_ratio, q.wrong_log_percent,
-       w.daily_session_count, {weekly} AS weekly_session_count, CAST(NULL AS TIMESTAMP) AS loaded_at
-FROM d LEFT JOIN q ON {on} LEFT JOIN w ON d.event_date = w.event_date {week_join}
+WITH events AS (SELECT * FROM ({events.ENRICHED_SQL}) {days}),
+catalogue AS ({quality.EXPECTED_SQL}),
+dates AS (SELECT event_date, {calendar}, count(DISTINCT user_pseudo_id) AS daily_active_user FROM events GROUP BY event_date),
+segments AS (SELECT event_date, platform, version, {segment} AS segment,
+                    count(DISTINCT user_pseudo_id) AS daily_active_device
+             FROM events GROUP BY event_date, platform, version),
+judged AS ({judged}),
+counted AS (SELECT event_date, {segment} AS segment, version AS q_version, count(*) AS log_count,
+                   count_if(wrong)::BIGINT AS wrong_log_count
+            FROM judged GROUP BY event_date, platform, version),
+user_sessions AS (SELECT event_date, user_pseudo_id, count(DISTINCT param.value.int_value) AS sessions
+                  FROM (SELECT event_date, user_pseudo_id, unnest(event_params) AS param FROM events)
+                  WHERE param.key = '{C.SESSION_KEY}' GROUP BY event_date, user_pseudo_id),
+date_sessions AS (SELECT event_date, sum(sessions)::BIGINT AS daily_session_count FROM user_sessions GROUP BY event_date),
+week_sessions AS (SELECT {', '.join(f'of_{c}' for c in week)}, sum(daily_session_count)::BIGINT AS week_total
+                  FROM date_sessions JOIN dates USING (event_date) GROUP BY ALL)
+SELECT {chosen}
+FROM (SELECT *, {ratio} AS wrong_log_ratio, {ratio} * 100 AS wrong_log_percent
+      FROM segments LEFT JOIN counted USING (event_date, segment))
+JOIN dates USING (event_date) LEFT JOIN date_sessions USING (event_date) {weeks}
 """
 
 

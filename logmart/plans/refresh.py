@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -134,28 +134,19 @@ def refresh_dates(
 
 
 def seed_mart(rows: DataFrame, target: str, layout: str = "A") -> None:
-    """Write existing mart rows as a month-partitioned mart folder."""
+    """Write existing mart rows as a mart folder partitioned by date."""
     tables.write_mart(rows, target, layout)
 
 
 def keep_latest_load(spark: SparkSession, target: str, layout: str = "A") -> DataFrame:
     """Keep only each date's latest load in a mart that was loaded twice for some dates.
 
-    Only the month folders holding a date with more than one load time are
-    rewritten, with every other date of those months carried over as it is.
+    Only dates with more than one load time are rewritten.
     """
     mart = tables.read_mart(spark, target, layout)
-    loads = mart.groupBy("event_date").agg(
-        F.max("loaded_at").alias("latest"), F.count_distinct("loaded_at").alias("loads")
-    )
-    months = loads.where(F.col("loads") > 1).select(F.trunc("event_date", "month").alias("m")).distinct()
-    affected = mart.join(months, F.trunc(mart["event_date"], "month") == months["m"], "left_semi")
-    kept = (
-        affected.join(loads, "event_date")
-        .where(F.col("loaded_at") == F.col("latest"))
-        .select(*schemas.MART_SCHEMAS[layout].fieldNames())
-    )
-    tables.rewrite_months(kept, target, layout)
+    loads = mart.groupBy("event_date").agg(F.max("loaded_at").alias("latest"), F.min("loaded_at").alias("earliest"))
+    twice = loads.where("earliest < latest").select("event_date", F.col("latest").alias("loaded_at"))
+    tables.rewrite_dates(mart.join(twice, ["event_date", "loaded_at"], "left_semi"), target, layout)
     return tables.read_mart(spark, target, layout)
 
 
@@ -178,43 +169,45 @@ def snapshot_table(source: DataFrame, target: str, limit: int = 1000) -> DataFra
 SNAPSHOT_SQL = "SELECT * FROM event_catalog LIMIT 1000"
 
 
+# Relative difference up to which two doubles count as equal.
+RELATIVE = 1e-9
+
+
 def reconcile(
     stored: DataFrame, log: DataFrame, catalog: DataFrame, layout: str = "A"
 ) -> DataFrame:
     """Compare a stored mart with a fresh build of every date, ignoring load times.
 
-    Rows of both sides are tagged +1 (stored) and -1 (expected) and grouped
-    on all compared columns, doubles rounded to nine places: a date matches
-    when every group sums to zero. No join is needed, and NULLs group
-    together as equals.
+    Rows are grouped on all columns but the ratio and percent. Within a group
+    the two sides' pairs are compared in order, within ``RELATIVE`` of each
+    other; NULL equals NULL. No join is needed.
     """
     stamp = C.seoul_wall_clock()
     enriched = events.enrich(log)
     grain = tables.checkpointed(marts.mart_grain(enriched))
     expected = marts.indicator_rows(enriched, catalog, stamp, layout=layout, grain=grain)
-    compared = [c for c in schemas.MART_SCHEMAS[layout].fieldNames() if c != "loaded_at"]
-
-    def keyed(df: DataFrame, side: int) -> DataFrame:
-        cols = [
-            F.round(c, 9).alias(c) if c in ("wrong_log_ratio", "wrong_log_percent") else F.col(c) for c in compared
-        ]
-        return df.select(*cols, F.lit(side).alias("side"))
-
-    both = keyed(stored, 1).unionByName(keyed(expected, -1))
-    groups = both.groupBy(*compared).agg(
-        F.sum("side").alias("diff"),
-        F.count_if(F.col("side") == 1).alias("stored_rows"),
-        F.count_if(F.col("side") == -1).alias("expected_rows"),
+    doubles = ["wrong_log_ratio", "wrong_log_percent"]
+    exact = [c for c in schemas.MART_SCHEMAS[layout].fieldNames() if c not in ("loaded_at", *doubles)]
+    both = stored.select(*exact, F.struct(*doubles).alias("pair"), F.lit(True).alias("is_stored")).unionByName(
+        expected.select(*exact, F.struct(*doubles).alias("pair"), F.lit(False).alias("is_stored"))
     )
+    pairs = {side: F.sort_array(F.collect_list(F.when(cond, F.col("pair")))) for side, cond in (("old", F.col("is_stored")), ("new", ~F.col("is_stored")))}
+    groups = both.groupBy(*exact).agg(*[c.alias(side) for side, c in pairs.items()])
+
+    def close(a: Column, b: Column) -> Column:
+        near = F.abs(a - b) <= RELATIVE * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+    alike = F.forall(F.zip_with("old", "new", lambda a, b: F.struct(*[close(a[c], b[c]).alias(c) for c in doubles])), lambda x: x[doubles[0]] & x[doubles[1]])
     per_date = groups.groupBy("event_date").agg(
-        F.sum("stored_rows").cast("bigint").alias("mart_rows"),
-        F.sum("expected_rows").cast("bigint").alias("expected_rows"),
-        F.max(F.abs("diff")).alias("worst"),
+        F.sum(F.size("old")).alias("mart_rows"),
+        F.sum(F.size("new")).alias("expected_rows"),
+        F.every((F.size("old") == F.size("new")) & alike).alias("same"),
     )
     status = (
         F.when(F.col("mart_rows") == 0, "missing")
         .when(F.col("expected_rows") == 0, "orphan")
-        .when(F.col("worst") == 0, "match")
+        .when(F.col("same"), "match")
         .otherwise("stale")
     )
     return per_date.select("event_date", "mart_rows", "expected_rows", status.alias("status"))

@@ -1,8 +1,8 @@
-"""Reading the inputs and writing marts.
+"""Reading the inputs and writing logs and marts.
 
-Marts are Parquet folders partitioned by month. A mart holds a few rows per
-date, so daily folders would make hundreds of tiny files per year; a month
-folder stays small enough to rewrite whole when one of its dates changes.
+Written logs and marts are Parquet folders partitioned by local date, so a
+date filter opens that date's files alone, and jobs that replace different
+dates never touch each other's files.
 """
 
 from __future__ import annotations
@@ -17,195 +17,152 @@ from pyspark.sql import types as T
 
 from ..functions import columns as C
 from . import schemas
+from .workspace import Workspace, file_system
 
-# Upper bound on rows of a lookup side that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Folder column of written logs: the local date of the event.
+LOG_DATE = "local_date"
+MART_DATE = "event_date"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+def _check_columns(found: T.StructType, declared: T.StructType, path: str) -> None:
+    """Raise unless every declared column is there with its type, nested fields included."""
+    types = {f.name: f.dataType.simpleString() for f in found}
+    wrong = [f"{f.name} is {types.get(f.name, 'missing')}" for f in declared if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{path} does not have the declared columns: {', '.join(wrong)}")
+
+
+def read_event_log(
+    spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
     """Read the event log with its declared schema.
 
-    A file whose columns cannot be read as the declared types fails the read
-    instead of being silently reinterpreted. Works on a single file and on a
-    folder written by :func:`write_log` alike.
+    A file that lacks a declared column, or has it with another type, fails
+    the read. In a folder written by :func:`write_log`, ``start`` and ``end``
+    select local dates by their folders; elsewhere they filter on event time.
     """
-    return spark.read.schema(schemas.EVENT_LOG).parquet(path).select(*schemas.EVENT_LOG_COLUMNS)
+    found = spark.read.parquet(path).schema
+    _check_columns(found, schemas.EVENT_LOG, path)
+    if LOG_DATE not in found.fieldNames():
+        log = spark.read.schema(schemas.EVENT_LOG).parquet(path)
+    else:
+        log = spark.read.schema(T.StructType([*schemas.EVENT_LOG.fields, T.StructField(LOG_DATE, T.DateType())])).parquet(path)
+        for bound, keeps in ((start, F.col(LOG_DATE).__ge__), (end, F.col(LOG_DATE).__le__)):
+            log = log if bound is None else log.where(keeps(F.lit(C.to_date(bound))))
+    within = C.local_days_predicate("event_timestamp", start, end)
+    return (log if within is None else log.where(within)).select(*schemas.EVENT_LOG_COLUMNS)
 
 
 def write_log(rows: DataFrame, path: str) -> None:
-    """Write log rows as month folders of their local event date, sorted by event time.
+    """Write log rows as one folder per local event date, sorted by event time.
 
-    Sorting within files keeps each row group to a narrow time range, so the
-    local-day filters of later reads skip most of the data on statistics.
+    Rows are brought together by date first, in partitions that Spark merges
+    or splits by size, so a date has few files whatever the number of tasks.
     """
-    (
-        rows.select(*schemas.EVENT_LOG_COLUMNS)
-        .withColumn(MONTH, F.trunc(C.local_date("event_timestamp"), "month"))
-        .sortWithinPartitions(MONTH, "event_timestamp")
-        .write.mode("overwrite")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    dated = rows.select(*schemas.EVENT_LOG_COLUMNS).withColumn(LOG_DATE, C.local_date("event_timestamp"))
+    by_date = dated.hint("rebalance", F.col(LOG_DATE)).sortWithinPartitions(LOG_DATE, "event_timestamp")
+    by_date.write.mode("overwrite").partitionBy(LOG_DATE).parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_CATALOG).parquet(path)
 
 
-# Partition column of mart folders: the first day of the row's month.
-MONTH = "event_month"
-
-
-def _month_of(c: str | Column) -> Column:
-    return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
-
-
 def read_mart(spark: SparkSession, path: str, layout: str = "A") -> DataFrame:
-    """Read a mart folder (or a single file) and restore the load column order."""
+    """Read a mart folder (or a single file) in load column order."""
     schema = schemas.MART_SCHEMAS[layout]
-    return _read_mart_with_month(spark, path, layout).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _read_mart_with_month(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    schema = schemas.MART_SCHEMAS[layout]
-    full = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
-    return spark.read.schema(full).parquet(path)
+def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate and output tables of this session.
-
-    It is the folder the cluster names in ``spark.checkpoint.dir``; failing
-    that, the SQL warehouse folder. Each call returns a fresh sub-folder.
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/logmart-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse when unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """A fresh folder in the shared storage of this session, removed when the application ends."""
+    return Workspace(spark).path
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Broadcast a lookup side only when its row count is within ``limit``.
-
-    ``bounded_by`` may name a cheaper relation with at least as many rows
-    (such as the table a per-key summary is built from); it is counted
-    instead. Larger sides are left to a shuffle join, so memory use stays
-    bounded whatever the lookup grows to.
-    """
-    n = (bounded_by if bounded_by is not None else df).count()
-    return F.broadcast(df) if n <= limit else df
+    """Write ``df`` to the session's shared storage and cut its lineage; removed when the application ends."""
+    return Workspace(df.sparkSession).keep(df)
 
 
-def _month_path(target: str, month: dt.date) -> str:
-    return f"{target.rstrip('/')}/{MONTH}={month.isoformat()}"
-
-
-def _existing_mart(spark: SparkSession, target: str, layout: str) -> DataFrame | None:
-    try:
-        return _read_mart_with_month(spark, target, layout)
-    except AnalysisException:
-        # The mart has not been written yet.
-        return None
+def _write_dates(rows: DataFrame, target: str, mode: str) -> None:
+    (
+        rows.hint("rebalance", F.col(MART_DATE))
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MART_DATE)
+        .parquet(target)
+    )
 
 
 def replace_dates(rows: DataFrame, target: str, dates: Column, layout: str = "A") -> None:
     """Replace the mart dates selected by the predicate ``dates`` with ``rows``.
 
-    ``rows`` must hold only rows of selected dates. Marts are partitioned by
-    month, so the months touched (by new rows or by selected dates already
-    stored) are rebuilt as the stored rows of unselected dates plus the new
-    rows, and swapped in with one dynamic partition overwrite: a failed job
-    keeps the old rows, a rerun leaves one copy, and selected dates without
-    new rows end with no rows. Columns are bound by name.
+    ``rows`` must hold only rows of selected dates. Their folders are swapped
+    in by one dynamic partition overwrite: a failed job keeps the old rows, a
+    rerun leaves one copy, and other dates are neither read nor written.
+    Selected dates without new rows end with no rows. Columns are bound by name.
     """
     spark = rows.sparkSession
-    columns = schemas.MART_SCHEMAS[layout].fieldNames()
-    fresh = checkpointed(rows.select(*columns).withColumn(MONTH, _month_of("event_date")))
-    old = _existing_mart(spark, target, layout)
-    # Per month: new rows, stored rows of selected dates, stored rows kept.
-    summary = fresh.groupBy(MONTH).agg(F.count("*").alias("new"), F.lit(0).alias("selected"), F.lit(0).alias("kept"))
+    fresh = checkpointed(rows.select(*schemas.MART_SCHEMAS[layout].fieldNames()))
+    old = read_if_written(spark, schemas.MART_SCHEMAS[layout], target)
+    emptied = []
     if old is not None:
-        stored = old.groupBy(MONTH).agg(
-            F.lit(0).alias("new"), F.count_if(dates).alias("selected"), F.count_if(~dates).alias("kept")
-        )
-        summary = summary.unionByName(stored)
-    months = summary.groupBy(MONTH).agg(*[F.sum(c).alias(c) for c in ("new", "selected", "kept")]).collect()
-    touched = [m[MONTH] for m in months if m["new"] > 0 or m["selected"] > 0]
-    if not touched:
-        return
-    merged = fresh
-    if any(m["kept"] > 0 for m in months if m[MONTH] in touched):
-        kept = old.where(F.col(MONTH).isin(touched) & ~dates).select(*columns, MONTH)
-        merged = checkpointed(kept.unionByName(fresh))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(target)
-    )
-    for m in months:
-        if m[MONTH] in touched and m["new"] == 0 and m["kept"] == 0:
-            clear_month(spark, target, m[MONTH], layout)
+        stored = old.where(dates).select(MART_DATE).distinct()
+        emptied = stored.join(fresh.select(MART_DATE).distinct(), MART_DATE, "left_anti").collect()
+    _write_dates(fresh, target, "overwrite")
+    for row in emptied:
+        clear_date(spark, target, row[MART_DATE], layout)
 
 
-def clear_month(spark: SparkSession, target: str, month: dt.date, layout: str = "A") -> None:
-    """Leave no rows in one month folder: overwrite it with an empty frame."""
-    spark.createDataFrame([], schemas.MART_SCHEMAS[layout]).write.mode("overwrite").parquet(_month_path(target, month))
+def clear_date(spark: SparkSession, target: str, day: dt.date, layout: str = "A") -> None:
+    """Leave no rows in one date's folder: overwrite it with an empty frame."""
+    empty = spark.createDataFrame([], schemas.MART_SCHEMAS[layout]).drop(MART_DATE)
+    empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{MART_DATE}={day.isoformat()}")
 
 
-def write_mart(rows: DataFrame, target: str, layout: str = "A", mode: str = "overwrite") -> None:
-    """Write a whole mart folder, partitioned by month, columns bound by name."""
-    columns = schemas.MART_SCHEMAS[layout].fieldNames()
-    rows.select(*columns).withColumn(MONTH, _month_of("event_date")).write.mode(mode).partitionBy(MONTH).parquet(
-        target
-    )
+def write_mart(rows: DataFrame, target: str, layout: str = "A", mode: str = "append") -> None:
+    """Write mart rows into their dates' folders, columns bound by name."""
+    _write_dates(rows.select(*schemas.MART_SCHEMAS[layout].fieldNames()), target, mode)
 
 
-def rewrite_months(rows: DataFrame, target: str, layout: str = "A") -> None:
-    """Replace the month folders that ``rows`` covers with exactly ``rows``.
-
-    ``rows`` is materialised first, since it is usually read from those folders.
-    """
-    columns = schemas.MART_SCHEMAS[layout].fieldNames()
-    fresh = checkpointed(rows.select(*columns).withColumn(MONTH, _month_of("event_date")))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(target)
-    )
+def rewrite_dates(rows: DataFrame, target: str, layout: str = "A") -> None:
+    """Replace the dates that ``rows`` covers with exactly ``rows``, which may be read from them."""
+    write_mart(checkpointed(rows), target, layout, mode="overwrite")
 
 
 def append_rows(rows: DataFrame, target: str, layout: str = "A") -> None:
     """Append mart rows by name."""
-    write_mart(rows, target, layout, mode="append")
+    write_mart(rows, target, layout)
 
 
 def overwrite_table(rows: DataFrame, target: str) -> None:
     """Replace a whole unpartitioned table.
 
-    The rows are materialised first, so a failure to compute them happens
-    before the old content is removed.
+    The new table is written beside the old one and takes its name once it
+    is whole, so a run that fails leaves the old table as it was. The old
+    table stays beside it, its name ending in ``-old`` and a unique suffix.
     """
-    checkpointed(rows).write.mode("overwrite").parquet(target)
+    spark, name = rows.sparkSession, target.rstrip("/")
+    fresh, old = (f"{name}-{kind}-{uuid.uuid4().hex}" for kind in ("new", "old"))
+    rows.write.parquet(fresh)
+    files, place = file_system(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if files.exists(place) and not files.rename(place, path(old)):
+        raise OSError(f"cannot move {name}")
+    if not files.rename(path(fresh), place):
+        files.rename(path(old), place)
+        raise OSError(f"cannot move the new table to {name}")

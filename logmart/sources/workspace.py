@@ -27,7 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it wants it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
@@ -44,7 +45,7 @@ class Workspace:
         self.spark = spark
         self.path = f"{shared_root(spark)}/logmart-{uuid.uuid4().hex}"
         self.tables = 0
-        files, target = _file_system(spark, self.path)
+        files, target = file_system(spark, self.path)
         files.mkdirs(target)
         files.deleteOnExit(target)
 
@@ -61,7 +62,7 @@ class Workspace:
 
     def close(self) -> None:
         """Remove the folder that this object made."""
-        files, target = _file_system(self.spark, self.path)
+        files, target = file_system(self.spark, self.path)
         files.delete(target, True)
 
     def __enter__(self) -> Workspace:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from ..sources import schemas, tables
 USER = "user_pseudo_id"
 # Layout of the deduplicated output: the log columns plus its two partition columns.
 DEDUP_TABLE = T.StructType(
-    schemas.EVENT_LOG.fields + [T.StructField("event_month", T.DateType()), T.StructField("batch_id", T.LongType())]
+    schemas.EVENT_LOG.fields + [T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -196,11 +195,11 @@ def streaming_event_dedup(
                 cond = cond & candidates[c].eqNullSafe(seen[c])
             fresh = candidates.join(seen, cond, "left_anti")
         (
-            fresh.withColumns({"event_month": F.trunc("event_date", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
-            .select(*schemas.EVENT_LOG_COLUMNS, "event_month", "batch_id")
+            fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .select(*schemas.EVENT_LOG_COLUMNS, "event_date", "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_month", "batch_id")
+            .partitionBy("event_date", "batch_id")
             .parquet(output)
         )
 
@@ -208,18 +207,11 @@ def streaming_event_dedup(
 
 
 def _existing_events(spark: SparkSession, output: str, days: list, batch_id: int) -> DataFrame | None:
-    """Events passed by earlier batches on the given local dates (month folders pruned)."""
-    try:
-        existing = spark.read.schema(DEDUP_TABLE).parquet(output)
-    except AnalysisException:
-        # Nothing has been written yet.
+    """Events passed by earlier batches on the given local dates (other dates' folders are not read)."""
+    existing = tables.read_if_written(spark, DEDUP_TABLE, output)
+    if existing is None:
         return None
-    months = sorted({d.replace(day=1) for d in days})
-    return existing.where(
-        F.col("event_month").isin(months)
-        & (F.col("batch_id") < batch_id)
-        & C.local_day_set_predicate("event_timestamp", days)
-    ).select(*schemas.EVENT_IDENTITY)
+    return existing.where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id)).select(*schemas.EVENT_IDENTITY)
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
