@@ -202,7 +202,8 @@ def personal_data(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text
 def personal_data_digest(docs: DataFrame, work: Workspace) -> DataFrame:
     """Counts by kind, the digest of the patterned spans, and all spans as text."""
     found = personal_data(docs, work)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
