@@ -5,19 +5,38 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logmart.sources import schemas, tables
 
 
-def test_incompatible_log_file_fails_the_read(spark, scratch):
-    # A made-up file whose event_name column is an integer instead of text.
-    spark.createDataFrame(
-        [(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 5)], "event_timestamp timestamp, event_name int"
-    ).write.parquet(scratch + "/bad")
-    with pytest.raises((PySparkException, Exception)):
-        tables.read_event_log(spark, scratch + "/bad").collect()
+@pytest.mark.parametrize("change", ["missing", "retyped"])
+def test_incompatible_log_file_fails_the_read(spark, scratch, change):
+    # A made-up file that lacks a column, or has it as text.
+    log = spark.createDataFrame([], schemas.EVENT_LOG)
+    log = log.drop("ingested_at") if change == "missing" else log.withColumn("ingested_at", F.lit(""))
+    log.write.parquet(scratch + "/bad")
+    with pytest.raises(ValueError, match="ingested_at"):
+        tables.read_event_log(spark, scratch + "/bad")
+
+
+def test_one_day_of_a_written_log_opens_that_day_alone(spark, scratch):
+    start = dt.datetime(2024, 1, 1, 3, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(days=i % 5), "e", f"u{i}", "iOS", None, None, start) for i in range(50)]
+    tables.write_log(spark.createDataFrame(rows, schemas.EVENT_LOG), scratch + "/log")
+    day = tables.read_event_log(spark, scratch + "/log", "2024-01-02", "2024-01-02")
+    opened = {r.f for r in day.select(F.input_file_name().alias("f")).collect()}
+    assert day.count() == 10 and len(opened) == 1 and "local_date=2024-01-02" in opened.pop()
+    assert "PartitionFilters: [isnotnull(local_date" in day._jdf.queryExecution().toString()
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, scratch):
+    tables.overwrite_table(spark.range(3), scratch + "/t")
+    with pytest.raises(Exception, match="made up"):
+        tables.overwrite_table(spark.range(2).select(F.raise_error(F.lit("made up")).cast("bigint").alias("id")), scratch + "/t")
+    assert spark.read.parquet(scratch + "/t").count() == 3
+    tables.overwrite_table(spark.range(1), scratch + "/t")
+    assert spark.read.parquet(scratch + "/t").count() == 1
 
 
 def test_mart_round_trip_keeps_column_order(spark, scratch):
