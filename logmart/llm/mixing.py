@@ -2,12 +2,18 @@
 
 Word counts are summed per source, each source gets a target, and every
 document is emitted ``floor(rate)`` times plus one further copy with
-probability equal to the fraction. The draw is a hash of the document, so it
-needs no shuffle and a rerun repeats it.
+probability equal to the fraction. The draw is a hash of the document, so a
+rerun repeats it. A few long documents can hold much of a source, and
+independent draws would then miss its target. So draws are compared with a
+bound per source and size class: the fraction, corrected by what the longer
+documents' draws took too much or too little. The bounds come from a
+histogram of draws, so documents are not shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +23,10 @@ from ..sources.workspace import Workspace
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 SEED = 7
-# Doubles hold integers up to this size exactly.
-DRAWS = 1 << 53
+# Draws are whole numbers below this.
+DRAWS = 1024
+# Sizes fall into classes by their number of binary digits.
+SIZE_CLASSES = 63
 
 
 def word_count(text: str) -> Column:
@@ -46,23 +54,51 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return leveled.select("source", "source_size", "weight", target.alias("target"))
 
 
+def draw_bounds(source: pd.DataFrame) -> pd.DataFrame:
+    """For one source, the draws below which documents of each size class get a further copy.
+
+    ``source`` holds the words by size class and draw. From the longest
+    documents down, each class takes the draws that bring the words taken so
+    far nearest to the fraction of the words seen so far.
+    """
+    first = source.iloc[0]
+    rate = first["target"] / first["source_size"] if first["source_size"] else 0.0
+    whole, owed, bounds = int(rate), 0.0, np.zeros(SIZE_CLASSES, np.int64)
+    for digits, rows in sorted(source.groupby("digits"), key=lambda group: -group[0]):
+        rows = rows.sort_values("draw")
+        taken = np.concatenate([[0], rows["words"].cumsum()])
+        owed += (rate - whole) * taken[-1]
+        nearest = int(np.abs(taken - owed).argmin())
+        owed -= taken[nearest]
+        if nearest:
+            bounds[digits - 1] = rows["draw"].iloc[nearest - 1] + 1
+    found = source.head(1)[["source", "source_size", "target"]]
+    return found.assign(whole=whole, bounds=[bounds.tolist()])
+
+
 def mixed_copies(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` with its columns in a struct ``doc`` and how often the mix takes each row.
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``copies``. Sources
-    may be null (they form one, last in order). Documents without words are
-    never taken: their source's rate is 0 or they add nothing to it. Rows that
-    repeat id and text share one draw.
+    may be null (they form one, last in order). Documents without words add
+    nothing to their source, however often they are taken; a source without
+    words is not taken at all. Rows that repeat id and text share one draw.
     """
-    sized = docs.select(F.struct(*docs.columns).alias("doc"), word_count(text).alias("size"))
-    sizes = sized.groupBy(F.col("doc")[source].alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = work.keep(source_targets(work.keep(sizes, "sizes")), "targets")
-    draw = F.pmod(F.xxhash64(F.lit(SEED), F.col("doc")[doc_id], F.col("doc")[text]), F.lit(DRAWS)) / F.lit(float(DRAWS))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    joined = sized.join(targets, F.col("doc")[source].eqNullSafe(targets["source"]))
-    return joined.select(
-        "doc", "size", "source_size", "target", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")).alias("copies")
+    draw = F.pmod(F.xxhash64(F.lit(SEED), F.col(doc_id), F.col(text)), F.lit(DRAWS)).alias("draw")
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), word_count(text).alias("size"), draw)
+    sized = sized.withColumn("digits", F.length(F.bin("size")))
+    histogram = sized.groupBy(F.col("doc")[source].alias("source"), "digits", "draw").agg(F.sum("size").alias("words"))
+    histogram = work.keep(histogram, "histogram")
+    targets = source_targets(work.keep(histogram.groupBy("source").agg(F.sum("words").alias("source_size")), "sizes"))
+    named = targets.select(F.col("source").alias("name"), "source_size", "target")
+    kind = docs.schema[source].dataType.simpleString()
+    bounds = histogram.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").groupBy("source").applyInPandas(
+        draw_bounds, f"source {kind}, source_size bigint, target double, whole bigint, bounds array<bigint>"
     )
+    bounds = work.keep(bounds, "bounds")
+    joined = sized.join(bounds, F.col("doc")[source].eqNullSafe(bounds["source"]))
+    further = (F.col("draw") < F.element_at("bounds", F.col("digits"))).cast("bigint")
+    return joined.select("doc", "size", "source_size", "target", (F.col("whole") + further).alias("copies"))
 
 
 def mix(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -108,6 +108,14 @@ def test_mix_reaches_targets_and_repeats(spark, work):
     assert mixing.mix(docs, work).groupBy("doc_id").count().exceptAll(mixed.where("copies > 0").select("doc.doc_id", "copies")).isEmpty()
 
 
+def test_mix_stays_near_targets_when_one_document_is_half_of_its_source(spark, work):
+    rows = [(i, "word " * (900 if i < 3 else 1 + i % 40), f"s{i % 3}") for i in range(150)]
+    docs = spark.createDataFrame([*rows, (150, None, "s0"), (151, "", "empty")], "doc_id bigint, text string, source string")
+    mixed = mixing.mixed_copies(docs, work).withColumn("taken", F.col("size") * F.col("copies"))
+    found = mixed.groupBy("doc.source").agg(F.first("target").alias("t"), F.sum("taken").alias("n"), F.max("copies").alias("most")).collect()
+    assert len(found) == 4 and all(abs(r.n - r.t) <= 0.02 * r.t and r.most <= 3 for r in found)
+
+
 def test_nearest_equals_brute_force(spark, work):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).round(1).tolist()
