@@ -150,6 +150,12 @@ def keyed_int(params: str | Column, key: str = SESSION_KEY) -> Column:
     return F.when(first == 0, F.lit(None).cast("bigint")).when(at_first.isNotNull(), at_first).otherwise(search)
 
 
+def keys_and_ints(params: str | Column) -> Column:
+    """Parameters as (key, int_value) structs, so that a scan leaves their texts unread."""
+    params = col(params)
+    return F.arrays_zip(params.getField("key").alias("key"), params.getField("value").getField("int_value").alias("int_value"))
+
+
 def text_value(value: str | Column) -> Column:
     """The string value, else the integer written as decimal text."""
     v = col(value)

@@ -36,9 +36,10 @@ def daily_active_segments(enriched: DataFrame) -> DataFrame:
 
     ``daily_active_device`` counts users, not devices. NULL platform and
     version are groups of their own; the date total is joined back on the
-    date alone (a tiny relation), never through a window over raw rows.
+    date alone (a tiny relation), never through a window over raw rows. Both
+    counts read the distinct keys, which are written once.
     """
-    keys = enriched.select("event_date", "platform", "version", USER).distinct()
+    keys = checkpointed(enriched.select("event_date", "platform", "version", USER).distinct())
     segments = keys.groupBy("event_date", "platform", "version").agg(F.count(USER).alias("daily_active_device"))
     days = keys.groupBy("event_date").agg(F.count_distinct(USER).alias("daily_active_user"))
     return segments.join(days, "event_date").select(
@@ -89,7 +90,8 @@ def monthly_active_users(dated: DataFrame) -> DataFrame:
         F.month("event_date").cast("bigint").alias("month"),
         "platform",
         USER,
-    ).select("year", "month", "platform", USER).distinct()
+    )
+    keys = checkpointed(keys.distinct())
     per_platform = keys.groupBy("year", "month", "platform").agg(F.count(USER).alias("monthly_active_user"))
     overall = keys.groupBy("year", "month").agg(F.count_distinct(USER).alias("monthly_active_user"))
     return per_platform.select(
@@ -282,7 +284,7 @@ FROM c, o
 
 def version_adoption(enriched: DataFrame) -> DataFrame:
     """Share of each date's platform users seen on each version."""
-    keys = enriched.select("event_date", "platform", "version", USER).distinct()
+    keys = checkpointed(enriched.select("event_date", "platform", "version", USER).distinct())
     versions = keys.groupBy("event_date", "platform", "version").agg(F.count(USER).alias("version_users"))
     platforms = keys.groupBy("event_date", "platform").agg(F.count_distinct(USER).alias("platform_users"))
     joined = versions.join(
@@ -369,10 +371,10 @@ def heaviest_users_daily(dated: DataFrame, k: int = 10) -> DataFrame:
     The rank filter sits right above the window, so Spark keeps only a
     partial top-k per task before shuffling by date.
     """
-    totals = dated.groupBy("event_date").agg(F.count("*").alias("date_rows"))
-    counts = dated.where(F.col(USER).isNotNull()).groupBy("event_date", USER).agg(F.count("*").alias("event_count"))
+    counts = checkpointed(dated.groupBy("event_date", USER).agg(F.count("*").alias("event_count")))
+    totals = counts.groupBy("event_date").agg(F.sum("event_count").alias("date_rows"))
     order = Window.partitionBy("event_date").orderBy(F.col("event_count").desc(), F.col(USER).asc())
-    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    top = counts.where(F.col(USER).isNotNull()).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return top.join(totals, "event_date").select(
         "event_date",
         F.col("rank").cast("bigint").alias("rank"),
@@ -433,6 +435,7 @@ def platform_folded_segments(enriched: DataFrame) -> DataFrame:
         F.trim("version").alias("folded_version"),
         USER,
     )
+    keyed = checkpointed(keyed.distinct())
     segments = keyed.groupBy("event_date", "folded_platform", "folded_version").agg(
         F.count_distinct(USER).cast("bigint").alias("daily_active_device"),
         F.count_distinct(F.struct("platform", "version")).cast("bigint").alias("raw_segments"),

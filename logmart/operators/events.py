@@ -106,7 +106,7 @@ def enrich(
             "version": F.col("app_info").getField("version").cast("string"),
             "event_id": C.catalogue_event_id("event_params"),
             "ga_session_id": C.last_param("event_params").getField("value").getField("int_value"),
-            "params_count": F.array_size("event_params").cast("bigint"),
+            "params_count": F.array_size(F.col("event_params").getField("key")).cast("bigint"),
         }
     )
 
@@ -145,16 +145,11 @@ def session_params(enriched: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
     """Parameters keyed exactly ``key``, one row each, with the event's columns.
 
     The array is exploded by a generator and the rows filtered afterwards,
-    which keeps the step in generated code.
+    which keeps the step in generated code. The outer form lets the scan skip
+    the texts; the filter drops its empty rows.
     """
-    exploded = enriched.select(
-        "year", "month", "week", "event_date", "user_pseudo_id", F.explode("event_params").alias("param")
-    )
-    return exploded.where(F.col("param").getField("key") == F.lit(key)).select(
-        "year",
-        "month",
-        "week",
-        "event_date",
-        "user_pseudo_id",
-        F.col("param").getField("value").getField("int_value").alias("int_value"),
+    exploded = enriched.select("event_date", "user_pseudo_id", F.explode_outer(C.keys_and_ints("event_params")).alias("param"))
+    found = exploded.where(F.col("param").getField("key") == F.lit(key)).withColumns(C.calendar_fields("event_date"))
+    return found.select(
+        "year", "month", "week", "event_date", "user_pseudo_id", F.col("param").getField("int_value").alias("int_value")
     )

@@ -168,25 +168,21 @@ def gap_sessions(
 
     A single window over each user's whole history would send a heavy
     device's rows to one task. Instead the events are first reduced to
-    distinct (user, instant) points, then cut into time slices (an hour by
+    distinct (user, instant, client session id) points, then cut into time slices (an hour by
     default): the gap test runs in a window per (user, slice), and the slice
     boundaries are settled with a second window over the per-slice summaries
     (at most one row per user and hour). Session numbers are the running
-    count of session starts.
+    count of session starts. Client session ids are counted by grouping, so
+    a session that never ends needs no more memory than a short one.
     """
     gap = gap_minutes * 60_000_000
     params = log.where(F.col(USER).isNotNull()).select(
-        USER, F.unix_micros("event_timestamp").alias("t"), F.posexplode_outer("event_params").alias("pos", "param")
+        USER, F.unix_micros("event_timestamp").alias("t"), F.posexplode_outer(C.keys_and_ints("event_params")).alias("pos", "param")
     )
     # One row per parameter; the first (or the lone row of an event without parameters) counts the event.
-    keyed = (F.col("param").getField("key") == F.lit(key)) & F.col("param").getField("value").getField(
-        "int_value"
-    ).isNotNull()
+    sid = F.when(F.col("param").getField("key") == F.lit(key), F.col("param").getField("int_value"))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    points = params.where(first | keyed).groupBy(USER, "t").agg(
-        F.count_if(first).alias("rows"),
-        F.collect_set(F.when(keyed, F.col("param").getField("value").getField("int_value"))).alias("sids"),
-    )
+    points = params.where(first | sid.isNotNull()).groupBy(USER, "t", sid.alias("sid")).agg(F.count_if(first).alias("rows"))
     points = checkpointed(points.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros))))
     in_slice = Window.partitionBy(USER, "slice").orderBy("t")
     points = points.withColumn("prev_t", F.lag("t").over(in_slice))
@@ -215,13 +211,14 @@ def gap_sessions(
     points = points.join(offsets.select(USER, "slice", "before"), [USER, "slice"])
     points = points.withColumn(
         "session_index",
-        (F.col("before") + F.sum("start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"),
+        # A range frame: points of one instant share their session.
+        (F.col("before") + F.sum("start").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))).cast("bigint"),
     )
     return points.groupBy(USER, "session_index").agg(
         F.timestamp_micros(F.min("t")).alias("start_at"),
         F.timestamp_micros(F.max("t")).alias("end_at"),
         F.sum("rows").cast("bigint").alias("event_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("sids")))).cast("bigint").alias("client_session_ids"),
+        F.count_distinct("sid").cast("bigint").alias("client_session_ids"),
     )
 
 
@@ -243,11 +240,11 @@ FROM g GROUP BY 1, 2
 
 def weekly_session_totals(enriched: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
     """Per week: session counts as the marts sum them, and distinct sessions."""
-    counts = user_session_counts(enriched, key)
-    summed = counts.groupBy("year", "week").agg(F.sum("user_session_count").cast("bigint").alias("summed_session_count"))
-    params = E.session_params(enriched, key).where(F.col("int_value").isNotNull())
+    ids = checkpointed(E.session_params(enriched, key).select("year", "week", "event_date", USER, "int_value").distinct())
+    summed = ids.groupBy("year", "week").agg(F.count("int_value").cast("bigint").alias("summed_session_count"))
     distinct = (
-        params.select("year", "week", USER, "int_value")
+        ids.where(F.col("int_value").isNotNull())
+        .select("year", "week", USER, "int_value")
         .distinct()
         .groupBy("year", "week")
         .agg(F.count("*").cast("bigint").alias("distinct_sessions"))

@@ -89,13 +89,13 @@ def mart_grain(enriched: DataFrame) -> DataFrame:
         "user_pseudo_id",
         "event_id",
         "params_count",
-        F.posexplode_outer("event_params").alias("pos", "param"),
+        F.posexplode_outer(C.keys_and_ints("event_params")).alias("pos", "param"),
     )
     platform, version, user = F.col("platform"), F.col("version"), F.col("user_pseudo_id")
     # The first parameter (or the lone row of an event without parameters) speaks for the event.
     once = F.coalesce(F.col("pos"), F.lit(0)) == 0
     is_session = F.col("param").getField("key") == F.lit(C.SESSION_KEY)
-    sid = F.col("param").getField("value").getField("int_value")
+    sid = F.col("param").getField("int_value")
     records = F.array(
         F.when(once, record("u", platform, version, user, null_l, null_l, null_l)),
         F.when(once, record("q", platform, version, null_s, F.col("event_id"), F.col("params_count"), null_l)),

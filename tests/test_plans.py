@@ -51,6 +51,29 @@ def test_unused_columns_are_pruned(spark, inputs):
     assert read and all("event_params" not in line and "app_info" not in line for line in read)
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda log: marts.mart_grain(events.enrich(log)),
+        lambda log: events.session_params(events.enrich(log)),
+        lambda log: events.enrich(log).select("event_date", "event_id", "params_count"),
+    ],
+)
+def test_parameter_texts_are_not_read_for_keys_and_integers(spark, inputs, build):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    read = [line for line in plan(build(inputs[1])).splitlines() if "ReadSchema" in line]
+    assert read and all("int_value" in line and "string_value" not in line for line in read)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_active_segments", "monthly_active_users", "version_adoption", "heaviest_users_daily", "platform_folded_segments", "weekly_session_totals"],
+)
+def test_the_log_is_scanned_once(spark, inputs, name):
+    # The one scan of the log fills a table of distinct keys, which the final plan reads.
+    assert "event_log.parquet" not in plan(getattr(jobs, name)(spark, inputs[0]))
+
+
 READ_ONLY_JOBS = [
     name
     for name in dir(jobs)
