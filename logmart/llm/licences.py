@@ -3,16 +3,16 @@
 Words that occur once in both the notice and a stretch of text are anchors;
 their longest increasing subsequence is kept, and the gaps between anchors are
 aligned the same way. The share of the notice's words that found a partner is
-its coverage.
+its coverage. Names and versions must be there whatever the coverage, since
+notices of different licences may differ in one word.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,26 +21,32 @@ from pyspark.sql import functions as F
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-# Usual wording of licence notices, by SPDX identifier.
+# Usual wording of licence notices, by SPDX identifier. Words in braces tell a licence from its relatives.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work",
+    "Apache-1.1": "Licensed under the {Apache License, Version 1.1}",
+    "Apache-2.0": "Licensed under the {Apache License, Version 2.0}",
+    "GPL-2.0": "This work is licensed under the {GNU General Public License, version 2}",
+    "GPL-3.0": "This work is licensed under the {GNU General Public License, version 3}",
+    "LGPL-2.1": "This work is licensed under the {GNU Lesser General Public License, version 2.1}",
+    "LGPL-3.0": "This work is licensed under the {GNU Lesser General Public License, version 3}",
+    "AGPL-3.0": "This work is licensed under the {GNU Affero General Public License, version 3}",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}",
+    "CC-BY-4.0": "Licensed under {CC BY 4.0}",
+    "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}",
+    "CC-BY-ND-4.0": "Licensed under {CC BY-ND 4.0}",
+    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}",
+    "CC-BY-NC-SA-4.0": "Licensed under {CC BY-NC-SA 4.0}",
+    "CC-BY-NC-ND-4.0": "Licensed under {CC BY-NC-ND 4.0}",
+    "CC0-1.0": "To the extent possible under law, the author has {waived all copyright} and related rights to this work",
     "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction'
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+        "granted, {provided that the above copyright notice} and this permission notice appear in all copies"
     ),
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "BSD": "{Redistribution and use in source and binary forms}, with or without modification, are permitted",
 }
 
 MATCHES = "doc_id bigint, licence string, start int, end int, matched int, coverage double"
@@ -85,43 +91,69 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 class Notice:
-    """One notice, its words, and the few of them of which a match must hold at least one."""
+    """One wording of a notice, and the phrases that its matches are built around.
+
+    Phrases in braces must all be in the text, word for word. A wording
+    without them is looked for around each of its longest words, one more than
+    a match may lack.
+    """
 
     def __init__(self, name: str, text: str, least: float):
         self.name, self.least = name, least
-        self.words = [w.lower() for w in WORD.findall(text)]
-
-    @cached_property
-    def telling(self) -> dict[str, int]:
-        """The longest words (with their places), one more than a match may lack."""
-        lacking = len(self.words) - int(-(-self.least * len(self.words) // 1))
-        places = sorted(range(len(self.words)), key=lambda i: (-len(self.words[i]), i))
-        return {self.words[i]: i for i in places[: lacking + 1]}
-
-    def find(self, words: list[str], where: dict[str, list[int]]) -> list[tuple[int, int, int]]:
-        """(first word, last word, matched words) of matches that do not overlap, best first."""
-        found, slack = [], len(self.words) // 4 + 2
-        for word, place in self.telling.items():
-            for at in where.get(word, []):
-                low = max(0, at - place - slack)
-                joined = align(self.words, words[low : at - place + len(self.words) + slack])
-                if len(joined) >= self.least * len(self.words):
-                    found.append((len(joined), low + joined[0][1], low + joined[-1][1]))
-        chosen: list[tuple[int, int, int]] = []
-        for matched, first, last in sorted(set(found), key=lambda m: (-m[0], m[2] - m[1], m[1])):
-            if all(last < a or first > b for a, b, _ in chosen):
-                chosen.append((first, last, matched))
-        return chosen
+        self.words: list[str] = []
+        deciding = []
+        for i, part in enumerate(re.split("[{}]", text)):
+            words = [w.lower() for w in WORD.findall(part)]
+            if i % 2 and words:
+                deciding.append((len(self.words), words))
+            self.words += words
+        lacking = len(self.words) - int(-(-least * len(self.words) // 1))
+        longest = sorted(range(len(self.words)), key=lambda i: (-len(self.words[i]), i))[: lacking + 1]
+        self.cores = [deciding] if deciding else [[(i, [self.words[i]])] for i in longest]
+        self.needed = [frozenset(word for _, phrase in core for word in phrase) for core in self.cores]
+
+    def find(self, words: list[str], where: dict[str, list[int]]) -> set[tuple[int, int, int]]:
+        """(matched words, first word, last word) of each match; matches may overlap."""
+        found = set()
+        for core in self.cores:
+            phrase = core[0][1]
+            for at in where.get(phrase[0], []):
+                if words[at : at + len(phrase)] == phrase:
+                    joined = self._around(core, at, words, where)
+                    if joined and len(joined) >= self.least * len(self.words):
+                        found.add((len(joined), joined[0], joined[-1]))
+        return found
+
+    def _around(self, core: list[tuple[int, list[str]]], at: int, words: list[str], where: dict[str, list[int]]) -> list[int]:
+        """Places in the text that the wording joins if its first phrase is at ``at``; none if a later phrase is missing."""
+        slack, place = len(self.words) // 4 + 2, core[0][0]
+        # Backwards, so that of repeated words the ones next to the phrase are joined.
+        before = align(self.words[:place][::-1], words[max(0, at - place - slack) : at][::-1])
+        joined, done, end = [at - 1 - j for _, j in reversed(before)], place, at
+        for place, phrase in core:
+            wanted = end + place - done
+            places = where.get(phrase[0], [])
+            near = places[bisect_left(places, end) : bisect_right(places, wanted + slack)]
+            near = [i for i in near if words[i : i + len(phrase)] == phrase]
+            if not near:
+                return []
+            at = min(near, key=lambda i: abs(i - wanted))
+            joined += [end + j for _, j in align(self.words[done:place], words[end:at])]
+            joined += range(at, at + len(phrase))
+            done, end = place + len(phrase), at + len(phrase)
+        rest = self.words[done:]
+        return joined + [end + j for _, j in align(rest, words[end : end + len(rest) + slack])]
 
 
 def scan(text: str, notices: list[Notice]) -> list[tuple[str, int, int, int, float]]:
     """(licence, start, end, matched words, coverage) of the notices in ``text``, in code points.
 
-    Where notices overlap, the one with the larger share of its words counts,
-    then the longer one.
+    Where notices overlap, the one with more matched words counts, then the
+    one with the larger share of its words.
     """
     lower = text.lower()
-    likely = [n for n in notices if any(word in lower for word in n.telling)]
+    held = {word for word in {w for n in notices for needed in n.needed for w in needed} if word in lower}
+    likely = [n for n in notices if any(needed <= held for needed in n.needed)]
     if not likely:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
@@ -129,11 +161,13 @@ def scan(text: str, notices: list[Notice]) -> list[tuple[str, int, int, int, flo
     where: dict[str, list[int]] = {}
     for i, word in enumerate(words):
         where.setdefault(word, []).append(i)
-    found = [(matched / len(n.words), matched, n.name, spans[a][0], spans[b][1]) for n in likely for a, b, matched in n.find(words, where)]
+    found = [(matched, matched / len(n.words), a, b, n.name) for n in likely for matched, a, b in n.find(words, where)]
     chosen: list[tuple[str, int, int, int, float]] = []
-    for coverage, matched, name, start, end in sorted(found, key=lambda m: (-m[0], -m[1], m[2:])):
-        if all(end <= s or start >= e for _, s, e, _, _ in chosen):
-            chosen.append((name, start, end, matched, coverage))
+    taken: set[int] = set()
+    for matched, coverage, a, b, name in sorted(found, key=lambda m: (-m[0], -m[1], m[3] - m[2], m[2:])):
+        if taken.isdisjoint(range(a, b + 1)):
+            taken.update(range(a, b + 1))
+            chosen.append((name, spans[a][0], spans[b][1], matched, coverage))
     return sorted(chosen, key=lambda m: m[1])
 
 
@@ -146,8 +180,9 @@ def licence_notices(
 ) -> DataFrame:
     """One row per notice found in a document; documents without one have no row.
 
-    ``notices`` maps names to wordings. At least the share ``least`` of a
-    wording's words must be there, in order. Null and empty texts have none;
+    ``notices`` maps names to wordings, with braces around phrases that must be
+    there word for word. At least the share ``least`` of a wording's words
+    must be there, in order. Null and empty texts have none;
     repeated rows repeat their matches.
     """
     wordings = notices or NOTICES

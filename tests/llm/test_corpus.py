@@ -154,6 +154,27 @@ def test_licence_notices(docs):
     assert [(r.doc_id, r.licence, r.start, r.end) for r in found] == [(14, "Apache-2.0", 0, 46)]
 
 
+def named_licences(text):
+    known = [licences.Notice(name, wording, licences.LEAST_COVERAGE) for name, wording in licences.NOTICES.items()]
+    return [name for name, *_ in licences.scan(text, known)]
+
+
+def test_licences_that_differ_in_a_word_are_told_apart():
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 4.0. Licensed under CC BY 4.0.": ["CC-BY-4.0"] * 2,
+        "Licensed under CC BY-XY 4.0": [],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 7.0": [],
+        gnu.format("Affero ", 3): ["AGPL-3.0"],
+        gnu.format("Other ", 3): [],
+        gnu.format("", 3): ["GPL-3.0"],
+        gnu.format("", 2): ["GPL-2.0"],
+    }
+    assert {text: named_licences(text) for text in texts} == texts
+
+
 def test_archive_records_refer_to_their_response(spark, scratch):
     page = "<html><title>A &amp; B</title><script>no()</script><p>Hello <b>there</b></p><a href='/x'>x</a></html>"
     rows = [("<urn:uuid:1>", "http://e.example/a/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", page), (None, None, None, None, None)]
