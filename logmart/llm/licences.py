@@ -21,34 +21,105 @@ from pyspark.sql import functions as F
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-# Usual wording of licence notices, by SPDX identifier. Words in braces tell a licence from its relatives.
-NOTICES = {
-    "Apache-1.1": "Licensed under the {Apache License, Version 1.1}",
-    "Apache-2.0": "Licensed under the {Apache License, Version 2.0}",
-    "GPL-2.0": "This work is licensed under the {GNU General Public License, version 2}",
-    "GPL-3.0": "This work is licensed under the {GNU General Public License, version 3}",
-    "LGPL-2.1": "This work is licensed under the {GNU Lesser General Public License, version 2.1}",
-    "LGPL-3.0": "This work is licensed under the {GNU Lesser General Public License, version 3}",
-    "AGPL-3.0": "This work is licensed under the {GNU Affero General Public License, version 3}",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}",
-    "CC-BY-4.0": "Licensed under {CC BY 4.0}",
-    "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}",
-    "CC-BY-ND-4.0": "Licensed under {CC BY-ND 4.0}",
-    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}",
-    "CC-BY-NC-SA-4.0": "Licensed under {CC BY-NC-SA 4.0}",
-    "CC-BY-NC-ND-4.0": "Licensed under {CC BY-NC-ND 4.0}",
-    "CC0-1.0": "To the extent possible under law, the author has {waived all copyright} and related rights to this work",
-    "MIT": (
+# Names that notices give to licences, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1", "Apache License 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache Software License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero v1.0"],
+}
+# The GNU licences: words before "General Public License", short name, version, date of the text.
+GNU = {
+    "GPL-2.0": ("", "GPL", "2", "June 1991"),
+    "GPL-3.0": ("", "GPL", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser ", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser ", "LGPL", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero ", "AGPL", "3", "19 November 2007"),
+}
+# The Creative Commons licences, by the part of the identifier between "CC-" and the version.
+COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}
+COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# File headers and full texts, as far as they tell the licence. Words in braces tell it from its relatives.
+TEXTS = {
+    "All-Rights-Reserved": ["{All rights reserved}"],
+    "Apache-2.0": ["{Apache License Version 2.0}, January 2004"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has {waived all copyright} and related rights to this work",
+        "{creativecommons.org/publicdomain/zero/1.0}",
+    ],
+    "MIT": [
+        "The {MIT License} (MIT)",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction'
-    ),
-    "ISC": (
+        'documentation files (the "Software"), to deal in the Software without restriction',
+    ],
+    "MIT-0": [
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        'to permit persons to whom the Software is {furnished to do so. THE SOFTWARE IS PROVIDED "AS IS"}',
+    ],
+    "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, {provided that the above copyright notice} and this permission notice appear in all copies"
-    ),
-    "BSD": "{Redistribution and use in source and binary forms}, with or without modification, are permitted",
+        "granted, {provided that the above copyright notice} and this permission notice appear in all copies",
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        '{hereby granted. THE SOFTWARE IS PROVIDED "AS IS"}',
+    ],
+    "BSD": ["{Redistribution and use in source and binary forms}, with or without modification, are permitted"],
 }
 
+
+def _wordings() -> dict[str, list[str]]:
+    """The usual wordings of each licence: short notices, file headers and full texts."""
+    names = {licence: list(found) for licence, found in NAMES.items()}
+    texts = {licence: list(found) for licence, found in TEXTS.items()}
+    tags = {licence: [licence] for licence in names}
+    for licence, (kind, short, version, date) in GNU.items():
+        full, versions = f"{kind}General Public License", dict.fromkeys([version, f"{float(version):.1f}"])
+        # "Affero GPL" is as usual as "AGPL".
+        shorts = dict.fromkeys([short, f"{kind}GPL"])
+        names[licence] = [f"{name} {v}{number}" for name in (f"GNU {full}", *shorts) for number in versions for v in ("version ", "v", "")]
+        names[licence] += [f"{name}v{number}" for name in shorts for number in versions]
+        tags[licence] = [licence, f"{licence}-only", f"{licence}-or-later"]
+        texts[licence] = [
+            f"you can redistribute it and/or modify it under the terms of the {{GNU {full}}} as published by the Free "
+            f"Software Foundation, either {{version {version}}} of the License, or (at your option) any later version",
+            f"{{GNU {full} Version {version}}}, {date}",
+        ]
+    for kind, titles in COMMONS.items():
+        for version in COMMONS_VERSIONS:
+            licence = f"CC-{kind}-{version}"
+            names[licence] = [*dict.fromkeys([f"CC {kind} {version}", f"CC-{kind} {version}", f"CC {kind.replace('-', ' ')} {version}"])]
+            names[licence] += [f"Creative Commons {title} {version}" for title in titles]
+            tags[licence] = [licence]
+            texts[licence] = [f"{{creativecommons.org/licenses/{kind}/{version}}}"]
+    leads = ("This work is licensed under the", "Licensed under the", "Licensed under", "Released under the", "Released under the terms of the")
+    for licence, found in names.items():
+        short = [f"{lead} {{{name}}}" for name in (licence, *found) for lead in leads]
+        texts[licence] = [*short, *(f"{{SPDX-License-Identifier: {tag}}}" for tag in tags[licence]), *texts.get(licence, [])]
+    return texts
+
+
+NOTICES = _wordings()
+
 MATCHES = "doc_id bigint, licence string, start int, end int, matched int, coverage double"
 
 
@@ -145,15 +216,29 @@ class Notice:
         return joined + [end + j for _, j in align(rest, words[end : end + len(rest) + slack])]
 
 
-def scan(text: str, notices: list[Notice]) -> list[tuple[str, int, int, int, float]]:
+class Notices:
+    """All wordings to look for, by the words that a text must hold to be worth a closer look."""
+
+    def __init__(self, wordings: dict[str, list[str]], least: float = LEAST_COVERAGE):
+        self.by_words: dict[frozenset[str], list[Notice]] = {}
+        for name, texts in wordings.items():
+            for notice in (Notice(name, text, least) for text in texts):
+                for needed in notice.needed:
+                    self.by_words.setdefault(needed, []).append(notice)
+        self.words = frozenset().union(*self.by_words)
+
+    def likely(self, text: str) -> list[Notice]:
+        held = self.words.intersection(WORD.findall(text.lower()))
+        return list(dict.fromkeys(n for needed, notices in self.by_words.items() if needed <= held for n in notices))
+
+
+def scan(text: str, notices: Notices) -> list[tuple[str, int, int, int, float]]:
     """(licence, start, end, matched words, coverage) of the notices in ``text``, in code points.
 
     Where notices overlap, the one with more matched words counts, then the
     one with the larger share of its words.
     """
-    lower = text.lower()
-    held = {word for word in {w for n in notices for needed in n.needed for w in needed} if word in lower}
-    likely = [n for n in notices if any(needed <= held for needed in n.needed)]
+    likely = notices.likely(text)
     if not likely:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
@@ -173,14 +258,14 @@ def scan(text: str, notices: list[Notice]) -> list[tuple[str, int, int, int, flo
 
 def licence_notices(
     docs: DataFrame,
-    notices: dict[str, str] | None = None,
+    notices: dict[str, list[str]] | None = None,
     least: float = LEAST_COVERAGE,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """One row per notice found in a document; documents without one have no row.
 
-    ``notices`` maps names to wordings, with braces around phrases that must be
+    ``notices`` maps names to their wordings, with braces around phrases that must be
     there word for word. At least the share ``least`` of a wording's words
     must be there, in order. Null and empty texts have none;
     repeated rows repeat their matches.
@@ -188,7 +273,7 @@ def licence_notices(
     wordings = notices or NOTICES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Notice(name, wording, least) for name, wording in wordings.items()]
+        known = Notices(wordings, least)
         for batch in batches:
             rows = [(key, *m) for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for m in scan(value.as_py() or "", known)]
             if rows:

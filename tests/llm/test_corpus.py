@@ -154,11 +154,24 @@ def test_licence_notices(docs):
     assert [(r.doc_id, r.licence, r.start, r.end) for r in found] == [(14, "Apache-2.0", 0, 46)]
 
 
-def named_licences(text):
-    known = [licences.Notice(name, wording, licences.LEAST_COVERAGE) for name, wording in licences.NOTICES.items()]
+def named_licences(text, known=licences.Notices(licences.NOTICES)):
     return [name for name, *_ in licences.scan(text, known)]
 
 
+def test_each_wording_of_a_licence_is_found_in_a_text():
+    around = "Some words before it. {} And others after it."
+    wrong = {w: found for name, wordings in licences.NOTICES.items() for w in wordings if (found := named_licences(around.format(re.sub("[{}]", "", w) + "."))) != [name]}
+    assert wrong == {}
+    texts = {
+        "Released under the MIT License.": ["MIT"],
+        "Distributed under the terms of the MIT license": ["MIT"],
+        "(c) A. Name. All rights reserved.": ["All-Rights-Reserved"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "It comes with a licence from MIT.": [],
+    }
+    assert {text: named_licences(text) for text in texts} == texts
+
+
 def test_licences_that_differ_in_a_word_are_told_apart():
     gnu = "This work is licensed under the GNU {}General Public License, version {}."
     texts = {
