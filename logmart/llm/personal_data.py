@@ -1,10 +1,15 @@
 """Personal data in texts: patterned values, and the terms that give them away.
 
 Values with a fixed form (e-mail and IP addresses, card and phone numbers) are
-found by pattern. A word next to such a value can disclose it as well: one
-that the corpus hardly knows apart from it. Pointwise mutual information
-between word and value, as a share of the value's own information content,
-measures that, and words above a threshold are removed with the value.
+found by pattern. A word elsewhere in the text can disclose such a value as
+well: one that the corpus hardly knows apart from it. Pointwise mutual
+information between word and value, as a share of the value's own information
+content, measures that over whole documents, and words above a threshold are
+removed wherever they occur in the documents with the value.
+
+A word and a value that met once may have met by chance, and copies of a text
+repeat whatever it holds. So a word counts only if it met the value in more
+texts, near copies aside, than chance explains.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import Workspace
+from .near_copies import near_copies
 from .shingles import STEP_BYTES, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -26,21 +32,21 @@ EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Words are runs of letters, digits and signs beyond ASCII, so that "Doe," and "Doe" are one.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+BETWEEN = np.array([32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
 
-# Words on either side of a value that are tested, and the characters searched for them.
-NEAR_WORDS = 5
-NEAR_CHARS = 120
-# A word discloses a value from this share of the value's information on,
-# if both met in so many different surroundings (copies of one text count once).
+# A word discloses a value from this share of the value's information on.
 DISCLOSURE = 0.9
-SURROUNDINGS = 3
+# Chance that any of the words tested with a value meets it that often without a reason.
+CHANCE = 0.05
+# Texts that share this percentage of their word pairs are copies, and count as one meeting.
+COPY_WORDS, COPY_PERCENT = 2, 60
 # Bits of the filter that holds the words to count: its size is fixed, more words only make it less sharp.
 FILTER_BITS = 24
 
-FOUND = "row bigint, doc_id bigint, spans array<struct<start:int,kind:int,end:int>>, near array<struct<value:bigint,surroundings:bigint,term:bigint,start:int,end:int>>"
+FOUND = "row bigint, doc_id bigint, spans array<struct<start:int,kind:int,end:int>>, values array<bigint>, text string"
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-_NEAR = pa.struct([("value", pa.int64()), ("surroundings", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -85,17 +91,6 @@ def _name_before(text: str, last: int, at: int) -> str:
         width *= 4
 
 
-def _words_near(text: str, start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Places of the closest whole words on both sides that hold no value themselves."""
-    low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-    before = [(low + m.start(), low + m.end()) for m in WORD.finditer(text[low:start])]
-    after = [(end + m.start(), end + m.end()) for m in WORD.finditer(text[end:high])]
-    # Words that the edge of the window or the value itself cuts are not whole.
-    before = [w for w in before if (w[0] > low or not low) and w[1] < start]
-    after = [w for w in after if (w[1] < high or high == len(text)) and w[0] > end]
-    return [w for w in before[-NEAR_WORDS:] + after[:NEAR_WORDS] if all(w[1] <= s or w[0] >= e for s, _, e in spans)]
-
-
 def _hashes(words: list[str]) -> np.ndarray:
     """One hash per word, as the word counts use it."""
     data = [w.encode("utf-8", "surrogatepass") for w in words]
@@ -103,34 +98,54 @@ def _hashes(words: list[str]) -> np.ndarray:
     return word_hashes(np.frombuffer(b"".join(data), np.uint8), offsets)[0].view(np.int64)
 
 
-def values_and_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Patterned values of each document, and the words next to each value."""
+def _spans(found: list[list[tuple[int, int, int]]]) -> pa.Array:
+    return pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in spans] for spans in found], pa.list_(_SPAN))
+
+
+def patterned_values(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Places and hashes of each document's patterned values, with the text where there are any."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, places, words = [], [], []
-            for row, value in enumerate(batch.column(2)):
-                content = value.as_py() or ""
-                spans.append(patterned(content))
-                for start, _, end in spans[-1]:
-                    near = _words_near(content, start, end, spans[-1])
-                    if near:
-                        places.append((row, near))
-                        # The value and its surroundings are hashed as if they were words.
-                        words += [re.sub(r"\s", "_", content[start:end]), "_".join(content[a:b] for a, b in near), *(content[a:b] for a, b in near)]
-            hashes, at, near_rows = _hashes(words).tolist(), 0, [[] for _ in spans]
-            for row, near in places:
-                value, around = hashes[at : at + 2]
-                near_rows[row] += [(value, around, term, a, b) for term, (a, b) in zip(hashes[at + 2 : at + 2 + len(near)], near, strict=True)]
-                at += 2 + len(near)
-            columns = [batch.column(0), batch.column(1), pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in x] for x in spans], pa.list_(_SPAN))]
-            columns.append(pa.array([[dict(zip(("value", "surroundings", "term", "start", "end"), n, strict=True)) for n in x] for x in near_rows], pa.list_(_NEAR)))
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "spans", "near"])
+            texts = [value.as_py() or "" for value in batch.column(2)]
+            spans = [patterned(content) for content in texts]
+            # Each value is hashed as if it were one word.
+            hashes = iter(_hashes([re.sub(r"\s", "_", t[a:b]) for t, found in zip(texts, spans, strict=True) for a, _, b in found]).tolist())
+            values = pa.array([[next(hashes) for _ in found] for found in spans], pa.list_(pa.int64()))
+            kept = pa.array([t if found else None for t, found in zip(texts, spans, strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _spans(spans), values, kept], ["row", "doc_id", "spans", "values", "text"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint"), F.col(text))
     return rows.mapInArrow(find, FOUND)
 
 
+def _word_steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, word hashes, where each text's words begin) for a few texts at a time."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    data, at = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, side="right")) - 1)
+        yield at, *word_hashes(BETWEEN[data[offsets[at] : offsets[end]]], offsets[at : end + 1] - offsets[at])
+        at = end
+
+
+def document_words(texts: DataFrame) -> DataFrame:
+    """(row, term): the distinct words of each text (row, text)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0).to_numpy()
+            for at, hashes, starts in _word_steps(batch.column(1)):
+                terms = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                owners = np.repeat(rows[at : at + len(terms)], [len(t) for t in terms])
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(terms).view(np.int64))], ["row", "term"])
+
+    return texts.select("row", "text").mapInArrow(split, "row bigint, term bigint")
+
+
 def word_documents(docs: DataFrame, terms: DataFrame, text: str) -> DataFrame:
     """(term, documents): how many documents hold each word of ``terms``, and maybe some others."""
     place = F.pmod("term", F.lit(1 << FILTER_BITS))
@@ -144,17 +159,12 @@ def word_documents(docs: DataFrame, terms: DataFrame, text: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(wanted.value, bitorder="little").view(bool)
         for batch in batches:
-            texts = batch.column(0).cast(pa.large_string()).fill_null("")
-            offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-            data, at, held = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0, []
-            while at < len(texts):
-                end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, side="right")) - 1)
-                hashes, starts = word_hashes(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
+            held = []
+            for _, hashes, starts in _word_steps(batch.column(0)):
                 hit = np.flatnonzero(bits[hashes & np.uint64((1 << FILTER_BITS) - 1)])
                 owner = np.searchsorted(starts, hit, side="right")
                 pairs = np.stack([hashes[hit], owner.astype(np.uint64)], axis=1)
                 held.append(np.unique(pairs, axis=0)[:, 0] if len(hit) else hashes[:0])
-                at = end
             terms, documents = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(documents)], ["term", "documents"])
 
@@ -163,18 +173,56 @@ def word_documents(docs: DataFrame, terms: DataFrame, text: str) -> DataFrame:
 
 
 def disclosing_words(found: DataFrame, docs: DataFrame, text: str, work: Workspace) -> DataFrame:
-    """(value, term) where the term gives the value away, by counts over all documents."""
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.value", "n.surroundings", "n.term").distinct()
-    pairs = near.groupBy("value", "term").agg(F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("row").alias("both"))
-    pairs = work.keep(pairs.where(F.col("surroundings") >= SURROUNDINGS), "pairs")
-    if pairs.isEmpty():
-        return pairs.select("value", "term")
-    values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
-    counted = pairs.join(word_documents(docs, pairs.select("term"), text), "term").join(values, "value")
-    total = F.lit(float(found.count()))
-    information = F.log2(total / F.col("with_value"))
-    shared = F.log2(total * F.col("both") / (F.col("with_value") * F.col("documents")))
-    return counted.where((information > 0) & (shared >= DISCLOSURE * information)).select("value", "term")
+    """(row, term) where the term gives away a value of the row, by counts over all documents."""
+    total = float(found.count())
+    held = found.select("row", F.explode(F.array_distinct("values")).alias("value"))
+    # A value of one document met each of its words once, which says nothing about any of them.
+    repeated = held.groupBy("value").agg(F.count("*").alias("with_value")).where("with_value > 1")
+    held = work.keep(held.join(repeated, "value"), "held")
+    if held.isEmpty():
+        return held.select("row", F.col("value").alias("term"))
+    texts = work.keep(found.select("row", "text").join(held.select("row").distinct(), "row", "left_semi"), "texts")
+    copies = near_copies(texts, work, COPY_WORDS, COPY_PERCENT, doc_id="row")
+    held = held.join(copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("source")), "row")
+    sources = held.groupBy("value").agg(F.count_distinct("source").alias("sources")).where("sources > 1")
+    held = work.keep(held.join(sources, "value"), "sources")
+    if held.isEmpty():
+        return held.select("row", F.col("value").alias("term"))
+    # The most documents, for each one shared with the value, that a disclosing word may be in.
+    reach = F.pow(total / F.col("with_value"), F.lit(1 - DISCLOSURE))
+    words = work.keep(document_words(texts), "words")
+    rare = words.groupBy("term").agg(F.count("*").alias("least")).where("least > 1")
+    met = held.join(words.join(rare, "term"), "row").where(F.col("least") <= F.col("with_value") * reach)
+    pairs = met.groupBy("value", "term", "with_value", "sources", "least").agg(F.count("*").alias("both"), F.count_distinct("source").alias("met"))
+    pairs = work.keep(pairs, "pairs")
+    tested = pairs.groupBy("value").agg(F.count("*").alias("tested"))
+    likely = work.keep(pairs.where((F.col("met") > 1) & (F.col("least") <= F.col("both") * reach)), "likely")
+    counted = likely.join(word_documents(docs, likely.select("term"), text), "term").join(tested, "value")
+    # Given one meeting, the chance of the others is at most the expected number of such sets of meetings.
+    again = F.sequence(F.lit(1), F.least(F.col("met") - 1, F.lit(50)).cast("int"))
+    odds = F.transform(again, lambda i: F.log((F.col("documents") - i) * (F.col("sources") - i) / (i * F.greatest(total - i, F.lit(1.0)))))
+    chance = F.aggregate(odds, F.log(F.col("tested").cast("double")), lambda a, b: a + b)
+    disclosing = counted.where((F.col("documents") <= F.col("both") * reach) & (F.col("with_value") < total) & (chance <= float(np.log(CHANCE))))
+    return held.select("row", "value").join(disclosing.select("value", "term"), "value").select("row", "term").distinct()
+
+
+def term_spans(found: DataFrame, words: DataFrame) -> DataFrame:
+    """(row, added): every place of the row's disclosing words (row, term) outside its values."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = []
+            for content, spans, terms in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+                free = np.ones(len(content) + 1, bool)
+                for s in spans:
+                    free[s["start"] : s["end"]] = False
+                places = [m.span() for m in WORD.finditer(content)]
+                hits = np.isin(_hashes([content[a:b] for a, b in places]), terms)
+                added.append([(a, KINDS.index("term"), b) for (a, b), hit in zip(places, hits, strict=True) if hit and free[a:b].all()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _spans(added)], ["row", "added"])
+
+    chosen = words.groupBy("row").agg(F.collect_set("term").alias("terms"))
+    return found.join(chosen, "row").select("row", "text", "spans", "terms").mapInArrow(mark, "row bigint, added array<struct<start:int,kind:int,end:int>>")
 
 
 def joined(spans: Column) -> Column:
@@ -187,14 +235,11 @@ def personal_data(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text
     """One row per row of ``docs`` with its ``spans`` (start, kind number, end), in code points.
 
     ``base`` holds the patterned values alone, ``spans`` also the disclosing
-    words next to them (kind ``term``). Null and empty texts have none. Ids
+    words of the same document (kind ``term``). Null and empty texts have none. Ids
     may be null or repeat: each row is judged by its own text.
     """
-    found = work.keep(values_and_words(docs, doc_id, text), "found")
-    words = work.keep(disclosing_words(found, docs, text, work), "words")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*").join(words, ["value", "term"], "left_semi")
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    added = near.groupBy("row").agg(F.collect_set(span).alias("added"))
+    found = work.keep(patterned_values(docs, doc_id, text), "found")
+    added = term_spans(found, work.keep(disclosing_words(found, docs, text, work), "disclosing"))
     both = F.sort_array(F.concat("spans", F.coalesce("added", F.slice("spans", 1, 0))))
     return found.join(added, "row", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"))
 

@@ -140,6 +140,22 @@ def test_personal_data_and_disclosing_words(spark, docs, work):
     assert words == {"Zorro"}
 
 
+def test_words_far_from_a_value_disclose_it_wherever_they_occur(spark, work):
+    # Made-up addresses. The first one's documents name Zorro far away from it, twice; the second one's are near copies.
+    def text(i):
+        words = [f"w{(i * 37 + j * j) % 211}" for j in range(60)]
+        if i < 2:
+            return " ".join(["Zorro,", *words, "x@y.example", *words[::-1], "(zorro)"])
+        if i < 6:
+            return " ".join(["Unique", *(f"own{j}" for j in range(60)), "a@b.example", f"copy{i}"])
+        return " ".join(words)
+
+    texts = [text(i) for i in range(3000)]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), work).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == 4] for r in rows}
+    assert {k: v for k, v in found.items() if v} == {0: ["Zorro", "zorro"], 1: ["Zorro", "zorro"]}
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rows = [(i, ("good plain words here " if i % 2 else "$$$ %%% BAD### ") * (5 + i % 9), None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (400, None, None), (401, "", 3)], "doc_id bigint, text string, n_chars bigint")
