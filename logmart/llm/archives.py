@@ -3,7 +3,7 @@
 For each response of a WARC archive, a ``metadata`` record lists its title and
 links, and a ``conversion`` record holds its plain text. Both name the
 response they come from and carry over its address, date and payload digest;
-the metadata record also keeps the HTTP headers. Records can be written as
+the metadata record also keeps the status line and all HTTP headers in order. Records can be written as
 compressed WARC files.
 """
 
@@ -30,6 +30,7 @@ LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|title)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
+HEADER_END = re.compile(r"\r\n|\r|\n")
 LINES = re.compile(r" ?\n\s*")
 
 RESPONSE = ["record_id", "target_uri", "date", "http_headers", "payload"]
@@ -63,14 +64,31 @@ def links(page: str, base: str) -> list[str]:
     return list(dict.fromkeys(targets))
 
 
+def parsed_headers(head: str) -> tuple[str | None, list[list[str | None]]]:
+    """The status line, and (name, value) of each header in order; a line without a colon has no value."""
+    status, headers = None, []
+    for at, line in enumerate(HEADER_END.split(head)):
+        if not at and line.startswith("HTTP/"):
+            status = line
+        elif line[:1] in (" ", "\t") and headers:
+            # An indented line goes on with the value before it.
+            headers[-1][1] = f"{headers[-1][1] or ''} {line.strip()}".strip()
+        elif line.strip():
+            name, colon, value = line.partition(":")
+            headers.append([name.strip(), value.strip() if colon else None])
+    return status, headers
+
+
 def derived(record_id: str, uri: str, date: str | None, headers: str, payload: str) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     source = digest(payload.encode("utf-8", "surrogatepass"))
     title = TITLE.search(payload)
+    status, fields = parsed_headers(headers)
     about = {
         "title": html.unescape(" ".join(title[1].split())) if title else None,
         "links": links(payload, uri),
-        "http_headers": dict(line.split(": ", 1) for line in headers.splitlines() if ": " in line),
+        "http_status": status,
+        "http_headers": fields,
     }
     blocks = [("metadata", "application/json", json.dumps(about, ensure_ascii=False)), ("conversion", "text/plain", plain_text(payload))]
     rows = []

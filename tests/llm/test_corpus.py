@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -209,12 +210,20 @@ def test_archive_records_refer_to_their_response(spark, scratch):
     rows = [("<urn:uuid:1>", "http://e.example/a/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", page), (None, None, None, None, None)]
     records = archives.derivatives(spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_headers string, payload string"))
     about, text = sorted(records.where("refers_to = '<urn:uuid:1>'").collect(), key=lambda r: r.type, reverse=True)
-    assert text.block == "A & B\nHello there\nx" and '"http://e.example/x"' in about.block and '"Server": "s"' in about.block
+    assert text.block == "A & B\nHello there\nx" and '"http://e.example/x"' in about.block and '["Server", "s"]' in about.block
     assert text.source_digest == about.source_digest == archives.digest(page.encode())
     files = archives.write_archives(records, f"file://{scratch}/warc").collect()
     assert sum(f.records for f in files) == 4 and all(os.path.exists(f.path) for f in files)
 
 
+def test_archive_records_keep_the_status_line_and_every_header():
+    # Made-up headers: repeated, without a space, with colons in the value, and over two lines.
+    head = "HTTP/1.1 404 Not Found\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nVia:1.1 x\r\nLink: <http://e.example/>\r\n ; rel=next\r\n\r\n"
+    about = json.loads(archives.derived("<urn:uuid:1>", "http://e.example/", None, head, "")[0][-1])
+    assert about["http_status"] == "HTTP/1.1 404 Not Found"
+    assert about["http_headers"] == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"], ["Via", "1.1 x"], ["Link", "<http://e.example/> ; rel=next"]]
+
+
 def test_empty_tables_give_empty_results(docs, work):
     none = docs.limit(0)
     for found in (exact_copies.exact_copies(none, work), near_copies.near_copies(none, work), packing.pack(none, work), token_files.token_file_index(none, work), mixing.mix(none, work), personal_data.personal_data(none, work), licences.licence_notices(none)):
