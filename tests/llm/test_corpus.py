@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from logmart.llm import archives, exact_copies, licences, mixing, near_copies, nearest, packing, personal_data, quality, token_files, tokens
 
+from .conftest import prose
+
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -157,6 +159,15 @@ def test_words_far_from_a_value_disclose_it_wherever_they_occur(spark, work):
     assert {k: v for k, v in found.items() if v} == {0: ["Zorro", "zorro"], 1: ["Zorro", "zorro"]}
 
 
+def test_two_meetings_can_disclose_a_value_but_one_or_copies_cannot(spark, work):
+    # Made-up addresses: two unlike texts, one text alone, and two near copies.
+    texts = [f"Zorro {' '.join(prose(i, 40))} x@y.example" for i in (11, 12)]
+    texts += [f"Single {' '.join(prose(13, 40))} only@b.example", *(f"Copied {' '.join(prose(14, 40))} c@d.example v{i}" for i in (1, 2))]
+    texts += [" ".join(prose(i, 20)) for i in range(100, 2100)]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), work).collect()
+    assert {texts[r.doc_id][s.start : s.end] for r in rows for s in r.spans if s.kind == 4} == {"Zorro"}
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rows = [(i, ("good plain words here " if i % 2 else "$$$ %%% BAD### ") * (5 + i % 9), None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (400, None, None), (401, "", 3)], "doc_id bigint, text string, n_chars bigint")
