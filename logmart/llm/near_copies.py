@@ -30,7 +30,7 @@ BANDS = REGISTERS // BAND
 # Estimates this many standard errors below the threshold still go to the full sets.
 ERRORS = 5
 
-SKETCH = "doc_id bigint, n_shingles bigint, low bigint, high bigint, registers binary, bands array<bigint>"
+SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, low bigint, high bigint, registers binary, bands array<bigint>"
 
 
 def _registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -82,6 +82,11 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return (equal - chance) / (1 - chance)
 
 
+def _node(shingles: np.ndarray) -> np.uint64:
+    """Digest that names a shingle set, whatever the id of its document."""
+    return mix(shingles).sum(dtype=np.uint64)
+
+
 def sketches(docs: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
     """Set size, set digest, registers and band keys of each document with words."""
 
@@ -95,19 +100,19 @@ def sketches(docs: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
                 bands = _bands(table).view(np.int64)
                 full = np.zeros((len(sets), 2), np.uint64)
                 for i in some:
-                    full[i] = sets[i].sum(dtype=np.uint64), mix(sets[i]).sum(dtype=np.uint64)
+                    full[i] = sets[i].sum(dtype=np.uint64), _node(sets[i])
                 registers: list[bytes | None] = [None] * len(sets)
                 keys: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sets)
                 for row, i in enumerate(some):
                     registers[i], keys[i] = table[row].tobytes(), bands[row]
                 columns = [
-                    part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(full[:, 0].view(np.int64)), pa.array(full[:, 1].view(np.int64)),
                     pa.array(registers, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "low", "high", "registers", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "low", "high", "registers", "bands"])
 
-    return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(sketch, SKETCH)
+    return docs.select(F.col(doc_id).cast("bigint"), F.col(text), F.xxhash64(text)).mapInArrow(sketch, SKETCH)
 
 
 def _jaccard_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -121,19 +126,20 @@ def _least_estimate(percent: int) -> float:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
-    """Registers and whole shingle set of the documents named by ``ids`` (node)."""
+    """Registers and whole shingle set, by its digest (node), of the documents named by ``ids`` (id)."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = [(k, s) for k, s in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), words), strict=True) if len(s)]
+                found = [s for s in shingle_sets(part.column(1), words) if len(s)]
                 if found:
-                    registers = [r.tobytes() for r in _registers([s for _, s in found])]
-                    columns = [pa.array([k for k, _ in found], pa.int64()), pa.array(registers, pa.binary()), pa.array([s.tobytes() for _, s in found], pa.binary())]
+                    registers = [r.tobytes() for r in _registers(found)]
+                    nodes = np.array([_node(s) for s in found], np.uint64).view(np.int64)
+                    columns = [pa.array(nodes), pa.array(registers, pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["node", "registers", "shingles"])
 
-    chosen = docs.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text")).join(ids, "node", "left_semi")
+    chosen = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
     return chosen.mapInArrow(expand, "node bigint, registers binary, shingles binary")
 
 
@@ -200,29 +206,13 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return blocks.join(sets, "node").groupBy("band", "key", "x", "y").applyInArrow(join_components, "a bigint, b bigint")
 
 
-def near_copies(
-    docs: DataFrame,
-    work: Workspace,
-    words: int = WORDS,
-    percent: int = PERCENT,
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """One row per row of ``docs``: ``n_shingles``, its component of near copies, and whether it stays.
-
-    Two texts are linked when their sets of distinct ``words``-word shingles
-    have a Jaccard similarity of at least ``percent`` hundredths; components
-    follow links of links, and the smallest id of each stays. Equal sets are
-    folded to one document first, so copies are never paired. Large buckets
-    are tested against their first document; whatever components then still
-    share a bucket are compared block by block, so no link between them is
-    lost. Texts without words are linked with nothing. Rows without an id
-    stay, unlinked; rows that share one are taken for one document.
-    """
+def _judged(docs: DataFrame, work: Workspace, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """The columns of ``near_copies``, and ``text_hash`` to tell rows that share an id apart."""
     found = work.keep(sketches(docs, words, doc_id, text), "sketches")
     digest = ["n_shingles", "low", "high"]
     linked = found.where("n_shingles > 0 and doc_id is not null")
-    classes = work.keep(linked.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "classes")
+    classes = work.keep(linked.groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "classes")
+    classes = classes.withColumn("node", F.col("high"))
     rows = classes.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
     first = F.min(F.struct("node", "n_shingles")).alias("first")
     shared = rows.groupBy("band", "key").agg(first, F.count("*").alias("rows")).where("rows > 1")
@@ -233,6 +223,7 @@ def near_copies(
     pairs = work.keep(pairs.distinct(), "pairs")
     crowded = members.where("rows > 2").select("node")
     ids = pairs.select("a").union(pairs.select("b")).union(crowded).toDF("node").distinct()
+    ids = classes.select("node", "id").join(ids, "node", "left_semi").select("id").distinct()
     sets = work.keep(_full_sets(docs, ids, words, doc_id, text), "sets")
     links = work.keep(_confirmed(pairs, sets, percent), "links")
     stars = components(links, work)
@@ -240,17 +231,49 @@ def near_copies(
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     links = links.union(_links_across(labelled, sets, percent))
     stars = components(links, work)
-    named = classes.drop("bands").join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return found.select("doc_id", *digest).join(named, digest, "left").select(
+    own = F.struct("id", "node")
+    starred = classes.select("node", "id").join(stars, "node")
+    stays = starred.groupBy("component").agg(F.min(own).alias("stays"))
+    named = classes.drop("bands").join(starred.join(stays, "component").select("node", "stays"), "node", "left")
+    named = named.select(*digest, F.coalesce("stays", own).alias("stays"))
+    first = F.col("stays.id")
+    return found.select("doc_id", "text_hash", *digest).join(named, digest, "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce(first, "doc_id")).alias("component_id"),
+        F.coalesce((F.col("doc_id") == first) & (F.col("high") == F.col("stays.node")), F.lit(True)).alias("kept"),
     )
 
+def near_copies(
+    docs: DataFrame,
+    work: Workspace,
+    words: int = WORDS,
+    percent: int = PERCENT,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row per row of ``docs``: ``n_shingles``, its component of near copies, and whether it stays.
+
+    Two texts are linked when their sets of distinct ``words``-word shingles
+    have a Jaccard similarity of at least ``percent`` hundredths; components
+    follow links of links, and the smallest id of each stays. Equal sets are
+    folded to one document first, so copies are never paired. Large buckets
+    are tested against their first document; whatever components then still
+    share a bucket are compared block by block, so no link between them is
+    lost. Texts without words are linked with nothing. Rows without an id
+    stay, unlinked; of rows that share one, those with equal sets are taken for
+    one document.
+    """
+    return _judged(docs, work, words, percent, doc_id, text).drop("text_hash")
+
 
 def drop_near_copies(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component of near copies, all columns unchanged."""
-    gone = near_copies(docs, work, doc_id=doc_id, text=text).where("not kept").select(F.col("doc_id").alias("__gone"))
+    """``docs`` with one document of each component of near copies, all columns unchanged.
+
+    Rows are told apart by id and text together, so repeated ids do no harm.
+    """
+    judged = _judged(docs, work, WORDS, PERCENT, doc_id, text).where("not kept")
+    gone = judged.select(F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__text"))
     gone = work.keep(gone.distinct(), "gone")
-    return docs.join(gone, docs[doc_id] == gone["__gone"], "left_anti")
+    return docs.join(gone, (docs[doc_id] == gone["__gone"]) & (F.xxhash64(docs[text]) == gone["__text"]), "left_anti")

@@ -60,6 +60,13 @@ def test_near_copies_match_all_pairs(docs, work):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {k: (len(sets[k]), c, k == c) for k, c in component.items()}
 
 
+def test_near_copies_with_a_repeated_id_take_no_other_text_along(spark, work):
+    a, b = prose(5, 80), prose(6, 80)
+    texts = [(1, " ".join(a)), (2, " ".join([*a[:-1], "end"])), (2, " ".join(b)), (1, " ".join(prose(7, 80))), (3, " ".join([*b[:-1], "end"]))]
+    left = near_copies.drop_near_copies(spark.createDataFrame(texts, "doc_id bigint, text string"), work)
+    assert sorted(map(tuple, left.collect())) == sorted([texts[0], texts[2], texts[3]])
+
+
 def test_packing_keeps_every_token_once(docs, work):
     pieces = packing.pack(docs, work).collect()
     ids = {r.doc_id: whole_ids(r.text) for r in docs.collect()}
