@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import Workspace
-from . import exact_copies, licences, mixing, near_copies, nearest, packing, personal_data, quality, token_files
+from . import exact_copies, licences, mixing, near_copies, nearest, packing, personal_data, phrases, quality, resampling, sharding, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,3 +62,27 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts, white space aside, and the row of each that stays."""
     return exact_copies.exact_copies(_read(spark, data_dir, "documents"), Workspace(spark))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 contiguous shards of nearly equal size in bytes."""
+    placed = sharding.sharded(_read(spark, data_dir, "documents"), Workspace(spark))
+    return placed.select(
+        "doc.doc_id",
+        "size",
+        F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest two- and three-word collocations of each language."""
+    return phrases.collocations(_read(spark, data_dir, "documents"), Workspace(spark))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the 5% drawn by it."""
+    return resampling.resampled(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), Workspace(spark))

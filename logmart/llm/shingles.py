@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are hashed in one step; a longer text is a step of its own.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 5
 SHORT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -34,6 +34,14 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans of ``data`` that begin at ``first`` and end before ``last``."""
+    up, down = _powers(max(18, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values()[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text, and where each text's words begin.
 
@@ -49,10 +57,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[offsets[offsets < len(data)]] = True
     first = np.flatnonzero(inside & begins[:-1])
     last = np.flatnonzero(inside & (begins[1:] | np.append(~inside[1:], True))) + 1
-    up, down = _powers(max(20, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[lower] * up[: len(data)], out=sums[1:])
-    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)), np.searchsorted(first, offsets)
+    return span_hashes(lower, first, last), np.searchsorted(first, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
