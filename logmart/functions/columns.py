@@ -131,23 +131,28 @@ def catalogue_event_id(params: str | Column) -> Column:
     return F.when(first.getField("key") == F.lit(EVENT_ID_KEY), first.getField("value").getField("int_value"))
 
 
-def keyed_int(params: str | Column, key: str = SESSION_KEY) -> Column:
-    """``int_value`` of the first parameter keyed exactly ``key`` with an integer.
+def keyed_value(params: str | Column, key: str, field: str) -> Column:
+    """``field`` of the first parameter keyed exactly ``key`` that has one.
 
     The first exact key is found with ``array_position`` on the nested key
-    array (compiled code); only when that parameter holds no integer does the
+    array (compiled code); only when that parameter has no such value does the
     element-wise search run.
     """
     params = col(params)
     first = F.array_position(params.getField("key"), F.lit(key))
-    ints = params.getField("value").getField("int_value")
-    at_first = F.when(first > 0, F.element_at(ints, first.cast("int")))
+    values = params.getField("value").getField(field)
+    at_first = F.when(first > 0, F.element_at(values, first.cast("int")))
     hits = F.filter(
         params,
-        lambda p: (p.getField("key") == F.lit(key)) & p.getField("value").getField("int_value").isNotNull(),
+        lambda p: (p.getField("key") == F.lit(key)) & p.getField("value").getField(field).isNotNull(),
     )
-    search = F.get(hits, 0).getField("value").getField("int_value")
-    return F.when(first == 0, F.lit(None).cast("bigint")).when(at_first.isNotNull(), at_first).otherwise(search)
+    search = F.get(hits, 0).getField("value").getField(field)
+    return F.when(first > 0, F.coalesce(at_first, search))
+
+
+def keyed_int(params: str | Column, key: str = SESSION_KEY) -> Column:
+    """``int_value`` of the first parameter keyed exactly ``key`` with an integer."""
+    return keyed_value(params, key, "int_value")
 
 
 def keys_and_ints(params: str | Column) -> Column:

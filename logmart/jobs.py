@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import activity, approx, events, forecast, hygiene, quality, sessions
+from .operators import activity, approx, events, forecast, hygiene, journeys, quality, sessions
 from .plans import marts, refresh
 from .sources import tables
+from .sources.workspace import Workspace
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +192,19 @@ def session_param_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_param_audit(_dated(spark, data_dir))
 
 
+# --- journeys -----------------------------------------------------------------------------------
+
+
+def viewing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and platform, users who got from opening the service to a title, to playing it, to its end."""
+    return journeys.viewing_funnel(_dated(spark, data_dir), Workspace(spark))
+
+
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue credited to the last push opened in the week before."""
+    return journeys.campaign_revenue(_log(spark, data_dir), Workspace(spark))
+
+
 # --- catalogue and quality ---------------------------------------------------------------------
 
 
@@ -247,7 +261,7 @@ def event_log_dedup(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write the log without client retries and return the written table."""
     output = output or tables.work_dir(spark) + "/event_log_dedup"
     tables.write_log(hygiene.event_log_dedup(_log(spark, data_dir)), output)
-    return tables.read_event_log(spark, output)
+    return tables.log_table(spark, output).read().drop(tables.LOG_DATE)
 
 
 def event_log_quarantine(

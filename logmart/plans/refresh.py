@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators import events
 from ..sources import schemas, tables
+from ..sources.dated import DateRange
 from . import marts
 
 
@@ -42,10 +43,6 @@ def _rows_for(
     )
 
 
-def _between(start: dt.date, end: dt.date):
-    return F.col("event_date").between(F.lit(start), F.lit(end))
-
-
 def refresh_day(
     log: DataFrame,
     catalog: DataFrame,
@@ -60,8 +57,9 @@ def refresh_day(
     """Build the mart for ``run_date - lag_days`` and replace that date in ``target``.
 
     Mart A runs with ``lag_days=0`` and layout ``"A"``; Mart B processes the
-    day before its run date (``lag_days=1``, layout ``"B"``). Returns the
-    target's rows of the processed date as written.
+    day before its run date (``lag_days=1``, layout ``"B"``). ``target`` is a
+    path or the name of a catalog table. Returns the processed date's rows as
+    written.
     """
     day = C.to_date(run_date) - dt.timedelta(days=lag_days)
     return refresh_range(
@@ -89,8 +87,7 @@ def refresh_range(
     start, end = C.to_date(start), C.to_date(end)
     stamp = loaded_at or C.seoul_wall_clock()
     rows = _rows_for(log, catalog, start, end, stamp, layout, count_mode, "day", segment_join)
-    tables.replace_dates(rows, target, _between(start, end), layout)
-    return tables.read_mart(log.sparkSession, target, layout).where(_between(start, end))
+    return tables.replace_dates(rows, target, DateRange(start, end), layout)
 
 
 def refresh_week(
@@ -110,8 +107,7 @@ def refresh_week(
     first, last = marts.week_dates(C.to_date(run_date))
     stamp = loaded_at or C.seoul_wall_clock()
     rows = _rows_for(log, catalog, first, last, stamp, layout, count_mode, "week", segment_join)
-    tables.replace_dates(rows, target, _between(first, last), layout)
-    return tables.read_mart(log.sparkSession, target, layout).where(_between(first, last))
+    return tables.replace_dates(rows, target, DateRange(first, last), layout)
 
 
 def refresh_dates(
@@ -122,7 +118,7 @@ def refresh_dates(
     layout: str = "A",
     loaded_at: dt.datetime | None = None,
 ) -> None:
-    """Rebuild an arbitrary set of local dates, each from its own events."""
+    """Rebuild an arbitrary set of local dates, each from its own events; dates without events are cleared."""
     if not days:
         return
     stamp = loaded_at or C.seoul_wall_clock()
@@ -130,7 +126,7 @@ def refresh_dates(
     enriched = enriched.where(F.col("event_date").isin(days))
     grain = tables.checkpointed(marts.mart_grain(enriched))
     rows = marts.indicator_rows(enriched, catalog, stamp, layout=layout, grain=grain)
-    tables.replace_dates(rows, target, F.col("event_date").isin(days), layout)
+    tables.replace_dates(rows, target, set(days), layout)
 
 
 def seed_mart(rows: DataFrame, target: str, layout: str = "A") -> None:
@@ -163,7 +159,7 @@ def snapshot_table(source: DataFrame, target: str, limit: int = 1000) -> DataFra
     are materialised before the old target is replaced.
     """
     tables.overwrite_table(source.limit(limit), target)
-    return source.sparkSession.read.schema(source.schema).parquet(target)
+    return tables.read_table(source.sparkSession, target, source.schema)
 
 
 SNAPSHOT_SQL = "SELECT * FROM event_catalog LIMIT 1000"

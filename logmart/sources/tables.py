@@ -1,26 +1,29 @@
 """Reading the inputs and writing logs and marts.
 
-Written logs and marts are Parquet folders partitioned by local date, so a
-date filter opens that date's files alone, and jobs that replace different
-dates never touch each other's files.
+Every table is given as a path or as the name of a catalog table. Written
+logs and marts are partitioned by local date, so a date filter opens that
+date's files alone, and jobs that replace different dates never touch each
+other's files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Container
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
-from . import schemas
-from .workspace import Workspace, file_system
+from . import footers, schemas
+from .dated import DatedTable, DateRange, is_path
+from .workspace import Workspace
 
-# Folder column of written logs: the local date of the event.
+# Partition column of written logs: the local date of the event.
 LOG_DATE = "local_date"
+LOG_TABLE = T.StructType([*schemas.EVENT_LOG.fields, T.StructField(LOG_DATE, T.DateType())])
 MART_DATE = "event_date"
 
 
@@ -28,54 +31,72 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _check_columns(found: T.StructType, declared: T.StructType, path: str) -> None:
-    """Raise unless every declared column is there with its type, nested fields included."""
-    types = {f.name: f.dataType.simpleString() for f in found}
-    wrong = [f"{f.name} is {types.get(f.name, 'missing')}" for f in declared if types.get(f.name) != f.dataType.simpleString()]
-    if wrong:
-        raise ValueError(f"{path} does not have the declared columns: {', '.join(wrong)}")
+def read_table(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from the table at a path or known by name."""
+    rows = spark.read.schema(schema).parquet(source) if is_path(source) else spark.table(source)
+    return rows.select(*schema.fieldNames())
+
+
+def log_table(spark: SparkSession, target: str) -> DatedTable:
+    """The log partitioned by local date at ``target``, as :func:`write_log` writes it."""
+    return DatedTable(spark, target, LOG_TABLE, LOG_DATE, large=True)
+
+
+def mart_table(spark: SparkSession, target: str, layout: str = "A") -> DatedTable:
+    return DatedTable(spark, target, schemas.MART_SCHEMAS[layout], MART_DATE)
 
 
 def read_event_log(
-    spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+    spark: SparkSession, source: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:
     """Read the event log with its declared schema.
 
     A file that lacks a declared column, or has it with another type, fails
-    the read. In a folder written by :func:`write_log`, ``start`` and ``end``
-    select local dates by their folders; elsewhere they filter on event time.
+    the read; the footers of all files that would be read are checked. In a
+    log written by :func:`write_log`, ``start`` and ``end`` select local dates
+    by their partitions, and no others are listed; elsewhere they filter on
+    event time.
     """
-    found = spark.read.parquet(path).schema
-    _check_columns(found, schemas.EVENT_LOG, path)
-    if LOG_DATE not in found.fieldNames():
-        log = spark.read.schema(schemas.EVENT_LOG).parquet(path)
+    days = DateRange(C.to_date(start or dt.date.min), C.to_date(end or dt.date.max))
+    dated = log_table(spark, source)
+    if not is_path(source):
+        log = spark.table(source)
+        footers.check_columns(log.schema, schemas.EVENT_LOG, source)
+        by_date = LOG_DATE in log.columns
     else:
-        log = spark.read.schema(T.StructType([*schemas.EVENT_LOG.fields, T.StructField(LOG_DATE, T.DateType())])).parquet(path)
-        for bound, keeps in ((start, F.col(LOG_DATE).__ge__), (end, F.col(LOG_DATE).__le__)):
-            log = log if bound is None else log.where(keeps(F.lit(C.to_date(bound))))
+        by_date = bool(dated.dates())
+        log = dated.read(days) if by_date else spark.read.schema(schemas.EVENT_LOG).parquet(source)
+        footers.check_files(log, schemas.EVENT_LOG)
+    if by_date and start is not None:
+        log = log.where(F.col(LOG_DATE) >= F.lit(days.start))
+    if by_date and end is not None:
+        log = log.where(F.col(LOG_DATE) <= F.lit(days.end))
     within = C.local_days_predicate("event_timestamp", start, end)
     return (log if within is None else log.where(within)).select(*schemas.EVENT_LOG_COLUMNS)
 
 
+def with_log_date(rows: DataFrame) -> DataFrame:
+    """Log rows with the date that partitions written logs."""
+    return rows.select(*schemas.EVENT_LOG_COLUMNS).withColumn(LOG_DATE, C.local_date("event_timestamp"))
+
+
 def write_log(rows: DataFrame, path: str) -> None:
     """Write log rows as one folder per local event date, sorted by event time.
 
     Rows are brought together by date first, in partitions that Spark merges
     or splits by size, so a date has few files whatever the number of tasks.
     """
-    dated = rows.select(*schemas.EVENT_LOG_COLUMNS).withColumn(LOG_DATE, C.local_date("event_timestamp"))
-    by_date = dated.hint("rebalance", F.col(LOG_DATE)).sortWithinPartitions(LOG_DATE, "event_timestamp")
+    by_date = with_log_date(rows).hint("rebalance", F.col(LOG_DATE)).sortWithinPartitions(LOG_DATE, "event_timestamp")
     by_date.write.mode("overwrite").partitionBy(LOG_DATE).parquet(path)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.EVENT_CATALOG).parquet(path)
+def read_catalog(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, schemas.EVENT_CATALOG)
 
 
-def read_mart(spark: SparkSession, path: str, layout: str = "A") -> DataFrame:
-    """Read a mart folder (or a single file) in load column order."""
-    schema = schemas.MART_SCHEMAS[layout]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_mart(spark: SparkSession, source: str, layout: str = "A") -> DataFrame:
+    """Read a mart (or a single file of mart rows) in load column order."""
+    return read_table(spark, source, schemas.MART_SCHEMAS[layout])
 
 
 def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
@@ -98,45 +119,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return Workspace(df.sparkSession).keep(df)
 
 
-def _write_dates(rows: DataFrame, target: str, mode: str) -> None:
-    (
-        rows.hint("rebalance", F.col(MART_DATE))
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MART_DATE)
-        .parquet(target)
-    )
-
-
-def replace_dates(rows: DataFrame, target: str, dates: Column, layout: str = "A") -> None:
-    """Replace the mart dates selected by the predicate ``dates`` with ``rows``.
+def replace_dates(rows: DataFrame, target: str, days: Container[dt.date], layout: str = "A") -> DataFrame:
+    """Make ``rows``, which must lie on ``days``, all that a mart holds of them; return the rows as written.
 
-    ``rows`` must hold only rows of selected dates. Their folders are swapped
-    in by one dynamic partition overwrite: a failed job keeps the old rows, a
-    rerun leaves one copy, and other dates are neither read nor written.
-    Selected dates without new rows end with no rows. Columns are bound by name.
+    A failed job keeps the old rows, a rerun leaves one copy, and other dates
+    are neither read nor written. Dates without new rows end with no rows.
     """
     spark = rows.sparkSession
-    fresh = checkpointed(rows.select(*schemas.MART_SCHEMAS[layout].fieldNames()))
-    old = read_if_written(spark, schemas.MART_SCHEMAS[layout], target)
-    emptied = []
-    if old is not None:
-        stored = old.where(dates).select(MART_DATE).distinct()
-        emptied = stored.join(fresh.select(MART_DATE).distinct(), MART_DATE, "left_anti").collect()
-    _write_dates(fresh, target, "overwrite")
-    for row in emptied:
-        clear_date(spark, target, row[MART_DATE], layout)
-
-
-def clear_date(spark: SparkSession, target: str, day: dt.date, layout: str = "A") -> None:
-    """Leave no rows in one date's folder: overwrite it with an empty frame."""
-    empty = spark.createDataFrame([], schemas.MART_SCHEMAS[layout]).drop(MART_DATE)
-    empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{MART_DATE}={day.isoformat()}")
+    return mart_table(spark, target, layout).replace(rows, days, Workspace(spark))
 
 
 def write_mart(rows: DataFrame, target: str, layout: str = "A", mode: str = "append") -> None:
-    """Write mart rows into their dates' folders, columns bound by name."""
-    _write_dates(rows.select(*schemas.MART_SCHEMAS[layout].fieldNames()), target, mode)
+    """Write mart rows into their dates' partitions, columns bound by name."""
+    mart_table(rows.sparkSession, target, layout).write(rows.select(*schemas.MART_SCHEMAS[layout].fieldNames()), mode)
 
 
 def rewrite_dates(rows: DataFrame, target: str, layout: str = "A") -> None:
@@ -150,19 +145,15 @@ def append_rows(rows: DataFrame, target: str, layout: str = "A") -> None:
 
 
 def overwrite_table(rows: DataFrame, target: str) -> None:
-    """Replace a whole unpartitioned table.
+    """Replace a whole unpartitioned table, at a path or known by name.
 
-    The new table is written beside the old one and takes its name once it
-    is whole, so a run that fails leaves the old table as it was. The old
-    table stays beside it, its name ending in ``-old`` and a unique suffix.
+    The rows are computed and kept aside before the old table is touched, so a
+    run that fails leaves it as it was; no old copy stays. The new columns
+    take the place of the old ones, whatever those were.
     """
-    spark, name = rows.sparkSession, target.rstrip("/")
-    fresh, old = (f"{name}-{kind}-{uuid.uuid4().hex}" for kind in ("new", "old"))
-    rows.write.parquet(fresh)
-    files, place = file_system(spark, name)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    if files.exists(place) and not files.rename(place, path(old)):
-        raise OSError(f"cannot move {name}")
-    if not files.rename(path(fresh), place):
-        files.rename(path(old), place)
-        raise OSError(f"cannot move the new table to {name}")
+    with Workspace(rows.sparkSession) as work:
+        writer = work.keep(rows, "rows").write.mode("overwrite")
+        if is_path(target):
+            writer.parquet(target)
+        else:
+            writer.format("parquet").saveAsTable(target)

@@ -14,7 +14,7 @@ import os
 import pytest
 
 from logmart import jobs
-from logmart.operators import activity, events, hygiene, quality, sessions
+from logmart.operators import activity, events, hygiene, journeys, quality, sessions
 from logmart.plans import marts, refresh
 
 from .compare import assert_same_rows
@@ -46,6 +46,8 @@ CASES = {
     "gap_sessions": (jobs.gap_sessions, sessions.GAP_SESSIONS_SQL),
     "weekly_session_totals": (jobs.weekly_session_totals, sessions.WEEKLY_SESSION_TOTALS_SQL),
     "session_param_audit": (jobs.session_param_audit, sessions.SESSION_PARAM_AUDIT_SQL),
+    "viewing_funnel": (jobs.viewing_funnel, journeys.VIEWING_FUNNEL_SQL),
+    "campaign_revenue": (jobs.campaign_revenue, journeys.CAMPAIGN_REVENUE_SQL),
     "log_quality": (jobs.log_quality, quality.LOG_QUALITY_SQL),
     "log_quality_by_event": (jobs.log_quality_by_event, quality.LOG_QUALITY_BY_EVENT_SQL),
     "wrong_event_report": (jobs.wrong_event_report, quality.WRONG_EVENT_REPORT_SQL),
