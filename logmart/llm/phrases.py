@@ -32,8 +32,8 @@ PARTITION_BYTES = 16 << 20
 # Bytes of text cut into phrases in one step; a longer text is a step of its own.
 STEP_BYTES = 1 << 20
 # Fingerprints that a task counts before it sends them on, and how many go into one row.
-HELD_PHRASES = 2_000_000
-ROW_PHRASES = 1024
+HELD_PHRASES = 1_000_000
+ROW_PHRASES = 512
 # Bits of the filter that tells the second pass what survived: 32 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 28
 # Rows that one task may rank.
@@ -175,7 +175,8 @@ def frequent_phrases(docs: DataFrame, partitions: int, least: int) -> DataFrame:
     def packed(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
         part, keys = _fingerprints(hashes, partitions)
-        counts = counts.astype(np.uint32)
+        # A phrase that has reached the threshold here needs no higher count.
+        counts = np.minimum(counts, least).astype(np.min_scalar_type(least))
         edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
         cuts = np.unique(np.concatenate([edges, np.arange(0, len(part), ROW_PHRASES)])).astype(np.int64)
         spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=True)) if len(cuts) else []
@@ -189,12 +190,12 @@ def frequent_phrases(docs: DataFrame, partitions: int, least: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, summary = None, Summary(least, mass)
         for batch in batches:
-            for part, keys, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for part, keys, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 if part != current:
                     if current is not None:
                         yield positions(current, summary)
                     current, summary = part, Summary(least, mass)
-                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32))
+                summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.min_scalar_type(least)))
         if current is not None:
             yield positions(current, summary)
 
