@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import activity, approx, events, forecast, hygiene, journeys, quality, sessions
+from .operators import activity, approx, catalogue, churn, content, events, forecast, hygiene, journeys, quality, sessions
 from .plans import marts, refresh
 from .sources import tables
 from .sources.workspace import Workspace
@@ -167,6 +167,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_summary(_log(spark, data_dir))
 
 
+def session_length_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of client session length per platform and app version, to compare releases."""
+    return sessions.session_length_by_platform(_log(spark, data_dir))
+
+
 def daily_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions begun, crossing midnight, mean events and length per start date."""
     return sessions.daily_session_stats(sessions.session_summary(_log(spark, data_dir)))
@@ -205,6 +210,14 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.campaign_revenue(_log(spark, data_dir), Workspace(spark))
 
 
+def daily_content_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the mart of titles for every date of the log and return it as stored."""
+    work = Workspace(spark)
+    output = output or work.folder("content-mart")
+    content.refresh_content(_log(spark, data_dir), output, work)
+    return content.content_mart(spark, output).read()
+
+
 # --- catalogue and quality ---------------------------------------------------------------------
 
 
@@ -213,6 +226,14 @@ def expected_param_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.expected_param_counts(_catalog(spark, data_dir))
 
 
+def catalogue_from_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Derive a catalogue from all logged events, write it as a table the marts can use, and return its evidence."""
+    work = Workspace(spark)
+    found = work.keep(catalogue.catalogue_from_log(_enriched(spark, data_dir), work), "catalogue")
+    catalogue.write_catalogue(found, output or work.folder("event-catalogue"))
+    return found
+
+
 def log_quality(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Logged and wrong event-catalogue pairs per date, platform and version."""
     return quality.log_quality(_enriched(spark, data_dir, start, end), _catalog(spark, data_dir))
@@ -320,6 +341,15 @@ def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.dau_forecast(_dated(spark, data_dir))
 
 
+# Cut-off of the churn scores when none is given.
+CHURN_CUT = dt.date(2024, 1, 31)
+
+
+def user_churn_scores(spark: SparkSession, data_dir: str, cut: dt.date = CHURN_CUT) -> DataFrame:
+    """Probability of every recently active user to stay away for the four weeks after ``cut``."""
+    return churn.churn_scores(_log(spark, data_dir), cut, Workspace(spark))
+
+
 def wrong_log_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments and dates whose wrong-event share leaves its usual level."""
     return forecast.wrong_log_anomaly(_enriched(spark, data_dir), _catalog(spark, data_dir))

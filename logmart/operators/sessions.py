@@ -309,3 +309,85 @@ SELECT event_date,
   CAST(count(*) AS BIGINT) AS events
 FROM l GROUP BY 1, 2
 """
+
+
+# Quantiles of the session length report, in hundredths.
+LENGTH_QUANTILES = (25, 50, 75, 90)
+
+
+def session_releases(log: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
+    """One row per client session with its length, platform and app version.
+
+    A session's platform is the one most of its events name, and its version
+    the one most of its events on that platform name; ties go to the smallest
+    string. Events are first counted per session, platform and version, so
+    that a session with many events is reduced before the shuffle.
+    """
+    sid = C.keyed_int("event_params", key).alias("ga_session_id")
+    version = F.col("app_info").getField("version").cast("string").alias("version")
+    tagged = log.select(USER, sid, F.unix_micros("event_timestamp").alias("t"), "platform", version).where(F.col("ga_session_id").isNotNull())
+    span = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")]
+    counted = tagged.groupBy(USER, "ga_session_id", "platform", "version").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("n")
+    )
+    # The smallest pair of negated count and string is the most frequent string, ties to the smallest.
+    most = F.min(F.when(F.col("version").isNotNull(), F.struct(-F.col("n"), "version"))).getField("version").alias("version")
+    platforms = counted.groupBy(USER, "ga_session_id", "platform").agg(*span, most)
+    chosen = F.min(F.when(F.col("platform").isNotNull(), F.struct(-F.col("n"), "platform", "version"))).alias("chosen")
+    nameless = F.min(F.when(F.col("platform").isNull(), F.col("version"))).alias("nameless")
+    return platforms.groupBy(USER, "ga_session_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), chosen, nameless).select(
+        USER,
+        "ga_session_id",
+        (F.col("last") - F.col("first")).alias("micros"),
+        F.col("chosen.platform").alias("platform"),
+        F.when(F.col("chosen").isNull(), F.col("nameless")).otherwise(F.col("chosen.version")).alias("version"),
+    )
+
+
+def session_length_by_platform(log: DataFrame, quantiles: Sequence[int] = LENGTH_QUANTILES) -> DataFrame:
+    """Exact quantiles of session length per platform and app version, nulls being groups.
+
+    Sessions are counted per length. Running sums over whole seconds find the
+    second that holds each quantile, and running sums within that second find
+    the length, so no task sorts all sessions of a large group.
+    """
+    # An array compares its null elements as equal, so null groups can be joined.
+    release = F.array("platform", "version").alias("release")
+    lengths = session_releases(log).groupBy(release, "micros").agg(F.count("*").alias("n"))
+    lengths = checkpointed(lengths.withColumn("second", F.floor(F.col("micros") / 1_000_000)))
+    seconds = lengths.groupBy("release", "second").agg(F.sum("n").alias("n"))
+    up_to = Window.partitionBy("release").orderBy("second")
+    seconds = seconds.withColumn("upto", F.sum("n").over(up_to)).withColumn("all", F.sum("n").over(Window.partitionBy("release")))
+    wanted = F.explode(F.array(*map(F.lit, quantiles))).alias("q")
+    # Position q of n values, rounded up, in whole numbers.
+    places = seconds.select("*", wanted).withColumn("place", F.floor((F.col("all") * F.col("q") + 99) / 100))
+    places = places.where("place <= upto and place > upto - n").select("release", "second", "all", "q", (F.col("place") - F.col("upto") + F.col("n")).alias("place"))
+    within = Window.partitionBy("release", "second").orderBy("micros")
+    found = lengths.join(places.select("release", "second").distinct(), ["release", "second"], "left_semi")
+    found = found.withColumn("upto", F.sum("n").over(within)).join(places, ["release", "second"]).where("place <= upto")
+    values = found.groupBy("release", "all", "q").agg((F.min("micros") / F.lit(1_000_000.0)).alias("value"))
+    columns = [F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{q}_seconds") for q in quantiles]
+    return values.groupBy("release", "all").agg(*columns).select(
+        F.get("release", 0).alias("platform"), F.get("release", 1).alias("version"), F.col("all").alias("sessions"),
+        *[f"p{q}_seconds" for q in quantiles],
+    )
+
+
+SESSION_LENGTH_BY_PLATFORM_SQL = """
+WITH s AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, platform, app_info.version AS version,
+         list_filter(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)[1].value.int_value AS sid
+  FROM event_log),
+e AS (SELECT * FROM s WHERE sid IS NOT NULL),
+d AS (SELECT u, sid, (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS seconds FROM e GROUP BY ALL),
+p AS (SELECT u, sid, platform FROM e WHERE platform IS NOT NULL GROUP BY u, sid, platform
+      QUALIFY row_number() OVER (PARTITION BY u, sid ORDER BY count(*) DESC, platform) = 1),
+r AS (SELECT d.*, p.platform FROM d LEFT JOIN p ON d.u IS NOT DISTINCT FROM p.u AND d.sid = p.sid),
+v AS (SELECT e.u, e.sid, e.version FROM e JOIN r ON e.u IS NOT DISTINCT FROM r.u AND e.sid = r.sid
+        AND (r.platform IS NULL OR e.platform = r.platform)
+      WHERE e.version IS NOT NULL GROUP BY e.u, e.sid, e.version
+      QUALIFY row_number() OVER (PARTITION BY e.u, e.sid ORDER BY count(*) DESC, e.version) = 1)
+SELECT r.platform, v.version, count(*) AS sessions, quantile_disc(seconds, 0.25) AS p25_seconds, quantile_disc(seconds, 0.5) AS p50_seconds,
+       quantile_disc(seconds, 0.75) AS p75_seconds, quantile_disc(seconds, 0.9) AS p90_seconds
+FROM r LEFT JOIN v ON r.u IS NOT DISTINCT FROM v.u AND r.sid = v.sid GROUP BY ALL
+"""

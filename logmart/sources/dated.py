@@ -53,6 +53,9 @@ class DatedTable:
     def _folder(self, day: dt.date) -> str:
         return f"{self.target}/{self.date}={day.isoformat()}"
 
+    def _empty(self) -> DataFrame:
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+
     def exists(self) -> bool:
         if self.named:
             return self.spark.catalog.tableExists(self.target)
@@ -82,7 +85,7 @@ class DatedTable:
             return rows.select(*names)
         stored = self.dates(days)
         if not stored:
-            return self.spark.createDataFrame([], self.schema)
+            return self._empty()
         if self.named:
             return self.spark.table(self.target).where(F.col(self.date).isin(stored)).select(*names)
         reader = self.spark.read.schema(self.schema).option("basePath", self.target)
@@ -116,7 +119,7 @@ class DatedTable:
             parts = ", ".join(f"PARTITION ({self.date} = DATE'{d.isoformat()}')" for d in days)
             self.spark.sql(f"ALTER TABLE {self.target} DROP IF EXISTS {parts}")
             return
-        empty = self.spark.createDataFrame([], self.schema).drop(self.date)
+        empty = self._empty().drop(self.date)
         with ThreadPoolExecutor(CLEARED_TOGETHER) as pool:
             list(pool.map(lambda day: empty.write.mode("overwrite").parquet(self._folder(day)), days))
 

@@ -70,3 +70,17 @@ USER_INDICATOR_MART = T.StructType(
 USER_INDICATOR_MART_COLUMNS = USER_INDICATOR_MART.fieldNames()
 
 MART_SCHEMAS = {"A": INDICATOR_MART, "B": USER_INDICATOR_MART}
+
+# Daily mart of the titles in the service.
+CONTENT_MART = T.StructType(
+    [
+        T.StructField("event_date", _DT),
+        T.StructField("content_id", _L),
+        T.StructField("plays", _L),
+        T.StructField("viewers", _L),
+        T.StructField("mean_watch_ratio", _D),
+        T.StructField("wishes", _L),
+        T.StructField("ratings", _L),
+        T.StructField("mean_rating", _D),
+    ]
+)

@@ -14,7 +14,7 @@ import os
 import pytest
 
 from logmart import jobs
-from logmart.operators import activity, events, hygiene, journeys, quality, sessions
+from logmart.operators import activity, catalogue, content, events, hygiene, journeys, quality, sessions
 from logmart.plans import marts, refresh
 
 from .compare import assert_same_rows
@@ -48,6 +48,9 @@ CASES = {
     "session_param_audit": (jobs.session_param_audit, sessions.SESSION_PARAM_AUDIT_SQL),
     "viewing_funnel": (jobs.viewing_funnel, journeys.VIEWING_FUNNEL_SQL),
     "campaign_revenue": (jobs.campaign_revenue, journeys.CAMPAIGN_REVENUE_SQL),
+    "session_length_by_platform": (jobs.session_length_by_platform, sessions.SESSION_LENGTH_BY_PLATFORM_SQL),
+    "catalogue_from_log": (jobs.catalogue_from_log, catalogue.CATALOGUE_FROM_LOG_SQL),
+    "daily_content_mart": (jobs.daily_content_mart, content.DAILY_CONTENT_MART_SQL),
     "log_quality": (jobs.log_quality, quality.LOG_QUALITY_SQL),
     "log_quality_by_event": (jobs.log_quality_by_event, quality.LOG_QUALITY_BY_EVENT_SQL),
     "wrong_event_report": (jobs.wrong_event_report, quality.WRONG_EVENT_REPORT_SQL),
