@@ -13,7 +13,7 @@ histogram of draws, so documents are not shuffled.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,26 +54,28 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return leveled.select("source", "source_size", "weight", target.alias("target"))
 
 
-def draw_bounds(source: pd.DataFrame) -> pd.DataFrame:
+def draw_bounds(source: pa.Table) -> pa.Table:
     """For one source, the draws below which documents of each size class get a further copy.
 
     ``source`` holds the words by size class and draw. From the longest
     documents down, each class takes the draws that bring the words taken so
     far nearest to the fraction of the words seen so far.
     """
-    first = source.iloc[0]
-    rate = first["target"] / first["source_size"] if first["source_size"] else 0.0
+    size, target = (source.column(c)[0].as_py() for c in ("source_size", "target"))
+    digits, draws, words = (source.column(c).to_numpy() for c in ("digits", "draw", "words"))
+    rate = target / size if size else 0.0
     whole, owed, bounds = int(rate), 0.0, np.zeros(SIZE_CLASSES, np.int64)
-    for digits, rows in sorted(source.groupby("digits"), key=lambda group: -group[0]):
-        rows = rows.sort_values("draw")
-        taken = np.concatenate([[0], rows["words"].cumsum()])
+    for chosen in sorted(set(digits.tolist()), reverse=True):
+        rows = np.flatnonzero(digits == chosen)
+        rows = rows[np.argsort(draws[rows])]
+        taken = np.concatenate([[0], np.cumsum(words[rows])])
         owed += (rate - whole) * taken[-1]
         nearest = int(np.abs(taken - owed).argmin())
         owed -= taken[nearest]
         if nearest:
-            bounds[digits - 1] = rows["draw"].iloc[nearest - 1] + 1
-    found = source.head(1)[["source", "source_size", "target"]]
-    return found.assign(whole=whole, bounds=[bounds.tolist()])
+            bounds[chosen - 1] = draws[rows[nearest - 1]] + 1
+    found = source.slice(0, 1).select(["source", "source_size", "target"])
+    return found.append_column("whole", pa.array([whole])).append_column("bounds", pa.array([bounds.tolist()], pa.list_(pa.int64())))
 
 
 def mixed_copies(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
@@ -92,7 +94,7 @@ def mixed_copies(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text:
     targets = source_targets(work.keep(histogram.groupBy("source").agg(F.sum("words").alias("source_size")), "sizes"))
     named = targets.select(F.col("source").alias("name"), "source_size", "target")
     kind = docs.schema[source].dataType.simpleString()
-    bounds = histogram.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").groupBy("source").applyInPandas(
+    bounds = histogram.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").groupBy("source").applyInArrow(
         draw_bounds, f"source {kind}, source_size bigint, target double, whole bigint, bounds array<bigint>"
     )
     bounds = work.keep(bounds, "bounds")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import Workspace
@@ -24,13 +24,12 @@ PERCENT = 80
 REGISTER_BITS = 8
 REGISTERS = 1 << REGISTER_BITS
 MANTISSA_BITS = 10
-# Six registers a band: two sets at 0.8 share none of the 42 bands once in 300,000 pairs.
-BAND = 6
-BANDS = REGISTERS // BAND
-# Estimates this many standard errors below the threshold still go to the full sets.
-ERRORS = 5
+# How likely two sets just at the threshold may share no band.
+MISSED = 1e-6
+# Estimates up to this many standard errors below the threshold still go to the full sets.
+ERRORS = 7
 
-SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, low bigint, high bigint, registers binary, bands array<bigint>"
+SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>"
 
 
 def _registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -63,11 +62,19 @@ def _registers(sets: list[np.ndarray]) -> np.ndarray:
 _LENDERS = mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS).argsort(axis=1).argsort(axis=1).astype(np.uint16)
 
 
-def _bands(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of each row."""
-    parts = registers[:, : BANDS * BAND].reshape(-1, BANDS, BAND).astype(np.uint64)
+def band_size(percent: int) -> int:
+    """The most registers that a band may have for pairs at the threshold to share one."""
+    share = percent / 100
+    sizes = range(1, REGISTERS + 1)
+    return max([n for n in sizes if (1 - share**n) ** (REGISTERS // n) <= MISSED], default=1)
+
+
+def _bands(registers: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key per band of ``size`` registers of each row."""
+    count = REGISTERS // size
+    parts = registers[:, : count * size].reshape(-1, count, size).astype(np.uint64)
     keys = np.zeros(parts.shape[:2], np.uint64)
-    for i in range(BAND):
+    for i in range(size):
         keys = mix(keys + parts[:, :, i] + np.uint64(1))
     return keys
 
@@ -87,8 +94,9 @@ def _node(shingles: np.ndarray) -> np.uint64:
     return mix(shingles).sum(dtype=np.uint64)
 
 
-def sketches(docs: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
-    """Set size, set digest, registers and band keys of each document with words."""
+def sketches(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """Set size, set digest and band keys of each document with words."""
+    size = band_size(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,20 +105,19 @@ def sketches(docs: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
                 sets = list(shingle_sets(part.column(1), words))
                 some = np.array([i for i, s in enumerate(sets) if len(s)], dtype=np.int64)
                 table = _registers([sets[i] for i in some])
-                bands = _bands(table).view(np.int64)
+                bands = _bands(table, size).view(np.int64)
                 full = np.zeros((len(sets), 2), np.uint64)
                 for i in some:
                     full[i] = sets[i].sum(dtype=np.uint64), _node(sets[i])
-                registers: list[bytes | None] = [None] * len(sets)
                 keys: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sets)
                 for row, i in enumerate(some):
-                    registers[i], keys[i] = table[row].tobytes(), bands[row]
+                    keys[i] = bands[row]
                 columns = [
                     part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(full[:, 0].view(np.int64)), pa.array(full[:, 1].view(np.int64)),
-                    pa.array(registers, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(keys, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "low", "high", "registers", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "low", "high", "bands"])
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text), F.xxhash64(text)).mapInArrow(sketch, SKETCH)
 
@@ -120,9 +127,17 @@ def _jaccard_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _least_estimate(percent: int) -> float:
-    share = percent / 100
-    return share - ERRORS * np.sqrt(share * (1 - share) / REGISTERS)
+def _may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each pair has to be compared in full, and its estimated similarity.
+
+    Registers say little about sets that fill few of them, so sets with fewer
+    shingles than there are registers are always compared. For others the
+    margin follows from the number of registers that the smaller set fills.
+    """
+    share, least = percent / 100, np.minimum(size_a, size_b)
+    filled = REGISTERS * -np.expm1(-least / REGISTERS)
+    likeness = estimate(a, b, size_a, size_b)
+    return (least < REGISTERS) | (likeness >= share - ERRORS * np.sqrt(share * (1 - share) / filled)), likeness
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
@@ -145,7 +160,6 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int, doc_id: str, text: s
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose registers let them pass and whose full sets reach the threshold."""
-    least = _least_estimate(percent)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +168,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             registers = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (2, 4)]
             sets = [[np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)] for c in (3, 5)]
             sizes = [np.array([len(s) for s in side], dtype=np.float64) for side in sets]
-            likely = estimate(*registers, *sizes) >= least
+            likely, _ = _may_reach(*registers, *sizes, percent)
             linked = [bool(ok) and _jaccard_reaches(x, y, percent) for ok, x, y in zip(likely, *sets, strict=True)]
             yield batch.filter(pa.array(linked, pa.bool_())).select(["a", "b"])
 
@@ -165,50 +179,72 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-# A bucket is compared in blocks of about this many documents.
+# A block of a bucket has about this many documents and shingles at most.
 BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different components that share a bucket (band, key).
 
-    Each pair of blocks of a bucket is one group, so no task holds a whole
-    large bucket. A group returns only the links that join two components.
+    The largest component of a bucket is never compared with itself: its
+    blocks meet those of all other documents, and these meet each other. So a
+    stray document in a large bucket costs one look at each of its documents.
+    Each pair of blocks is one group, which returns only links that join two
+    components.
     """
-    least = _least_estimate(percent)
 
     def join_components(block: pa.Table) -> pa.Table:
         nodes, labels = (block.column(c).to_numpy() for c in ("node", "component"))
+        main = block.column("main").to_numpy()
         registers = np.frombuffer(b"".join(block.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        sets = [np.frombuffer(v, np.uint64) for v in block.column("shingles").to_pylist()]
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.column("shingles")]
         sizes, labels, links = np.array([len(s) for s in sets], dtype=np.float64), labels.copy(), []
-        for i in range(len(nodes) - 1):
-            rest = i + 1 + np.flatnonzero(labels[i + 1 :] != labels[i])
-            ratio = np.minimum(sizes[rest], sizes[i]) / np.maximum(sizes[rest], sizes[i])
-            rest = rest[100 * ratio >= percent - 1e-9]
+        # With documents of the main component there, the others have their own groups for each other.
+        crossing = main.any()
+        for i in np.flatnonzero(~main):
+            others = (labels != labels[i]) & (main if crossing else np.arange(len(nodes)) > i)
+            others &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+            rest = np.flatnonzero(others)
             if not len(rest):
                 continue
-            likeness = estimate(registers[rest], registers[i], sizes[rest], sizes[i])
-            for j in rest[np.argsort(-likeness, kind="stable")][: int((likeness >= least).sum())]:
+            likely, likeness = _may_reach(registers[rest], registers[i], sizes[rest], sizes[i], percent)
+            rest, likeness = rest[likely], likeness[likely]
+            for j in rest[np.argsort(-likeness, kind="stable")]:
                 if labels[i] != labels[j] and _jaccard_reaches(sets[i], sets[j], percent):
                     links.append((nodes[i], nodes[j]))
                     labels[labels == labels[j]] = labels[i]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    counted = members.groupBy("band", "key").agg(
-        F.count("*").alias("rows"), F.min("component").alias("one"), F.max("component").alias("other")
+    def blocks(rows: str, shingles: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / BLOCK_ROWS), F.ceil(F.col(shingles) / BLOCK_SHINGLES))
+
+    bucket = ["band", "key"]
+    parts = members.groupBy(*bucket, "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    whole = parts.groupBy(*bucket).agg(
+        F.max(F.struct("rows", "shingles", "component")).alias("main"), F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles")
     )
-    mixed = counted.where("rows > 2 and one <> other").select("band", "key", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
-    rows = members.join(mixed, ["band", "key"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocks = paired.select("band", "key", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node", "component")
-    return blocks.join(sets, "node").groupBy("band", "key", "x", "y").applyInArrow(join_components, "a bigint, b bigint")
+    mixed = whole.where("rows > 2 and rows > main.rows").select(
+        *bucket, F.col("main.component").alias("largest"), blocks("main.rows", "main.shingles").alias("main_blocks"),
+        (F.col("rows") - F.col("main.rows")).alias("rows"), (F.col("shingles") - F.col("main.shingles")).alias("shingles"),
+    ).withColumn("blocks", blocks("rows", "shingles")).drop("rows", "shingles")
+    rows = members.join(mixed, bucket).withColumn("main", F.col("component") == F.col("largest"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("main"), F.col("main_blocks")).otherwise(F.col("blocks"))).alias("own")
+    rows = rows.select(*bucket, "node", "component", "main", "blocks", "main_blocks", own)
+    # Groups (x, y) of two blocks: of other documents both, or y negative for one of the main component.
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    mains = F.transform(F.sequence(F.lit(1), F.col("main_blocks")), lambda y: F.struct(F.col("own").alias("x"), (-y).alias("y")))
+    met = F.transform(others, lambda x: F.struct(F.least("own", x).alias("x"), F.greatest("own", x).alias("y")))
+    crossed = F.transform(others, lambda x: F.struct(x.alias("x"), (-F.col("own") - 1).alias("y")))
+    grouped = rows.withColumn("at", F.explode(F.when(F.col("main"), crossed).otherwise(F.concat(met, mains))))
+    grouped = grouped.select(*bucket, "at.x", "at.y", "node", "component", "main")
+    return grouped.join(sets, "node").groupBy(*bucket, "x", "y").applyInArrow(join_components, "a bigint, b bigint")
 
 
 def _judged(docs: DataFrame, work: Workspace, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
     """The columns of ``near_copies``, and ``text_hash`` to tell rows that share an id apart."""
-    found = work.keep(sketches(docs, words, doc_id, text), "sketches")
+    found = work.keep(sketches(docs, words, percent, doc_id, text), "sketches")
     digest = ["n_shingles", "low", "high"]
     linked = found.where("n_shingles > 0 and doc_id is not null")
     classes = work.keep(linked.groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "classes")
@@ -227,7 +263,7 @@ def _judged(docs: DataFrame, work: Workspace, words: int, percent: int, doc_id:
     sets = work.keep(_full_sets(docs, ids, words, doc_id, text), "sets")
     links = work.keep(_confirmed(pairs, sets, percent), "links")
     stars = components(links, work)
-    labelled = members.where("rows > 2").select("band", "key", "node").join(stars, "node", "left")
+    labelled = members.where("rows > 2").select("band", "key", "node", "n_shingles").join(stars, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     links = links.union(_links_across(labelled, sets, percent))
     stars = components(links, work)
@@ -245,6 +281,7 @@ def _judged(docs: DataFrame, work: Workspace, words: int, percent: int, doc_id:
         F.coalesce((F.col("doc_id") == first) & (F.col("high") == F.col("stays.node")), F.lit(True)).alias("kept"),
     )
 
+
 def near_copies(
     docs: DataFrame,
     work: Workspace,
@@ -261,7 +298,8 @@ def near_copies(
     folded to one document first, so copies are never paired. Large buckets
     are tested against their first document; whatever components then still
     share a bucket are compared block by block, so no link between them is
-    lost. Texts without words are linked with nothing. Rows without an id
+    lost. Registers only spare comparisons of large sets that are far below
+    the threshold; two texts just at it share no bucket once in a million pairs. Texts without words are linked with nothing. Rows without an id
     stay, unlinked; of rows that share one, those with equal sets are taken for
     one document.
     """

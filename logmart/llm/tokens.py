@@ -19,7 +19,7 @@ CLOSING_MARKS = ".,;:!?"
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LATIN_LETTERS = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Words that one worker remembers at a time, and the longest word it remembers.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 64
 
 END_OF_DOCUMENT = 0
