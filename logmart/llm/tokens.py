@@ -18,8 +18,8 @@ CLOSING_MARKS = ".,;:!?"
 # Letters beyond ASCII that need no look at the tokenizer's own cutting rule.
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LATIN_LETTERS = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-# Words that one worker remembers at a time, and the longest word it remembers.
-REMEMBERED_WORDS = 200_000
+# Words that one worker remembers in each of two generations, and the longest word it remembers.
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 
 END_OF_DOCUMENT = 0
@@ -35,24 +35,33 @@ class _SpaceRun(Exception):
 
 
 class _Words(dict):
-    """Packed ids by word; an unknown word is encoded when first asked for."""
+    """Packed ids by word; an unknown word is encoded when first asked for.
+
+    A full table becomes the older generation, from which words in use come back.
+    """
 
     def __init__(self, encoder: Encoder, prefix: str):
         super().__init__()
-        self.encoder, self.prefix = encoder, prefix
+        self.encoder, self.prefix, self.older = encoder, prefix, {}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        return self._remember(word, self._encode(word) if ids is None else ids)
+
+    def _encode(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _SpaceRun
         stem = word.rstrip(CLOSING_MARKS)
         if self.encoder.added.search(word):
-            ids = self.encoder.whole(self.prefix + word)
-        elif stem != word and stem[-1:].isalnum():
-            ids = self[stem] + self.encoder.pieces("", word[len(stem) :])
-        else:
-            ids = self.encoder.pieces(self.prefix, word)
+            return self.encoder.whole(self.prefix + word)
+        if stem != word and stem[-1:].isalnum():
+            return self[stem] + self.encoder.pieces("", word[len(stem) :])
+        return self.encoder.pieces(self.prefix, word)
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids

@@ -67,6 +67,13 @@ def test_near_copies_with_a_repeated_id_take_no_other_text_along(spark, work):
     assert sorted(map(tuple, left.collect())) == sorted([texts[0], texts[2], texts[3]])
 
 
+def test_remembered_words_change_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 5)
+    encoder = tokens.Encoder(tokens.tokenizer_path())
+    for text in [" ".join(prose(i % 3, 40)) for i in range(9)]:
+        assert encoder.packed(text) == encoder.whole(text)
+
+
 def test_packing_keeps_every_token_once(docs, work):
     pieces = packing.pack(docs, work).collect()
     ids = {r.doc_id: whole_ids(r.text) for r in docs.collect()}
