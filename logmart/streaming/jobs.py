@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..functions import columns as C
 from ..operators import approx, events, quality
 from ..plans import refresh
-from ..sources import schemas, tables
+from ..sources import footers, schemas, tables
 
 USER = "user_pseudo_id"
 # Layout of the deduplicated output: the log columns plus its two partition columns.
@@ -28,7 +28,11 @@ DEDUP_TABLE = T.StructType(
 
 
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the log files of ``source`` in landing order, with the declared schema."""
+    """Stream the log files of ``source`` in landing order.
+
+    A landed file that lacks a declared column, or has it with another type, fails the run before it starts.
+    """
+    footers.check_files(spark.read.schema(schemas.EVENT_LOG).parquet(source), schemas.EVENT_LOG)
     reader = spark.readStream.schema(schemas.EVENT_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -79,7 +83,7 @@ def streaming_event_counts(spark: SparkSession, source: str, output: str, checkp
     counts = event_counts_stream(read_log_stream(spark, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        tables.overwrite_table(batch, output)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -108,7 +112,7 @@ def streaming_log_quality(
     groups = quality_groups_stream(read_log_stream(spark, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        quality.log_quality(batch, catalog, count_mode="events", weight="n").write.mode("overwrite").parquet(output)
+        tables.overwrite_table(quality.log_quality(batch, catalog, count_mode="events", weight="n"), output)
 
     _run(groups.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -127,9 +131,8 @@ def streaming_approx_daily_users(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "event_date", F.hll_sketch_estimate("users_sketch").cast("bigint").alias("approx_daily_active_user")
-        ).write.mode("overwrite").parquet(output)
+        users = F.hll_sketch_estimate("users_sketch").cast("bigint").alias("approx_daily_active_user")
+        tables.overwrite_table(batch.select("event_date", users), output)
 
     _run(sketches.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 

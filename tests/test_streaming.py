@@ -104,3 +104,12 @@ def test_running_counts_resume_after_a_stop(spark, path, scratch):
     streams.streaming_event_counts(spark, landing, out, ck, max_files_per_trigger=1)
     want = jobs.event_name_daily_counts(spark, path).drop("users")
     assert_same_rows(spark.read.parquet(out).collect(), want.collect())
+
+
+def test_a_landed_file_without_a_column_fails_the_run(spark, path, scratch):
+    # The second file is made up to lack a column.
+    landing = scratch + "/landing"
+    land(spark, path, landing, [0])
+    spark.read.parquet(landing).drop("ingested_at").limit(5).coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(ValueError, match="ingested_at is missing"):
+        streams.streaming_event_counts(spark, landing, scratch + "/counts", scratch + "/ck")
