@@ -9,11 +9,13 @@ when called with ``(spark, data_dir)`` alone.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import activity, approx, catalogue, churn, content, events, forecast, hygiene, journeys, quality, sessions
+from .operators import activity, approx, catalogue, churn, content, events, forecast, hygiene, journeys, quality
+from .operators import searches, sessions, sharing, subscriptions
 from .plans import marts, refresh
 from .sources import tables
 from .sources.workspace import Workspace
@@ -172,6 +174,11 @@ def session_length_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_length_by_platform(_log(spark, data_dir))
 
 
+def release_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and users of every app release, and the share of them free of crashes."""
+    return sessions.release_health(_log(spark, data_dir))
+
+
 def daily_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions begun, crossing midnight, mean events and length per start date."""
     return sessions.daily_session_stats(sessions.session_summary(_log(spark, data_dir)))
@@ -210,6 +217,18 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.campaign_revenue(_log(spark, data_dir), Workspace(spark))
 
 
+def subscriber_base(
+    spark: SparkSession, data_dir: str, first: dt.date = subscriptions.FIRST_DATE, last: dt.date = subscriptions.LAST_DATE
+) -> DataFrame:
+    """Per date, users who hold a running pass, and those who started, came back or lapsed."""
+    return subscriptions.subscriber_base(_log(spark, data_dir), first, last)
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per term, whatever its case and spaces, and how many found nothing or led to a title."""
+    return searches.search_term_report(_log(spark, data_dir), Workspace(spark))
+
+
 def daily_content_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the mart of titles for every date of the log and return it as stored."""
     work = Workspace(spark)
@@ -296,6 +315,16 @@ def event_log_quarantine(
     return spark.read.parquet(quarantine).select(*hygiene.QUARANTINE_COLUMNS)
 
 
+def shareable_event_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, secret: str | None = None, least_users: int = sharing.LEAST_USERS
+) -> DataFrame:
+    """Write a copy of the log with tokens for users and without rare texts; a new random secret unless one is given."""
+    output = output or tables.work_dir(spark) + "/shareable_event_log"
+    with Workspace(spark) as work:
+        sharing.shareable_log(_log(spark, data_dir), secret or secrets.token_hex(32), work, least_users).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def duplicate_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact copies and re-sent copies per local date."""
     return hygiene.duplicate_event_counts(_dated(spark, data_dir))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -315,9 +315,11 @@ FROM l GROUP BY 1, 2
 LENGTH_QUANTILES = (25, 50, 75, 90)
 
 
-def session_releases(log: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
+def session_releases(log: DataFrame, key: str = C.SESSION_KEY, marks: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per client session with its length, platform and app version.
 
+    ``marks`` adds columns that tell whether a condition holds for any event of the session.
+
     A session's platform is the one most of its events name, and its version
     the one most of its events on that platform name; ties go to the smallest
     string. Events are first counted per session, platform and version, so
@@ -325,22 +327,27 @@ def session_releases(log: DataFrame, key: str = C.SESSION_KEY) -> DataFrame:
     """
     sid = C.keyed_int("event_params", key).alias("ga_session_id")
     version = F.col("app_info").getField("version").cast("string").alias("version")
-    tagged = log.select(USER, sid, F.unix_micros("event_timestamp").alias("t"), "platform", version).where(F.col("ga_session_id").isNotNull())
-    span = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")]
+    marks = {name: F.coalesce(condition, F.lit(False)).alias(name) for name, condition in (marks or {}).items()}
+    tagged = log.select(USER, sid, F.unix_micros("event_timestamp").alias("t"), "platform", version, *marks.values()).where(
+        F.col("ga_session_id").isNotNull()
+    )
+    marked = [F.max(name).alias(name) for name in marks]
+    span = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), *marked]
     counted = tagged.groupBy(USER, "ga_session_id", "platform", "version").agg(
-        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("n")
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("n"), *marked
     )
     # The smallest pair of negated count and string is the most frequent string, ties to the smallest.
     most = F.min(F.when(F.col("version").isNotNull(), F.struct(-F.col("n"), "version"))).getField("version").alias("version")
     platforms = counted.groupBy(USER, "ga_session_id", "platform").agg(*span, most)
     chosen = F.min(F.when(F.col("platform").isNotNull(), F.struct(-F.col("n"), "platform", "version"))).alias("chosen")
     nameless = F.min(F.when(F.col("platform").isNull(), F.col("version"))).alias("nameless")
-    return platforms.groupBy(USER, "ga_session_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), chosen, nameless).select(
+    return platforms.groupBy(USER, "ga_session_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), chosen, nameless, *marked).select(
         USER,
         "ga_session_id",
         (F.col("last") - F.col("first")).alias("micros"),
         F.col("chosen.platform").alias("platform"),
         F.when(F.col("chosen").isNull(), F.col("nameless")).otherwise(F.col("chosen.version")).alias("version"),
+        *marks,
     )
 
 
@@ -373,13 +380,16 @@ def session_length_by_platform(log: DataFrame, quantiles: Sequence[int] = LENGTH
     )
 
 
-SESSION_LENGTH_BY_PLATFORM_SQL = """
+# Each client session ``r`` with its length, platform and crashes, and its version in ``v``.
+SESSION_RELEASES_SQL = """
 WITH s AS (
-  SELECT user_pseudo_id AS u, event_timestamp AS t, platform, app_info.version AS version,
+  SELECT user_pseudo_id AS u, event_timestamp AS t, platform, app_info.version AS version, event_name AS name,
+         list_filter(event_params, lambda p: p.key = 'fatal' AND p.value.int_value IS NOT NULL)[1].value.int_value AS fatal,
          list_filter(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)[1].value.int_value AS sid
   FROM event_log),
 e AS (SELECT * FROM s WHERE sid IS NOT NULL),
-d AS (SELECT u, sid, (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS seconds FROM e GROUP BY ALL),
+d AS (SELECT u, sid, (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS seconds,
+             coalesce(bool_or(name = 'app_exception' AND fatal = 1), false) AS crashed, bool_or(name = 'error') AS failed FROM e GROUP BY ALL),
 p AS (SELECT u, sid, platform FROM e WHERE platform IS NOT NULL GROUP BY u, sid, platform
       QUALIFY row_number() OVER (PARTITION BY u, sid ORDER BY count(*) DESC, platform) = 1),
 r AS (SELECT d.*, p.platform FROM d LEFT JOIN p ON d.u IS NOT DISTINCT FROM p.u AND d.sid = p.sid),
@@ -387,7 +397,44 @@ v AS (SELECT e.u, e.sid, e.version FROM e JOIN r ON e.u IS NOT DISTINCT FROM r.u
         AND (r.platform IS NULL OR e.platform = r.platform)
       WHERE e.version IS NOT NULL GROUP BY e.u, e.sid, e.version
       QUALIFY row_number() OVER (PARTITION BY e.u, e.sid ORDER BY count(*) DESC, e.version) = 1)
+"""
+
+SESSION_LENGTH_BY_PLATFORM_SQL = f"""{SESSION_RELEASES_SQL}
 SELECT r.platform, v.version, count(*) AS sessions, quantile_disc(seconds, 0.25) AS p25_seconds, quantile_disc(seconds, 0.5) AS p50_seconds,
        quantile_disc(seconds, 0.75) AS p75_seconds, quantile_disc(seconds, 0.9) AS p90_seconds
 FROM r LEFT JOIN v ON r.u IS NOT DISTINCT FROM v.u AND r.sid = v.sid GROUP BY ALL
 """
+
+
+def release_health(log: DataFrame) -> DataFrame:
+    """Sessions and users of every platform and app version, and the share of them free of crashes.
+
+    A crash is an ``app_exception`` whose ``fatal`` is 1. Sessions are summed
+    per user first, so that a release's users are counted from one row each.
+    """
+    name = F.col("event_name")
+    marks = {"crashed": (name == "app_exception") & (C.keyed_int("event_params", "fatal") == 1), "failed": name == "error"}
+    per_user = session_releases(log, marks=marks).groupBy("platform", "version", USER).agg(
+        F.count("*").alias("sessions"), F.count_if("crashed").alias("crashed"), F.count_if("failed").alias("failed")
+    )
+    found = per_user.groupBy("platform", "version").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("crashed").alias("crashed_sessions"),
+        F.sum("failed").alias("error_sessions"),
+        F.count(USER).alias("users"),
+        F.count_if(F.col(USER).isNotNull() & (F.col("crashed") > 0)).alias("crashed_users"),
+    )
+    return found.select(
+        "*",
+        ((F.col("sessions") - F.col("crashed_sessions")) / F.col("sessions")).alias("crash_free_sessions"),
+        F.when(F.col("users") > 0, (F.col("users") - F.col("crashed_users")) / F.col("users")).alias("crash_free_users"),
+    )
+
+
+RELEASE_HEALTH_SQL = f"""{SESSION_RELEASES_SQL}
+SELECT r.platform, v.version, count(*) AS sessions, count(*) FILTER (WHERE crashed) AS crashed_sessions,
+       count(*) FILTER (WHERE failed) AS error_sessions, count(DISTINCT r.u) AS users, count(DISTINCT r.u) FILTER (WHERE crashed) AS crashed_users,
+       count(*) FILTER (WHERE NOT crashed) / count(*) AS crash_free_sessions,
+       (count(DISTINCT r.u) - count(DISTINCT r.u) FILTER (WHERE crashed)) / nullif(count(DISTINCT r.u), 0) AS crash_free_users
+FROM r LEFT JOIN v ON r.u IS NOT DISTINCT FROM v.u AND r.sid = v.sid GROUP BY ALL
+"""

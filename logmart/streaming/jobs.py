@@ -44,6 +44,30 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def add_by_date(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Put the rows of a micro-batch into their local dates' folders, in files of their own.
+
+    A batch that runs again replaces the files it wrote before and no others.
+    """
+    rows = tables.with_log_date(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    writer = rows.hint("rebalance", F.col(tables.LOG_DATE)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(tables.LOG_DATE, "batch_id").parquet(output)
+
+
+def event_log_by_date(
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Keep the log, as it lands, in a table with one folder per local event date.
+
+    Late rows are added to their date, and dates without new rows keep their
+    files. ``read_event_log(spark, output, start, end)`` then opens the files
+    of those dates alone. The table belongs to ``checkpoint``: a stream that
+    starts afresh needs a new folder.
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: add_by_date(batch, batch_id, output)), checkpoint)
+
+
 def incremental_refresh(
     spark: SparkSession,
     source: str,
@@ -52,21 +76,24 @@ def incremental_refresh(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     layout: str = "A",
+    log: str | None = None,
 ) -> None:
     """Keep a mart current as log files land.
 
-    Each micro-batch finds the local dates its rows fall on (late and
-    far-off dates included) and rebuilds exactly those dates from the whole
-    log folder, replacing them in ``target``. Distinct counts cannot be
-    added across batches, so nothing is kept in streaming state: the rebuild
-    is a batch job per touched set of dates, and replaying it is harmless
-    because the replacement is idempotent.
+    Each micro-batch is added to a log split by local date (``log``, by
+    default a folder within ``checkpoint``). Then the dates its rows fall on,
+    late and far-off ones included, are rebuilt from that log and replaced in
+    ``target``, so a batch reads only the dates it touches. Distinct counts
+    cannot be added across batches, so nothing is kept in streaming state,
+    and a batch that runs again leaves the same log and mart.
     """
+    log = log or f"{checkpoint}/log"
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
+        add_by_date(batch, batch_id, log)
         days = [r.d for r in batch.select(C.local_date("event_timestamp").alias("d")).distinct().collect()]
-        log = tables.read_event_log(spark, source)
-        refresh.refresh_dates(log, catalog, target, days, layout=layout)
+        touched = tables.log_table(spark, log).read(set(days)).select(*schemas.EVENT_LOG_COLUMNS)
+        refresh.refresh_dates(touched, catalog, target, days, layout=layout)
 
     _run(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(rebuild), checkpoint)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import hmac
 import random
 
-from logmart.operators import catalogue, content, events, journeys
+from logmart.operators import catalogue, content, events, journeys, searches, sharing, subscriptions
 from logmart.plans import refresh
 from logmart.sources import schemas, tables
 from logmart.sources.workspace import Workspace
@@ -89,3 +91,53 @@ def test_content_mart_keeps_one_copy_of_each_date(spark, scratch):
         stored = sorted(map(tuple, content.content_mart(spark, target).read().collect()))
     first = dt.date(2024, 1, 15)
     assert stored == [(first, 5, 1, 1, 0.5, 0, 0, None), (first + dt.timedelta(days=2), 5, 1, 1, None, 0, 0, None)]
+
+
+def test_subscriptions_join_passes_without_a_gap(spark):
+    day = 86400
+    bought = [("u", 0), ("u", 30), ("u", 31), ("u", 70), ("v", 5), ("v", 5), ("w", 1), (None, 2)]
+    rows = [(d * day, "purchase", u, "iOS", [("product_code", "pass_monthly" if u != "w" else "other")]) for u, d in bought]
+    rows += [(3 * day, "purchase", "v", "iOS", []), (0, "rating", "x", "iOS", [("product_code", "pass_yearly")])]
+    first = dt.date(2024, 1, 15)
+    got = subscriptions.subscriber_base(log_of(spark, rows), first, first + dt.timedelta(days=110)).collect()
+    held = {u: {d + i for v, d in bought if v == u for i in range(30)} for u in ("u", "v")}
+    want = []
+    for d in range(111):
+        on = [days for days in held.values() if d in days]
+        new = [days for days in on if d - 1 not in days]
+        want.append((first + dt.timedelta(days=d), len(on), len(new), sum(min(days) < d for days in new), sum(d - 1 in days and d not in days for days in held.values())))
+    assert sorted(map(tuple, got)) == want
+
+
+def test_search_terms_fold_spellings_and_find_their_clicks(spark):
+    # Made-up searches: composed and decomposed letters, wide and line spaces, a blank text.
+    texts = ["Caf\u00e9  Noir", "\u3000cafe\u0301\u2028NOIR ", "\x1fx", " \t", "late"]
+    rows = [(1790 * i, "search", "u", "iOS", [("search_term", t), ("result_count", i % 2)]) for i, t in enumerate(texts)]
+    rows += [(0, "search", "v", "Web", [("search_term", texts[0])]), (0, "search", None, "Web", [("search_term", texts[0])]), (9, "search", "v", "Web", [])]
+    rows += [(t, "content_click", u, "iOS", []) for t, u in ((1789, "u"), (1790, "u"), (1800, "v"), (4 * 1790 + 1801, "u"), (5, None))]
+    with Workspace(spark) as work:
+        got = searches.search_term_report(log_of(spark, rows * 2), work).collect()
+    assert {r.term: tuple(r)[1:] for r in got} == {"caf\u00e9 noir": (4, 2, 1, 3), "\x1fx": (1, 1, 1, 0), "": (1, 1, 0, 0), "late": (1, 1, 1, 0)}
+
+
+def test_shared_log_hides_users_and_rare_texts(spark):
+    # Made-up texts: one of three users, one of two known users and a null one, one under two keys.
+    rows = [(i, "e", u, "iOS", [("a", "all"), ("n", i), ("a", "few" if i % 3 else "own" + str(u)), ("k" if i % 2 else None, "split")]) for i, u in enumerate(["x", "y", "z", None, "x", "y"])]
+    log = log_of(spark, [*rows, rows[0], (9, "e", "x", "iOS", [])])
+    with Workspace(spark) as work:
+        got = sharing.shareable_log(log, "secret", work, 3).collect()
+    sent = {}
+    for r in log.collect():
+        for p in r.event_params:
+            sent.setdefault((p.key, p.value.string_value), set()).update({r.user_pseudo_id} - {None})
+
+    def hidden(p):
+        text = p.value.string_value
+        return (p.key, (text if text is not None and len(sent[p.key, text]) >= 3 else None, *p.value[1:]))
+
+    def token(user):
+        return user and hmac.new(b"secret", user.encode(), hashlib.sha256).hexdigest()
+
+    want = [(r.event_timestamp, token(r.user_pseudo_id), [hidden(p) for p in r.event_params]) for r in log.collect()]
+    found = [(r.event_timestamp, r.user_token, [(p.key, tuple(p.value)) for p in r.event_params]) for r in got]
+    assert sorted(map(repr, found)) == sorted(map(repr, want)) and "user_pseudo_id" not in got[0].asDict()

@@ -14,7 +14,7 @@ import os
 import pytest
 
 from logmart import jobs
-from logmart.operators import activity, catalogue, content, events, hygiene, journeys, quality, sessions
+from logmart.operators import activity, catalogue, content, events, hygiene, journeys, quality, searches, sessions, subscriptions
 from logmart.plans import marts, refresh
 
 from .compare import assert_same_rows
@@ -49,6 +49,9 @@ CASES = {
     "viewing_funnel": (jobs.viewing_funnel, journeys.VIEWING_FUNNEL_SQL),
     "campaign_revenue": (jobs.campaign_revenue, journeys.CAMPAIGN_REVENUE_SQL),
     "session_length_by_platform": (jobs.session_length_by_platform, sessions.SESSION_LENGTH_BY_PLATFORM_SQL),
+    "release_health": (jobs.release_health, sessions.RELEASE_HEALTH_SQL),
+    "subscriber_base": (jobs.subscriber_base, subscriptions.SUBSCRIBER_BASE_SQL),
+    "search_term_report": (jobs.search_term_report, searches.SEARCH_TERM_REPORT_SQL),
     "catalogue_from_log": (jobs.catalogue_from_log, catalogue.CATALOGUE_FROM_LOG_SQL),
     "daily_content_mart": (jobs.daily_content_mart, content.DAILY_CONTENT_MART_SQL),
     "log_quality": (jobs.log_quality, quality.LOG_QUALITY_SQL),

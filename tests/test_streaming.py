@@ -7,6 +7,7 @@ landed and stops, and a later run with the same checkpoint resumes.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -60,6 +61,26 @@ def test_incremental_refresh_equals_full_rebuild_after_restart(spark, path, scra
     assert_same_rows(tables.read_mart(spark, target).collect(), before, drop_last=True)
 
 
+def test_log_by_date_keeps_every_row_and_leaves_other_dates_alone(spark, path, scratch):
+    landing, out, ck = scratch + "/landing", scratch + "/by_date", scratch + "/ck"
+    land(spark, path, landing, [0, 1])
+    streams.event_log_by_date(spark, landing, out, ck, max_files_per_trigger=1)
+    before = {str(f): f.stat().st_mtime_ns for f in Path(out).rglob("*.parquet")}
+    land(spark, path, landing, [2])
+    streams.event_log_by_date(spark, landing, out, ck)
+    after = {str(f): f.stat().st_mtime_ns for f in Path(out).rglob("*.parquet")}
+    assert before.items() < after.items()
+    log = tables.read_event_log(spark, tables.table_path(path, "event_log"))
+    assert_same_rows(tables.log_table(spark, out).read().collect(), tables.with_log_date(log).collect())
+    # A batch that runs again after a stop replaces its own rows.
+    again = log.orderBy("ingested_at").limit(40)
+    streams.add_by_date(again, 7, out)
+    streams.add_by_date(again, 7, out)
+    assert tables.log_table(spark, out).read().count() == log.count() + 40
+    day = tables.read_event_log(spark, out, "2024-01-15", "2024-01-15")
+    assert day.inputFiles() and all("local_date=2024-01-15" in f for f in day.inputFiles())
+
+
 def test_streaming_counts_quality_and_users(spark, path, scratch):
     landing = scratch + "/landing"
     land(spark, path, landing, range(PARTS))
