@@ -15,6 +15,7 @@ texts, near copies aside, than chance explains.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from .shingles import STEP_BYTES, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+NAME_SIGNS = string.ascii_letters + string.digits + "._%+-"
+# A match can only begin where its digits do, so a long number is tried once.
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Words are runs of letters, digits and signs beyond ASCII, so that "Doe," and "Doe" are one.
@@ -85,9 +87,10 @@ def _name_before(text: str, last: int, at: int) -> str:
     width = 64
     while True:
         begin = max(last, at - width)
-        name = EMAIL_NAME.search(text[begin:at])[0]
-        if len(name) < at - begin or begin == last:
-            return name
+        before = text[begin:at]
+        other = len(before.rstrip(NAME_SIGNS))
+        if other or begin == last:
+            return before[other:]
         width *= 4
 
 
@@ -238,10 +241,15 @@ def personal_data(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text
     words of the same document (kind ``term``). Null and empty texts have none. Ids
     may be null or repeat: each row is judged by its own text.
     """
+    return _judged(docs, work, doc_id, text).drop("text")
+
+
+def _judged(docs: DataFrame, work: Workspace, doc_id: str, text: str) -> DataFrame:
+    """Spans as :func:`personal_data` returns them, with the text of each row that has any."""
     found = work.keep(patterned_values(docs, doc_id, text), "found")
     added = term_spans(found, work.keep(disclosing_words(found, docs, text, work), "disclosing"))
     both = F.sort_array(F.concat("spans", F.coalesce("added", F.slice("spans", 1, 0))))
-    return found.join(added, "row", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"))
+    return found.join(added, "row", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"), "text")
 
 
 def personal_data_digest(docs: DataFrame, work: Workspace) -> DataFrame:
@@ -260,3 +268,24 @@ def sanitised(text: str, spans: list[tuple[int, int, int]]) -> str:
             parts += [text[last : max(start, last)], "" if KINDS[kind] == "term" else f"<{KINDS[kind].upper()}>"]
             last = end
     return "".join([*parts, text[last:]])
+
+
+def sanitise(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with values replaced by their kinds in every text, and the words that disclose them removed.
+
+    Equal texts hold equal values, so each text is cleaned once and found
+    again by its digest. All columns, rows without values and nulls stay as
+    they are.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            texts = [sanitised(content, [(s["start"], s["kind"], s["end"]) for s in spans]) for content, spans in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["digest", "clean"])
+
+    held = _judged(docs, work, doc_id, text).where(F.size("spans") > 0)
+    held = held.select(F.sha2("text", 256).alias("digest"), "text", "spans").dropDuplicates(["digest"])
+    cleaned = work.keep(held.mapInArrow(clean, "digest string, clean string"), "cleaned")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(text, 256).alias("digest")).join(cleaned, "digest", "left")
+    return whole.select(*[F.coalesce("clean", F.col("doc")[c]).alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
