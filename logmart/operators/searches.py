@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +25,13 @@ def composed(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 
 
-def search_term(text: str | Column) -> Column:
-    """``text`` in lower case and composed form, with single spaces between its words."""
-    return F.trim(F.regexp_replace(composed(F.lower(C.col(text))), SPACES, " "))
+def composed_spellings(searches: DataFrame, work: Workspace) -> DataFrame:
+    """(lowered, composed): the composed form of every distinct spelling that isn't plain ASCII.
+
+    Python sees each of these spellings once; the searches themselves never pass through it.
+    """
+    spellings = searches.select(F.lower("text").alias("lowered")).where(F.octet_length("lowered") > F.char_length("lowered")).distinct()
+    return work.keep(spellings.withColumn("composed", composed("lowered")), "spellings")
 
 
 def clicked_searches(searches: DataFrame, clicks: DataFrame, minutes: int = CLICK_MINUTES) -> DataFrame:
@@ -52,7 +56,7 @@ def search_term_report(log: DataFrame, work: Workspace, minutes: int = CLICK_MIN
 
     Client retries count once, and spellings that differ in case or spaces
     are one term. Searches are summed per user and spelling before terms are
-    formed, so Python sees each spelling of a user once.
+    formed.
     """
     searches = event_log_dedup(log.where(F.col("event_name") == "search")).select(
         USER,
@@ -65,8 +69,10 @@ def search_term_report(log: DataFrame, work: Workspace, minutes: int = CLICK_MIN
     clicks = clicks.select(USER, F.unix_micros("event_timestamp").alias("t")).distinct()
     clicked = clicked_searches(searches, clicks, minutes).withColumn("clicked", F.lit(True))
     counts = [F.count("*").alias("searches"), F.count_if("empty").alias("empty"), F.count("clicked").alias("clicked")]
-    spelled = searches.join(clicked, [USER, "t"], "left").groupBy("text", USER).agg(*counts)
-    per_user = spelled.groupBy(search_term("text").alias("term"), USER).agg(*[F.sum(c).alias(c) for c in ("searches", "empty", "clicked")])
+    spelled = searches.join(clicked, [USER, "t"], "left").groupBy(F.lower("text").alias("lowered"), USER).agg(*counts)
+    spelled = spelled.join(composed_spellings(searches, work), "lowered", "left")
+    term = F.trim(F.regexp_replace(F.coalesce("composed", "lowered"), SPACES, " ")).alias("term")
+    per_user = spelled.groupBy(term, USER).agg(*[F.sum(c).alias(c) for c in ("searches", "empty", "clicked")])
     return per_user.groupBy("term").agg(
         F.sum("searches").alias("searches"),
         F.count(USER).alias("searchers"),
