@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import activity, approx, catalogue, churn, content, events, forecast, hygiene, journeys, quality
-from .operators import searches, sessions, sharing, subscriptions
+from .operators import related, searches, sessions, sharing, subscriptions
 from .plans import marts, refresh
 from .sources import tables
 from .sources.workspace import Workspace
@@ -229,6 +229,11 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.search_term_report(_log(spark, data_dir), Workspace(spark))
 
 
+def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title, the ten titles most often played by the same users."""
+    return related.related_titles(_log(spark, data_dir), Workspace(spark))
+
+
 def daily_content_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the mart of titles for every date of the log and return it as stored."""
     work = Workspace(spark)

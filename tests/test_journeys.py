@@ -7,7 +7,7 @@ import hashlib
 import hmac
 import random
 
-from logmart.operators import catalogue, content, events, journeys, searches, sharing, subscriptions
+from logmart.operators import catalogue, content, events, journeys, related, searches, sharing, subscriptions
 from logmart.plans import refresh
 from logmart.sources import schemas, tables
 from logmart.sources.workspace import Workspace
@@ -141,3 +141,25 @@ def test_shared_log_hides_users_and_rare_texts(spark):
     want = [(r.event_timestamp, token(r.user_pseudo_id), [hidden(p) for p in r.event_params]) for r in log.collect()]
     found = [(r.event_timestamp, r.user_token, [(p.key, tuple(p.value)) for p in r.event_params]) for r in got]
     assert sorted(map(repr, found)) == sorted(map(repr, want)) and "user_pseudo_id" not in got[0].asDict()
+
+
+def test_related_titles_by_pairs_and_by_bitmaps(spark):
+    rng = random.Random(8)
+    rows = [(0, "play_start", f"u{rng.randrange(40)}", "iOS", [("content_id", int(rng.paretovariate(0.6)) % 90)]) for _ in range(600)]
+    rows += [(1, "play_start", user, "Web", [("content_id", title)]) for user in ("all", "most") for title in range(0, 120, 1 + (user == "most"))]
+    rows += [(2, "play_start", None, "Web", [("content_id", 5)]), (2, "play_start", "u1", "Web", []), (2, "play_end", "u1", "Web", [("content_id", 119)])]
+    viewers: dict[int, set[str]] = {}
+    for _, name, user, _, values in rows:
+        if name == "play_start" and user and values:
+            viewers.setdefault(values[0][1], set()).add(user)
+    wanted = set()
+    for a, of_a in viewers.items():
+        others = [(-len(of_a & of_b) / len(of_a | of_b), b, len(of_a & of_b)) for b, of_b in viewers.items() if a != b and len(of_a & of_b) > 1]
+        wanted |= {(a, i + 1, b, common, -share) for i, (share, b, common) in enumerate(sorted(others)[:10])}
+    log = log_of(spark, rows)
+    # All users by pairs; the two heavy ones as bits; everyone as bits, in several blocks.
+    for paired, block in ((1000, 1000), (50, 40), (0, 40)):
+        with Workspace(spark) as work:
+            assert {tuple(r) for r in related.related_titles(log, work, paired_titles=paired, block_titles=block).collect()} == wanted
+    with Workspace(spark) as work:
+        assert related.related_titles(log.limit(0), work).count() == 0

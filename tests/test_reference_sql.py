@@ -14,7 +14,7 @@ import os
 import pytest
 
 from logmart import jobs
-from logmart.operators import activity, catalogue, content, events, hygiene, journeys, quality, searches, sessions, subscriptions
+from logmart.operators import activity, catalogue, content, events, hygiene, journeys, quality, related, searches, sessions, subscriptions
 from logmart.plans import marts, refresh
 
 from .compare import assert_same_rows
@@ -53,6 +53,7 @@ CASES = {
     "subscriber_base": (jobs.subscriber_base, subscriptions.SUBSCRIBER_BASE_SQL),
     "search_term_report": (jobs.search_term_report, searches.SEARCH_TERM_REPORT_SQL),
     "catalogue_from_log": (jobs.catalogue_from_log, catalogue.CATALOGUE_FROM_LOG_SQL),
+    "related_titles": (jobs.related_titles, related.RELATED_TITLES_SQL),
     "daily_content_mart": (jobs.daily_content_mart, content.DAILY_CONTENT_MART_SQL),
     "log_quality": (jobs.log_quality, quality.LOG_QUALITY_SQL),
     "log_quality_by_event": (jobs.log_quality_by_event, quality.LOG_QUALITY_BY_EVENT_SQL),
