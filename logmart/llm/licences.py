@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .licence_texts import WHOLE_TEXTS
+
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -35,6 +37,8 @@ NAMES = {
     "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero v1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["The Unlicense"],
 }
 # The GNU licences: words before "General Public License", short name, version, date of the text.
 GNU = {
@@ -55,7 +59,7 @@ COMMONS = {
 }
 COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-# File headers and full texts, as far as they tell the licence. Words in braces tell it from its relatives.
+# File headers and openings of full texts, as far as they tell the licence. Words in braces tell it from its relatives.
 TEXTS = {
     "All-Rights-Reserved": ["{All rights reserved}"],
     "Apache-2.0": ["{Apache License Version 2.0}, January 2004"],
@@ -84,6 +88,8 @@ TEXTS = {
         '{hereby granted. THE SOFTWARE IS PROVIDED "AS IS"}',
     ],
     "BSD": ["{Redistribution and use in source and binary forms}, with or without modification, are permitted"],
+    "Zlib": ["{The origin of this software must not be misrepresented}"],
+    "Unlicense": ["This is {free and unencumbered software} released into the public domain"],
 }
 
 
@@ -114,7 +120,11 @@ def _wordings() -> dict[str, list[str]]:
     leads = ("This work is licensed under the", "Licensed under the", "Licensed under", "Released under the", "Released under the terms of the")
     for licence, found in names.items():
         short = [f"{lead} {{{name}}}" for name in (licence, *found) for lead in leads]
+        short += [f"{{{label}: {name}}}" for name in (licence, *found) for label in ("License", "Licence")]
+        short += [f"{{{licence}{gap}licensed}}" for gap in " -"]
         texts[licence] = [*short, *(f"{{SPDX-License-Identifier: {tag}}}" for tag in tags[licence]), *texts.get(licence, [])]
+    for licence, text in WHOLE_TEXTS.items():
+        texts[licence].append(text)
     return texts
 
 
@@ -226,10 +236,16 @@ class Notices:
                 for needed in notice.needed:
                     self.by_words.setdefault(needed, []).append(notice)
         self.words = frozenset().union(*self.by_words)
+        # Each set of words is looked up by the one that the fewest sets hold.
+        shared = Counter(word for needed in self.by_words for word in needed)
+        self.by_rarest: dict[str, list[frozenset[str]]] = {}
+        for needed in self.by_words:
+            self.by_rarest.setdefault(min(needed, key=lambda word: (shared[word], word)), []).append(needed)
 
     def likely(self, text: str) -> list[Notice]:
         held = self.words.intersection(WORD.findall(text.lower()))
-        return list(dict.fromkeys(n for needed, notices in self.by_words.items() if needed <= held for n in notices))
+        whole = (needed for word in sorted(held) for needed in self.by_rarest.get(word, []) if needed <= held)
+        return list(dict.fromkeys(n for needed in whole for n in self.by_words[needed]))
 
 
 def scan(text: str, notices: Notices) -> list[tuple[str, int, int, int, float]]:

@@ -210,10 +210,25 @@ def test_each_wording_of_a_licence_is_found_in_a_text():
         "(c) A. Name. All rights reserved.": ["All-Rights-Reserved"],
         "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
         "It comes with a licence from MIT.": [],
+        "License: MIT": ["MIT"],
+        "This project is MIT licensed": ["MIT"],
+        "An MIT-licensed library": ["MIT"],
+        "Released under the zlib license": ["Zlib"],
     }
     assert {text: named_licences(text) for text in texts} == texts
 
 
+def test_whole_licence_texts_are_covered_in_spite_of_changes():
+    known = licences.Notices(licences.NOTICES)
+    for name, text in licences.WHOLE_TEXTS.items():
+        plain = re.sub("[{}]", "", text)
+        assert [m[:3] + m[4:] for m in licences.scan(f"Text before. {plain} Text after.", known)] == [(name, 13, 12 + len(plain), 1.0)]
+        # Holders named, a line broken into comments and a sentence put in, as projects do.
+        changed = re.sub("(?i)authors?|copyright holders?", "Example Makers", plain).replace(". ", ".\n# ", 3) + " No more."
+        [(found, start, end, _, coverage)] = licences.scan(changed, known)
+        assert (found, start) == (name, 0) and end > 0.95 * len(plain) and 0.8 <= coverage < 1
+
+
 def test_licences_that_differ_in_a_word_are_told_apart():
     gnu = "This work is licensed under the GNU {}General Public License, version {}."
     texts = {
