@@ -332,7 +332,7 @@ def shareable_event_log(
 
 def duplicate_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact copies and re-sent copies per local date."""
-    return hygiene.duplicate_event_counts(_dated(spark, data_dir))
+    return hygiene.duplicate_event_counts(_dated(spark, data_dir), Workspace(spark))
 
 
 def late_arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:

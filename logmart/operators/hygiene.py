@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..sources import schemas, tables
+from ..sources.workspace import Workspace
 from .events import DATED_LOG_SQL, SEOUL_DATE_SQL
 
 IDENTITY = schemas.EVENT_IDENTITY
@@ -17,6 +19,33 @@ QUARANTINE_COLUMNS = schemas.EVENT_LOG_COLUMNS + ["reason"]
 CLOCK_FLOOR = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
 
+# Fingerprints that are sent whole to every executor, some 200 MB there; with more, all rows are compared in full.
+SENT_FINGERPRINTS = 4_000_000
+
+
+def repeated_fingerprints(work: Workspace, *logs: DataFrame) -> DataFrame | None:
+    """The 64-bit fingerprints that several events of ``logs`` have, or None if they are too many to be sent around."""
+    fingerprints = [log.select(F.xxhash64(*IDENTITY).alias("fingerprint")) for log in logs]
+    counts = reduce(DataFrame.unionAll, fingerprints).groupBy("fingerprint").agg(F.count("*").alias("n"))
+    repeated = work.keep(counts.where(F.col("n") > 1).select("fingerprint"), "repeated")
+    return F.broadcast(repeated) if repeated.count() <= SENT_FINGERPRINTS else None
+
+
+def split_repeats(log: DataFrame, repeated: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Split the log into (rows that may have copies, rows that surely have none), without a shuffle.
+
+    Equal events have equal fingerprints, so an event whose fingerprint occurs
+    once has no copy. The others must still be compared in full: different
+    events can share a fingerprint. Without ``repeated``, all rows may have
+    copies, and the second part is None.
+    """
+    if repeated is None:
+        return log, None
+    marked = log.withColumn("fingerprint", F.xxhash64(*IDENTITY))
+    repeats, single = (marked.join(repeated, "fingerprint", how).select(*log.columns) for how in ("left_semi", "left_anti"))
+    return repeats, single
+
+
 def event_log_dedup(log: DataFrame) -> DataFrame:
     """One row per distinct event, keeping the earliest landing time.
 
@@ -63,26 +92,27 @@ WHERE event_timestamp < TIMESTAMPTZ '2000-01-01 00:00:00+00' OR event_timestamp
 """
 
 
-def duplicate_event_counts(dated: DataFrame) -> DataFrame:
+def duplicate_event_counts(dated: DataFrame, work: Workspace) -> DataFrame:
     """Per date: rows, distinct rows, distinct events, and the copies among them.
 
-    Two grouping steps, first on the full row and then on the event, keep a
-    huge group of copies from landing in one task.
+    Copies are counted among the rows that may have some. Two grouping steps,
+    first on the full row and then on the event, keep a huge group of copies
+    from landing in one task.
     """
-    exact = dated.groupBy("event_date", *IDENTITY, "ingested_at").agg(F.count("*").alias("n"))
-    per_event = exact.groupBy("event_date", *IDENTITY).agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
-    out = per_event.groupBy("event_date").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum("rows").cast("bigint").alias("distinct_rows"),
-        F.count("*").cast("bigint").alias("distinct_events"),
-    )
+    repeats, _ = split_repeats(dated, repeated_fingerprints(work, dated))
+    exact = repeats.groupBy("event_date", *IDENTITY, "ingested_at").agg((F.count("*") - 1).alias("exact"))
+    per_event = exact.groupBy("event_date", *IDENTITY).agg(F.sum("exact").alias("exact"), (F.count("*") - 1).alias("resent"))
+    none = F.lit(0).cast("bigint")
+    copies = per_event.select("event_date", none.alias("rows"), "exact", "resent")
+    rows = dated.groupBy("event_date").agg(F.count("*").alias("rows")).select("*", none.alias("exact"), none.alias("resent"))
+    out = rows.unionByName(copies).groupBy("event_date").agg(*[F.sum(c).alias(c) for c in ("rows", "exact", "resent")])
     return out.select(
         "event_date",
         "rows",
-        "distinct_rows",
-        "distinct_events",
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"),
-        (F.col("distinct_rows") - F.col("distinct_events")).alias("resent_copies"),
+        (F.col("rows") - F.col("exact")).alias("distinct_rows"),
+        (F.col("rows") - F.col("exact") - F.col("resent")).alias("distinct_events"),
+        F.col("exact").alias("exact_copies"),
+        F.col("resent").alias("resent_copies"),
     )
 
 
