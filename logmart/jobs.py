@@ -305,7 +305,8 @@ def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the log without client retries and return the written table."""
     output = output or tables.work_dir(spark) + "/event_log_dedup"
-    tables.write_log(hygiene.event_log_dedup(_log(spark, data_dir)), output)
+    with Workspace(spark) as work:
+        tables.write_log(hygiene.event_log_dedup(_log(spark, data_dir), work), output)
     return tables.log_table(spark, output).read().drop(tables.LOG_DATE)
 
 

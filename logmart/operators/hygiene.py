@@ -46,15 +46,17 @@ def split_repeats(log: DataFrame, repeated: DataFrame | None) -> tuple[DataFrame
     return repeats, single
 
 
-def event_log_dedup(log: DataFrame) -> DataFrame:
+def event_log_dedup(log: DataFrame, work: Workspace) -> DataFrame:
     """One row per distinct event, keeping the earliest landing time.
 
     Rows are the same event when every column but ``ingested_at`` is equal
-    (arrays element by element, NULL equal to NULL). ``min`` combines
-    partially, so even a group of copies holding a large share of the log
-    is reduced before the shuffle.
+    (arrays element by element, NULL equal to NULL). Only rows that may have
+    copies are grouped. ``min`` combines partially, so even a group of copies
+    holding a large share of the log is reduced before the shuffle.
     """
-    return log.groupBy(*IDENTITY).agg(F.min("ingested_at").alias("ingested_at")).select(*schemas.EVENT_LOG_COLUMNS)
+    repeats, single = split_repeats(log.select(*schemas.EVENT_LOG_COLUMNS), repeated_fingerprints(work, log))
+    first = repeats.groupBy(*IDENTITY).agg(F.min("ingested_at").alias("ingested_at")).select(*schemas.EVENT_LOG_COLUMNS)
+    return first if single is None else first.unionByName(single)
 
 
 EVENT_LOG_DEDUP_SQL = """

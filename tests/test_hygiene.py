@@ -10,6 +10,8 @@ from logmart.operators import events, hygiene
 from logmart.sources import schemas
 from logmart.sources.workspace import Workspace
 
+from .compare import assert_same_rows
+
 AT = dt.datetime(2024, 1, 15, 3, tzinfo=dt.timezone.utc)
 LATER = AT + dt.timedelta(hours=1)
 
@@ -32,6 +34,8 @@ def log(spark):
 def test_copies_are_found_and_shared_fingerprints_do_no_harm(spark, log, monkeypatch, sent):
     monkeypatch.setattr(hygiene, "SENT_FINGERPRINTS", sent)
     with Workspace(spark) as work:
+        rows = log.collect()
+        assert_same_rows(hygiene.event_log_dedup(log, work).collect(), [rows[0], *rows[3:]])
         counts = hygiene.duplicate_event_counts(events.with_event_date(log), work).collect()
         assert [tuple(r) for r in counts] == [(dt.date(2024, 1, 15), 6, 5, 4, 1, 1)]
 
