@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions import columns as C
 from ..operators import approx, events, quality
@@ -39,9 +40,17 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(*writers: tuple[DataStreamWriter, str]) -> None:
+    """Run streams, each with its checkpoint folder, side by side until all have processed what has landed."""
+    queries = []
+    try:
+        for writer, checkpoint in writers:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def add_by_date(batch: DataFrame, batch_id: int, output: str) -> None:
@@ -65,7 +74,7 @@ def event_log_by_date(
     starts afresh needs a new folder.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: add_by_date(batch, batch_id, output)), checkpoint)
+    _run((stream.writeStream.foreachBatch(lambda batch, batch_id: add_by_date(batch, batch_id, output)), checkpoint))
 
 
 def incremental_refresh(
@@ -95,7 +104,7 @@ def incremental_refresh(
         touched = tables.log_table(spark, log).read(set(days)).select(*schemas.EVENT_LOG_COLUMNS)
         refresh.refresh_dates(touched, catalog, target, days, layout=layout)
 
-    _run(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(rebuild), checkpoint)
+    _run((read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(rebuild), checkpoint))
 
 
 def event_counts_stream(stream: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def streaming_event_counts(spark: SparkSession, source: str, output: str, checkp
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.overwrite_table(batch, output)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run((counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint))
 
 
 def quality_groups_stream(stream: DataFrame) -> DataFrame:
@@ -141,7 +150,7 @@ def streaming_log_quality(
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.overwrite_table(quality.log_quality(batch, catalog, count_mode="events", weight="n"), output)
 
-    _run(groups.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run((groups.writeStream.outputMode("complete").foreachBatch(publish), checkpoint))
 
 
 def streaming_approx_daily_users(
@@ -161,7 +170,7 @@ def streaming_approx_daily_users(
         users = F.hll_sketch_estimate("users_sketch").cast("bigint").alias("approx_daily_active_user")
         tables.overwrite_table(batch.select("event_date", users), output)
 
-    _run(sketches.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run((sketches.writeStream.outputMode("complete").foreachBatch(publish), checkpoint))
 
 
 # Rows landing more than this long after their event time go to the late table.
@@ -182,15 +191,17 @@ def streaming_late_split(
 ):
     """Route rows landing over 48 hours after their event time to a late table.
 
-    Two file-sink queries over the same stream: the file sink records each
+    Two file-sink queries over the same stream, run at the same time: the file sink records each
     batch's files in its own log, so a replayed batch is written once.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger).withColumn("lateness_hours", lateness_hours())
     is_late = F.col("lateness_hours") > F.lit(LATE_AFTER.total_seconds() / 3600.0)
     late = stream.where(is_late)
     on_time = stream.where(~is_late | F.col("lateness_hours").isNull()).drop("lateness_hours")
-    _run(late.writeStream.format("parquet").option("path", late_output), f"{checkpoint}/late")
-    _run(on_time.writeStream.format("parquet").option("path", on_time_output), f"{checkpoint}/on_time")
+    _run(
+        (late.writeStream.format("parquet").option("path", late_output), f"{checkpoint}/late"),
+        (on_time.writeStream.format("parquet").option("path", on_time_output), f"{checkpoint}/on_time"),
+    )
 
 
 def streaming_event_dedup(
@@ -233,7 +244,7 @@ def streaming_event_dedup(
             .parquet(output)
         )
 
-    _run(read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(append_new), checkpoint)
+    _run((read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(append_new), checkpoint))
 
 
 def _existing_events(spark: SparkSession, output: str, days: list, batch_id: int) -> DataFrame | None:

@@ -134,3 +134,29 @@ def test_a_landed_file_without_a_column_fails_the_run(spark, path, scratch):
     spark.read.parquet(landing).drop("ingested_at").limit(5).coalesce(1).write.mode("append").parquet(landing)
     with pytest.raises(ValueError, match="ingested_at is missing"):
         streams.streaming_event_counts(spark, landing, scratch + "/counts", scratch + "/ck")
+
+
+def test_streams_of_one_job_run_side_by_side():
+    done = []
+
+    class Stream:
+        """Stands in for a stream writer and its query, and notes what is called."""
+
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            done.append("start")
+            return self
+
+        def awaitTermination(self):
+            done.append("await")
+
+        def stop(self):
+            done.append("stop")
+
+    streams._run((Stream(), "a"), (Stream(), "b"))
+    assert done == ["start", "start", "await", "await", "stop", "stop"]
