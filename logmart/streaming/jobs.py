@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions import columns as C
-from ..operators import approx, events, quality
+from ..operators import approx, events, hygiene, quality
 from ..plans import refresh
 from ..sources import footers, schemas, tables
+from ..sources.workspace import Workspace
 
 USER = "user_pseudo_id"
 # Layout of the deduplicated output: the log columns plus its two partition columns.
@@ -212,37 +213,37 @@ def streaming_event_dedup(
     The output table itself is the memory of events already passed: a batch
     keeps, per event, its earliest landing time, then drops events already in
     ``output`` (looking only at the dates the batch touches, since copies of
-    an event share its date). Batches land in their own partition, so a
-    replayed batch overwrites its own rows and compares only with earlier
-    batches.
+    an event share its date). Only events whose fingerprint occurs again, in
+    the batch or in ``output``, are compared in full. Batches land in their
+    own partition, so a replayed batch overwrites its own rows and compares
+    only with earlier batches.
     """
     identity = schemas.EVENT_IDENTITY
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        candidates = (
-            batch.groupBy(*identity)
-            .agg(F.min("ingested_at").alias("ingested_at"))
-            .withColumn("event_date", C.local_date("event_timestamp"))
-        )
-        candidates = tables.checkpointed(candidates)
-        days = [r.event_date for r in candidates.select("event_date").distinct().collect()]
+        days = [r.d for r in batch.select(C.local_date("event_timestamp").alias("d")).distinct().collect()]
         if not days:
             return
-        fresh = candidates
         seen = _existing_events(spark, output, days, batch_id)
-        if seen is not None:
-            cond = F.lit(True)
-            for c in identity:
-                cond = cond & candidates[c].eqNullSafe(seen[c])
-            fresh = candidates.join(seen, cond, "left_anti")
-        (
-            fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .select(*schemas.EVENT_LOG_COLUMNS, "event_date", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id")
-            .parquet(output)
-        )
+        with Workspace(batch.sparkSession) as work:
+            repeated = hygiene.repeated_fingerprints(work, *[rows for rows in (batch, seen) if rows is not None])
+            repeats, single = hygiene.split_repeats(batch, repeated)
+            fresh = repeats.groupBy(*identity).agg(F.min("ingested_at").alias("ingested_at"))
+            if seen is not None:
+                passed, _ = hygiene.split_repeats(seen, repeated)
+                cond = F.lit(True)
+                for c in identity:
+                    cond = cond & fresh[c].eqNullSafe(passed[c])
+                fresh = fresh.join(passed, cond, "left_anti")
+            if single is not None:
+                fresh = fresh.unionByName(single)
+            dated = fresh.select(
+                *schemas.EVENT_LOG_COLUMNS,
+                C.local_date("event_timestamp").alias("event_date"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            writer = dated.hint("rebalance", F.col("event_date")).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(output)
 
     _run((read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(append_new), checkpoint))
 
