@@ -51,5 +51,6 @@ def remove_users(
         tables.replace_dates(marts.indicator_rows(enriched, catalog, stamp, layout=layout, grain=grain), target, days, layout)
         for target, layout in ((indicator_mart, "A"), (user_indicator_mart, "B"))
     ]
-    table.replace(remaining, days, work)
+    # The kept rows were read date by date and are still in that order.
+    table.swap(remaining, days, gathered=True)
     return built[0]

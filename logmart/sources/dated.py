@@ -91,13 +91,17 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.target)
         return reader.parquet(*map(self._folder, stored)).select(*names)
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
+    def write(self, rows: DataFrame, mode: str = "append", gathered: bool = False) -> None:
         """Add ``rows`` by column name, or let them replace the dates that they cover (``overwrite``).
 
         Replaced dates are swapped when the job commits: if it fails, they keep their old rows.
+        Rows that already lie together by date (``gathered``) are written from where they are.
         """
         tasks = self.spark.sparkContext.defaultParallelism
-        spread = rows.hint("rebalance", F.col(self.date)) if self.large else rows.repartition(tasks, self.date)
+        if gathered:
+            spread = rows
+        else:
+            spread = rows.hint("rebalance", F.col(self.date)) if self.large else rows.repartition(tasks, self.date)
         if self.large:
             spread = spread.sortWithinPartitions(self.date, *[c for c in ("event_timestamp",) if c in rows.columns])
         writer = spread.write.option("partitionOverwriteMode", "dynamic")
@@ -130,9 +134,13 @@ class DatedTable:
         ``work`` first. A rerun leaves one copy, and other dates stay untouched.
         """
         fresh = work.keep(rows.select(*self.schema.fieldNames()), "fresh")
+        self.swap(fresh, days)
+        return fresh
+
+    def swap(self, fresh: DataFrame, days: Container[dt.date], gathered: bool = False) -> None:
+        """As :meth:`replace`, for rows that are written elsewhere already and so can't change meanwhile."""
         covered = {r[0] for r in fresh.select(self.date).distinct().collect()}
         emptied = [d for d in self.dates(days) if d not in covered]
         if covered:
-            self.write(fresh, "overwrite")
+            self.write(fresh, "overwrite", gathered)
         self.clear(emptied)
-        return fresh

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logmart.operators import events, hygiene
-from logmart.sources import schemas
+from logmart.sources import schemas, tables
 from logmart.sources.workspace import Workspace
 
 from .compare import assert_same_rows
@@ -45,3 +46,15 @@ def test_events_without_copies_are_not_shuffled(spark, log):
         repeats, single = hygiene.split_repeats(log, hygiene.repeated_fingerprints(work, log))
         assert (repeats.count(), single.count()) == (5, 1)
         assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_written_elsewhere_replace_their_dates_without_another_copy(spark, log, scratch):
+    table = tables.log_table(spark, scratch + "/log")
+    other = log.withColumn("event_timestamp", F.lit(AT + dt.timedelta(days=3)))
+    tables.write_log(log.unionByName(other), table.target)
+    with Workspace(spark) as work:
+        kept = work.keep(tables.with_log_date(log.where("event_name = 'close'")))
+        written = work.tables
+        table.swap(kept, {dt.date(2024, 1, 15)}, gathered=True)
+        assert work.tables == written
+        assert sorted(r.local_date.day for r in table.read().collect()) == [15] + [18] * 6
