@@ -18,8 +18,10 @@ CLOSING_MARKS = ".,;:!?"
 # Letters beyond ASCII that need no look at the tokenizer's own cutting rule.
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LATIN_LETTERS = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-# Words that one worker remembers in each of two generations, and the longest word it remembers.
-REMEMBERED_WORDS = 500_000
+# Words that one worker remembers after their second use, in each of two generations, and after their first.
+REMEMBERED_WORDS = 200_000
+NEW_WORDS = 100_000
+# The longest word it remembers.
 REMEMBERED_LENGTH = 64
 
 END_OF_DOCUMENT = 0
@@ -37,16 +39,26 @@ class _SpaceRun(Exception):
 class _Words(dict):
     """Packed ids by word; an unknown word is encoded when first asked for.
 
-    A full table becomes the older generation, from which words in use come back.
+    Most words of a corpus occur once. They wait in a small table of new words,
+    which is emptied when full, and only those met again there are kept. A full
+    table becomes the older generation, from which words in use come back.
     """
 
     def __init__(self, encoder: Encoder, prefix: str):
         super().__init__()
-        self.encoder, self.prefix, self.older = encoder, prefix, {}
+        self.encoder, self.prefix, self.older, self.new = encoder, prefix, {}, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        return self._remember(word, self._encode(word) if ids is None else ids)
+        ids = self.new.pop(word, None) or self.older.get(word)
+        if ids is not None:
+            self._keep(word, ids)
+            return ids
+        ids = self._encode(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self.new) >= NEW_WORDS:
+                self.new.clear()
+            self.new[word] = ids
+        return ids
 
     def _encode(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -55,16 +67,14 @@ class _Words(dict):
         if self.encoder.added.search(word):
             return self.encoder.whole(self.prefix + word)
         if stem != word and stem[-1:].isalnum():
-            return self[stem] + self.encoder.pieces("", word[len(stem) :])
+            return self[stem] + self.encoder.first[word[len(stem) :]]
         return self.encoder.pieces(self.prefix, word)
 
-    def _remember(self, word: str, ids: bytes) -> bytes:
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
+    def _keep(self, word: str, ids: bytes) -> None:
+        if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
 
 
 class Encoder:

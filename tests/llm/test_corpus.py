@@ -74,6 +74,15 @@ def test_remembered_words_change_no_ids(monkeypatch):
         assert encoder.packed(text) == encoder.whole(text)
 
 
+def test_only_repeated_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "NEW_WORDS", 50)
+    encoder = tokens.Encoder(tokens.tokenizer_path())
+    for i in range(200):
+        text = f"every text has word{i}x once"
+        assert encoder.packed(text) == encoder.whole(text)
+    assert set(encoder.spaced) == {"text", "has", "once"} and len(encoder.spaced.new) <= 50
+
+
 def test_packing_keeps_every_token_once(docs, work):
     pieces = packing.pack(docs, work).collect()
     ids = {r.doc_id: whole_ids(r.text) for r in docs.collect()}
