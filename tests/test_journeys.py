@@ -7,6 +7,8 @@ import hashlib
 import hmac
 import random
 
+import pytest
+
 from logmart.operators import catalogue, content, events, journeys, related, searches, sharing, subscriptions
 from logmart.plans import refresh
 from logmart.sources import schemas, tables
@@ -120,12 +122,14 @@ def test_search_terms_fold_spellings_and_find_their_clicks(spark):
     assert {r.term: tuple(r)[1:] for r in got} == {"caf\u00e9 noir": (4, 2, 1, 3), "\x1fx": (1, 1, 1, 0), "": (1, 1, 0, 0), "late": (1, 1, 1, 0)}
 
 
-def test_shared_log_hides_users_and_rare_texts(spark):
+# Looked up where the events are, shuffled for want of room, and both: the longest events shuffled.
+@pytest.mark.parametrize("limits", [{}, {"sent_bytes": 0}, {"most_places": 3}, {"most_places": 0}])
+def test_shared_log_hides_users_and_rare_texts(spark, limits):
     # Made-up texts: one of three users, one of two known users and a null one, one under two keys.
     rows = [(i, "e", u, "iOS", [("a", "all"), ("n", i), ("a", "few" if i % 3 else "own" + str(u)), ("k" if i % 2 else None, "split")]) for i, u in enumerate(["x", "y", "z", None, "x", "y"])]
     log = log_of(spark, [*rows, rows[0], (9, "e", "x", "iOS", [])])
     with Workspace(spark) as work:
-        got = sharing.shareable_log(log, "secret", work, 3).collect()
+        got = sharing.shareable_log(log, "secret", work, 3, **limits).collect()
     sent = {}
     for r in log.collect():
         for p in r.event_params:
@@ -143,6 +147,15 @@ def test_shared_log_hides_users_and_rare_texts(spark):
     assert sorted(map(repr, found)) == sorted(map(repr, want)) and "user_pseudo_id" not in got[0].asDict()
 
 
+def test_shared_log_is_not_shuffled(spark):
+    log = log_of(spark, [(i, "e", f"u{i % 5}", "iOS", [("a", "all"), ("b", str(i))]) for i in range(50)])
+    with Workspace(spark) as work:
+        shared = sharing.shareable_log(log, "secret", work, 3)
+        plan = shared._jdf.queryExecution().executedPlan().toString()
+        assert shared.count() == 50
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_related_titles_by_pairs_and_by_bitmaps(spark):
     rng = random.Random(8)
     rows = [(0, "play_start", f"u{rng.randrange(40)}", "iOS", [("content_id", int(rng.paretovariate(0.6)) % 90)]) for _ in range(600)]
