@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache, partial
 
 # A space that stands alone between two non-space characters: a safe place to cut.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -67,7 +68,12 @@ class _Words(dict):
         if self.encoder.added.search(word):
             return self.encoder.whole(self.prefix + word)
         if stem != word and stem[-1:].isalnum():
-            return self[stem] + self.encoder.first[word[len(stem) :]]
+            return self[stem] + self.encoder.marks(word[len(stem) :])
+        # A letter that begins a line is always cut from what stands before it.
+        before, line_end, after = word.rpartition("\n")
+        stem = before.rstrip(CLOSING_MARKS)
+        if line_end and after[0].isalpha() and stem[-1:].isalnum():
+            return self[stem] + self.encoder.marks(before[len(stem) :] + line_end) + self.encoder.first[after]
         return self.encoder.pieces(self.prefix, word)
 
     def _keep(self, word: str, ids: bytes) -> None:
@@ -92,6 +98,7 @@ class Encoder:
         self.spelling = str.maketrans({c: self.cut(c)[0][0] for c in " " + LATIN_LETTERS})
         self.spelled_space = self.cut(" ")[0][0]
         self.first, self.spaced = _Words(self, ""), _Words(self, " ")
+        self.marks = lru_cache(1024)(partial(self.pieces, ""))
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

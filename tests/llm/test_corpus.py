@@ -74,6 +74,13 @@ def test_remembered_words_change_no_ids(monkeypatch):
         assert encoder.packed(text) == encoder.whole(text)
 
 
+def test_words_around_line_ends_have_the_ids_of_the_whole_text():
+    encoder = tokens.Encoder(tokens.tokenizer_path())
+    ends = ["", "a", "don't", "\u00e9t\u00e9", "e\u0301", "7", "_", "'s", "\u4e2d", "<|endoftext|>"]
+    for text in [f"so {a}{marks}\n{b}{last} on" for a in ends for b in ends for marks in ("", ".", "?!", "\n", " ", "\r") for last in ("", ",", "\nx")]:
+        assert encoder.packed(text) == encoder.whole(text), text
+
+
 def test_only_repeated_words_stay_remembered(monkeypatch):
     monkeypatch.setattr(tokens, "NEW_WORDS", 50)
     encoder = tokens.Encoder(tokens.tokenizer_path())
