@@ -15,14 +15,14 @@ from .events import SEOUL_DATE_SQL
 from .hygiene import EVENT_LOG_DEDUP_SQL, event_log_dedup
 
 
-def content_events(log: DataFrame) -> DataFrame:
+def content_events(log: DataFrame, work: Workspace) -> DataFrame:
     """Events that name a title, client retries removed, with the values the mart measures.
 
     Each value is read from its own field of the parameter array while the
     event passes, so an event stays one row.
     """
     wanted = log.withColumn("content_id", C.keyed_int("event_params", "content_id")).where(F.col("content_id").isNotNull())
-    once = event_log_dedup(wanted.select(*schemas.EVENT_LOG_COLUMNS))
+    once = event_log_dedup(wanted.select(*schemas.EVENT_LOG_COLUMNS), work)
     return once.select(
         C.local_date("event_timestamp").alias("event_date"),
         C.keyed_int("event_params", "content_id").alias("content_id"),
@@ -33,7 +33,7 @@ def content_events(log: DataFrame) -> DataFrame:
     )
 
 
-def content_rows(log: DataFrame) -> DataFrame:
+def content_rows(log: DataFrame, work: Workspace) -> DataFrame:
     """Plays, viewers, share watched, wishes and ratings per date and title.
 
     Averages are null without values; ratings that a user repeats all count.
@@ -42,7 +42,7 @@ def content_rows(log: DataFrame) -> DataFrame:
     def events(name: str) -> Column:
         return F.col("event_name") == name
 
-    return content_events(log).groupBy("event_date", "content_id").agg(
+    return content_events(log, work).groupBy("event_date", "content_id").agg(
         F.count_if(events("play_start")).alias("plays"),
         F.count_distinct(F.when(events("play_start"), F.col("user_pseudo_id"))).alias("viewers"),
         F.avg(F.nanvl("watch_ratio", F.lit(None).cast("double"))).alias("mean_watch_ratio"),
@@ -60,7 +60,7 @@ def refresh_content(log: DataFrame, target: str, work: Workspace, start: dt.date
     """Rebuild the local dates ``[start, end]`` (default: all) in the content mart; a rerun leaves one copy of each."""
     within = C.local_days_predicate("event_timestamp", start, end)
     days = DateRange(C.to_date(start or dt.date.min), C.to_date(end or dt.date.max))
-    return content_mart(log.sparkSession, target).replace(content_rows(log if within is None else log.where(within)), days, work)
+    return content_mart(log.sparkSession, target).replace(content_rows(log if within is None else log.where(within), work), days, work)
 
 
 def _keyed_sql(key: str, field: str) -> str:

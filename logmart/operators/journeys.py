@@ -98,7 +98,7 @@ def credited_purchases(log: DataFrame, work: Workspace, window_days: int = WINDO
     is a running maximum, and a second window over one row per user and hour
     hands on the last push of earlier hours. Client retries count once.
     """
-    wanted = event_log_dedup(log.where(F.col("event_name").isin("purchase", "push_open"))).select(
+    wanted = event_log_dedup(log.where(F.col("event_name").isin("purchase", "push_open")), work).select(
         USER,
         F.unix_micros("event_timestamp").alias("t"),
         F.when(F.col("event_name") == "purchase", F.coalesce(C.keyed_int("event_params", "amount"), F.lit(0))).alias("amount"),

@@ -58,7 +58,7 @@ def search_term_report(log: DataFrame, work: Workspace, minutes: int = CLICK_MIN
     are one term. Searches are summed per user and spelling before terms are
     formed.
     """
-    searches = event_log_dedup(log.where(F.col("event_name") == "search")).select(
+    searches = event_log_dedup(log.where(F.col("event_name") == "search"), work).select(
         USER,
         F.unix_micros("event_timestamp").alias("t"),
         C.keyed_value("event_params", "search_term", "string_value").alias("text"),
